@@ -121,7 +121,7 @@ SELECT '{t}' AS table_name, column_name, count(*) FILTER (WHERE v IS NULL) AS nu
   count(*) FILTER (WHERE v IS NULL) > 0
     AND (contains(lower(column_name), 'market_cap') OR contains(lower(column_name), 'profit')
          OR contains(lower(column_name), 'income')) AS flagged
-FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {t}) ON COLUMNS(*) INCLUDE NULLS INTO NAME column_name VALUE v)
+FROM (SELECT COLUMNS(*)::VARCHAR FROM {t}) UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
 GROUP BY column_name"""
 
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(_NULL_PART.format(t=t) for t in INPUT_TABLES)
