@@ -14,11 +14,15 @@ time and spread too.
 
 from __future__ import annotations
 
+import ast
+import json
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import DoubleType, FloatType, MapType, NumericType, StringType
 
 from finlake.functions import to_instant
 from finlake.operators.statements import filter_equity_tickers
@@ -263,3 +267,41 @@ def split_by_dataset(union: DataFrame, targets: Mapping[str, str] = SPLIT_TARGET
 
 def is_float(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
+
+
+def _literal_to_json(texts):
+    """Python-literal dictionary text to JSON text; anything else gives null."""
+    def one(t):
+        if t is None:
+            return None
+        s = t.strip()
+        if not s.startswith("{"):
+            return None
+        try:
+            value = ast.literal_eval(s)
+        except (ValueError, SyntaxError, MemoryError, RecursionError):
+            return None
+        if not isinstance(value, dict):
+            return None
+        return json.dumps({str(k): v for k, v in value.items()}, default=str, ensure_ascii=False)
+
+    return pd.Series([one(t) for t in texts], dtype=object)
+
+
+def decode_nested_text(df: DataFrame, columns: Sequence[str], schema=None) -> DataFrame:
+    """Decode text cells holding Python-literal dictionaries into typed fields.
+
+    Cells starting with '{' are parsed as Python literals (so None, True,
+    False and single quotes are understood) in an Arrow-batched pandas UDF,
+    then typed with ``from_json``; malformed text becomes null. ``schema``
+    defaults to a map of text values. Each column gets a ``<name>_decoded``
+    companion.
+    """
+    to_json_text = F.pandas_udf(_literal_to_json, "string")
+    target = schema or MapType(StringType(), StringType())
+    out = df
+    for c in columns:
+        text = F.col(c)
+        js = F.when(F.ltrim(text).startswith("{"), to_json_text(text))
+        out = out.withColumn(f"{c}_decoded", F.from_json(js, target))
+    return out
