@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from finlake.functions import to_instant, utc_date
 from finlake.operators import corporate as c
+from finlake.operators import lookup
 from finlake.operators.statements import filter_equity_tickers
 from finlake.sources.tables import (
     COMPANY_OVERVIEW,
@@ -173,6 +174,16 @@ def build_gold_layer(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+def entity_slice(spark: SparkSession, base: str, ticker: str | None = None, n: int | None = None) -> DataFrame:
+    """One ticker's newest daily bars (default: the first equity ticker by name, all bars)."""
+    prices = fact_daily_prices(spark, base)
+    if ticker is None:
+        row = (filter_equity_tickers(read_table(spark, base, PRICE_BARS))
+               .select(F.min("ticker").alias("t")).first())
+        ticker = row["t"] if row and row["t"] is not None else ""
+    return lookup.entity_slice(prices, ticker, n)
+
+
 PRICES_CTE = """
 prices AS (
   SELECT ticker, time, open, high, low, close, volume, retrieved_at FROM price_bars
@@ -259,3 +270,7 @@ kept AS (
 )
 SELECT ticker, share_holder, stake, stake / sum(stake) OVER (PARTITION BY ticker) AS share
 FROM kept WHERE stake > 0"""
+
+ENTITY_SLICE_SQL = "WITH " + PRICES_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY time DESC) AS INTEGER) AS seq, ticker, time, open, high, low, close, volume
+FROM prices WHERE ticker = (SELECT min(ticker) FROM price_bars WHERE length(ticker) <= 3)"""
