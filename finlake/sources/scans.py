@@ -17,6 +17,16 @@ from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, Str
 
 from finlake.session import path_exists
 
+# CSV options that make exports read back exactly: microsecond times, and a
+# null marker so that empty text and null stay apart.
+CSV_OPTIONS = {
+    "nullValue": "\\N",
+    "header": "true",
+    "multiLine": "true",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def _unified_type(types: set[DataType]) -> DataType:
     if len(types) == 1:
@@ -119,7 +129,7 @@ def scan_first_available(spark: SparkSession, candidates: Sequence[tuple[str, st
         if fmt == "parquet":
             return spark.read.parquet(path)
         if fmt == "csv":
-            reader = spark.read.option("header", "true")
+            reader = spark.read.options(**CSV_OPTIONS)
             reader = reader.schema(csv_schema) if csv_schema is not None else reader.option("inferSchema", "true")
             return reader.csv(path)
         raise ValueError(f"unknown format {fmt!r}")
@@ -127,13 +137,15 @@ def scan_first_available(spark: SparkSession, candidates: Sequence[tuple[str, st
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Write a headered CSV export, replacing the previous one."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    """Write a headered CSV export, replacing the previous one; padding inside values is kept."""
+    (df.write.mode("overwrite").options(**CSV_OPTIONS)
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+       .csv(path))
     return path
 
 
 def load_csv_table(spark: SparkSession, path: str, schema: StructType, table: str) -> DataFrame:
     """Read a headered CSV with a declared schema and replace a catalog table with it."""
-    df = spark.read.option("header", "true").option("mode", "PERMISSIVE").schema(schema).csv(path)
+    df = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").schema(schema).csv(path)
     df.write.mode("overwrite").saveAsTable(table)
     return spark.table(table)
