@@ -119,7 +119,20 @@ def statements_to_long(landed: DataFrame) -> DataFrame:
     becomes a row with its label, year, quarter (null for annual) and
     ``period_key`` = year × 10 + quarter (annual = 5). Texts are copied as is.
     """
-    deduped = filter_equity_tickers(dedup_exact(landed))
+    return _long_cells(filter_equity_tickers(dedup_exact(landed)))
+
+
+def statement_cells(landed: DataFrame) -> DataFrame:
+    """The silver cells without the exact-row dedup, for consumers that take a MAX.
+
+    A maximum does not change when a row repeats, so the gold measures skip
+    the dedup (a hash aggregate over every column) and stay equal to the
+    measures of the deduplicated silver table.
+    """
+    return _long_cells(filter_equity_tickers(landed))
+
+
+def _long_cells(deduped: DataFrame) -> DataFrame:
     periods, cells = _period_cells(deduped.columns)
     ids = [*STATEMENT_KEYS, "provider", "retrieved_at", *PAYLOAD_TEXT_COLUMNS]
     long = deduped.select(*ids, F.inline(cells))

@@ -14,12 +14,19 @@ from finlake.plans.corporate import (
     fact_daily_prices,
     ratio_view,
 )
-from finlake.plans.statements import GOLD_CTE, gold_financial_ratios, silver_financials
+from finlake.operators import statements
+from finlake.plans.statements import GOLD_CTE, gold_financial_ratios, landed_statements
 from finlake.sources.tables import PLACE_NAMES, read_table
 
 
 def latest(spark: SparkSession, base: str) -> DataFrame:
-    return a.latest_period(gold_financial_ratios(spark, base))
+    """Latest gold row per company, kept in memory (one row per company)."""
+    return a.latest_period(gold_financial_ratios(spark, base)).cache()
+
+
+def period_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Silver cells for MAX-based lookups of extra statement lines (repeats do not matter)."""
+    return statements.statement_cells(landed_statements(spark, base))
 
 
 def latest_period(spark: SparkSession, base: str) -> DataFrame:
@@ -37,7 +44,8 @@ def attach_net_income(spark: SparkSession, base: str) -> DataFrame:
 
 
 def features(spark: SparkSession, base: str) -> DataFrame:
-    return a.feature_snapshot(attached(spark, base))
+    """Feature snapshot kept in memory (one row per company), shared by the models."""
+    return a.feature_snapshot(attached(spark, base)).cache()
 
 
 def feature_snapshot(spark: SparkSession, base: str) -> DataFrame:
@@ -75,7 +83,7 @@ def kpi_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 def asset_structure(spark: SparkSession, base: str) -> DataFrame:
     """Latest asset mix per company."""
-    return a.asset_structure(latest(spark, base), silver_financials(spark, base))
+    return a.asset_structure(latest(spark, base), period_cells(spark, base))
 
 
 def capital_structure(spark: SparkSession, base: str) -> DataFrame:
@@ -122,7 +130,7 @@ def dcf_valuation(spark: SparkSession, base: str, wacc: float = 0.115, g: float
 
 
 def altman(spark: SparkSession, base: str) -> DataFrame:
-    return a.altman_z(latest(spark, base), silver_financials(spark, base), dim_company(spark, base))
+    return a.altman_z(latest(spark, base), period_cells(spark, base), dim_company(spark, base))
 
 
 def altman_z(spark: SparkSession, base: str) -> DataFrame:

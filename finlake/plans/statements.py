@@ -18,7 +18,9 @@ def silver_financials(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gold_financial_ratios(spark: SparkSession, base: str) -> DataFrame:
-    return statements.gold_ratios(silver_financials(spark, base))
+    """The gold ratio table, kept in memory: one row per company and period, so its
+    size is bounded by the market, and every analytic that reads it computes it once."""
+    return statements.gold_ratios(statements.statement_cells(landed_statements(spark, base))).cache()
 
 
 def land_statement_payloads(spark: SparkSession, base: str) -> DataFrame:
@@ -38,7 +40,7 @@ def build_gold_ratios(spark: SparkSession, base: str) -> DataFrame:
 
 def build_gold_ratios_zero_filled(spark: SparkSession, base: str) -> DataFrame:
     """The tolerant gold ratio table, with zeros for missing measures and ratios."""
-    return statements.gold_ratios_zero_filled(silver_financials(spark, base))
+    return statements.gold_ratios_zero_filled(statements.statement_cells(landed_statements(spark, base)))
 
 
 def top_roe_companies(spark: SparkSession, base: str, top_n: int = 10) -> DataFrame:
