@@ -105,3 +105,23 @@ def test_stream_keeps_newest_bar_across_batches_late_data_and_restart(spark):
     batch = spark.read.parquet(f"{src}/*").withColumn("time", F.col("time"))
     assert {(r.ticker, r.time.day): r.close for r in c.fact_daily_prices(batch).collect()} == {
         k: v[0] for k, v in got.items()}
+
+
+def test_batch_run_writes_every_layer(spark, sf0001):
+    from datetime import date, datetime, timezone
+
+    from finlake.plans import jobs
+    out = fresh_dir() + "/lake"
+    now = datetime(2026, 9, 1, tzinfo=timezone.utc)
+    paths = jobs.run_batch(spark, sf0001, out, now=now, as_of=date(2026, 9, 1))
+    bronze = spark.read.parquet(paths["bronze_statements"])
+    assert {"statement_type", "period", "fetch_date"} <= set(bronze.columns)
+    landed = bronze.count()
+    assert os.path.isdir(paths["silver_financials"]) and any(
+        n.startswith("statement_type=") for n in os.listdir(paths["silver_financials"]))
+    assert spark.read.parquet(paths["gold_financial_ratios"]).count() > 0
+    assert spark.read.parquet(paths["company_master_snapshot"]).count() > 0
+    before = spark.read.parquet(paths["fact_scraped_ratios"]).count()
+    jobs.run_batch(spark, sf0001, out, now=now, as_of=date(2026, 9, 1))
+    assert spark.read.parquet(paths["fact_scraped_ratios"]).count() == 2 * before
+    assert spark.read.parquet(paths["bronze_statements"]).count() == landed
