@@ -5,19 +5,22 @@ column per reported period (``y2024`` for a year, ``y2024_q1`` for a quarter).
 Landing picks one provider response per request and day; silver turns period
 columns into rows; gold folds line items into six measures and five ratios.
 
-Scale notes. Landing is one shuffle on the request key (ticker, statement type,
-period type, fetch day) - a window aggregate, no join back. Silver's exact-row
-dedup is clustered by a superset of that key, so Spark reuses the landing
-partitioning instead of shuffling again. The unpivot is a narrow ``inline`` of
-literal structs. Gold is a single hash aggregate with map-side partial
-aggregation on (ticker, period, report_period).
+Scale notes. Landing picks one response per request (ticker, statement type,
+period type, fetch day) with a narrow aggregate of (provider rank, fetch time)
+and a semi join back; the choice table has one row per request, so adaptive
+execution broadcasts it and the wide payload rows are never shuffled for the
+pick (on a sort-merge fallback the join keys include the fetch time, so a hot
+ticker spreads). The unpivot is a narrow ``inline`` of literal structs. Gold
+is a single hash aggregate with map-side partial aggregation on (ticker,
+period, report_period); it skips the silver exact-row dedup, which cannot
+change a maximum.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.functions import (
@@ -69,15 +72,17 @@ def land_statement_payloads(payloads: DataFrame, *, first_year: int = 2017,
     ``first_year`` are dropped; rows are kept verbatim, repeats included.
     """
     ts = to_instant("retrieved_at")
-    request = Window.partitionBy("ticker", "statement_type", "period", "fetch_date")
-    rank = provider_rank("provider", provider_priority)
-    # One window aggregate picks (best provider, its newest response) per request.
-    choice = F.min(F.struct(rank.alias("r"), (-F.unix_micros(ts)).alias("t"))).over(request)
+    keyed = (payloads.withColumn("fetch_date", utc_date(ts))
+                     .withColumn("_rank", provider_rank("provider", provider_priority))
+                     .withColumn("_neg_t", -F.unix_micros(ts)))
+    request = ["ticker", "statement_type", "period", "fetch_date"]
+    # One narrow aggregate picks (best provider, its newest response) per request;
+    # the join back keeps only that response's rows.
+    choice = (keyed.select(*request, "_rank", "_neg_t").groupBy(*request)
+                   .agg(F.min(F.struct("_rank", "_neg_t")).alias("_c"))
+                   .select(*request, F.col("_c._rank").alias("_rank"), F.col("_c._neg_t").alias("_neg_t")))
     periods = period_columns(payloads.columns, first_year)
-    landed = (payloads
-              .withColumn("fetch_date", utc_date(ts))
-              .withColumn("_choice", choice)
-              .filter((F.col("_choice.r") == rank) & (F.col("_choice.t") == -F.unix_micros(ts))))
+    landed = keyed.join(choice, [*request, "_rank", "_neg_t"], "left_semi")
     return landed.select(
         *STATEMENT_KEYS, "provider", "retrieved_at", "fetch_date",
         F.concat_ws("_", *STATEMENT_KEYS, utc_compact(ts)).alias("document_id"),

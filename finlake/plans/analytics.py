@@ -348,7 +348,7 @@ CREDIT_RATING_SQL = "WITH " + LATEST_CTE + "\nSELECT ticker," + RATING_CASE.form
     a="AAA", b="A+", c="BBB", d="CCC") + " AS rating," + RATING_CASE.format(
     a="Rủi ro cực thấp", b="Rủi ro thấp", c="Trung bình", d="Rủi ro cao") + " AS risk\nFROM latest"
 
-DCF_CTE = LATEST_CTE + """,
+DCF_BODY = """
 dcf AS (
   SELECT ticker, net_income,
     CASE WHEN net_income > 0 THEN
@@ -358,6 +358,8 @@ dcf AS (
   FROM latest
 )"""
 
+DCF_CTE = LATEST_CTE + "," + DCF_BODY
+
 DCF_VALUATION_SQL = "WITH " + DCF_CTE + "\nSELECT * FROM dcf"
 
 ALTMAN_CTE = PERIOD_LINES_CTE + "," + DIM_LATEST_CTE + """,
@@ -451,3 +453,18 @@ SELECT ticker, company_name, address, phone, email, ceo,
   market_cap_bn, region,
   CASE WHEN sector <> 'N/A' THEN 'Cụm ' || sector || ' - ' || region END AS cluster_label
 FROM prof"""
+
+_PCT = "round(CASE WHEN {c} BETWEEN -1 AND 1 AND {c} <> 0 THEN {c} * 100 ELSE {c} END, 2) + 0.0"
+
+_SCORE_RATING = RATING_CASE.format(a="AAA", b="A+", c="BBB", d="CCC").replace(
+    "debt_to_equity", "l.debt_to_equity").replace("roe_pct", "l.roe_pct")
+
+COMPANY_SCORECARD_SQL = ("WITH " + ALTMAN_CTE + "," + DCF_BODY + "," + RISK_CTE + """,
+risk_full AS (
+  SELECT *, CASE WHEN volatility > 0 THEN (ann_return - 0.045) / volatility ELSE 0 END AS sharpe FROM risk
+)
+SELECT l.ticker, """ + _PCT.format(c="l.roe_pct") + " AS roe, " + _PCT.format(c="l.roa_pct") + """ AS roa,
+  round(l.debt_to_equity, 2) + 0.0 AS debt_to_equity, """ + _SCORE_RATING + """ AS rating,
+  d.value AS dcf_value, z.z, z.zone, r.ann_return, r.volatility, r.sharpe
+FROM latest l LEFT JOIN dcf d USING (ticker) LEFT JOIN altman z USING (ticker)
+LEFT JOIN risk_full r USING (ticker)""")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from finlake.operators import ml
-from finlake.plans.analytics import attached, features
+from finlake.plans.analytics import FEATURE_SNAPSHOT_SQL, attached, features
 
 
 def standardized(spark: SparkSession, base: str) -> DataFrame:
@@ -80,3 +80,13 @@ def credit_feature_importance(spark: SparkSession, base: str) -> DataFrame:
     return ml.credit_feature_importance(features(spark, base))
 
 
+
+
+_Z = ("CASE WHEN stddev_pop({f}) OVER () = 0 THEN {f} - avg({f}) OVER () "
+      "ELSE ({f} - avg({f}) OVER ()) / stddev_pop({f}) OVER () END AS z_{f}")
+
+STANDARDIZE_FEATURES_SQL = (
+    "WITH snap AS (" + FEATURE_SNAPSHOT_SQL.replace("WITH ", "WITH ", 1) + ")\n"
+    "SELECT ticker, " + ", ".join(_Z.format(f=f) for f in
+                                   ("roe_pct", "roa_pct", "debt_to_equity", "gross_margin_pct", "net_margin_pct"))
+    + "\nFROM snap QUALIFY count(*) OVER () >= 3")

@@ -5,6 +5,7 @@ import pytest
 from finlake.plans import analytics as an
 from finlake.plans import bronze as br
 from finlake.plans import corporate as co
+from finlake.plans import ml
 from finlake.plans import quality as qa
 from finlake.plans import statements as st
 from finlake.plans import universe as un
@@ -63,6 +64,8 @@ CASES = [
     (an.dominant_sector, an.DOMINANT_SECTOR_SQL),
     (an.sector_counts, an.SECTOR_COUNTS_SQL),
     (an.company_profile, an.COMPANY_PROFILE_SQL),
+    (an.company_scorecard, an.COMPANY_SCORECARD_SQL),
+    (ml.standardize_features, ml.STANDARDIZE_FEATURES_SQL),
     (qa.table_counts, qa.TABLE_COUNTS_SQL),
     (qa.coverage_reconciliation, qa.COVERAGE_RECONCILIATION_SQL),
     (qa.missing_statements, qa.MISSING_STATEMENTS_SQL),
