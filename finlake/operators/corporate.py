@@ -22,7 +22,7 @@ import pandas as pd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, MapType, NumericType, StringType
+from pyspark.sql.types import MapType, NumericType, StringType
 
 from finlake.functions import to_instant
 from finlake.operators.statements import filter_equity_tickers
@@ -265,9 +265,6 @@ def split_by_dataset(union: DataFrame, targets: Mapping[str, str] = SPLIT_TARGET
     return out
 
 
-def is_float(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
-
 
 def _literal_to_json(texts):
     """Python-literal dictionary text to JSON text; anything else gives null."""

@@ -73,7 +73,8 @@ def write_snapshot(df: DataFrame, root: str) -> str:
     return path
 
 
-def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest complete snapshot under a table root, or None when there is none."""
     path = latest_snapshot(spark, root)
     if path is None:
         return None
