@@ -15,7 +15,8 @@ aggregates.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -219,6 +220,35 @@ def ticker_worklist(feed: DataFrame, symbol_col: str = "symbol") -> DataFrame:
     return feed.select(t.alias("ticker")).filter(F.col("ticker") != "").distinct().orderBy("ticker")
 
 
+def ticker_list(spark, text: str) -> DataFrame:
+    """A worklist from a comma-separated ticker list: trimmed, upper-cased, distinct, sorted."""
+    one = spark.createDataFrame([(text,)], "t string")
+    return (one.select(F.explode(F.split("t", ",")).alias("s")).select(canonical_ticker("s").alias("ticker"))
+               .filter(F.col("ticker") != "").distinct().orderBy("ticker"))
+
+
+LOG = logging.getLogger("finlake.universe")
+
+
+def union_sources(loaders: Sequence[tuple[str, Callable[[], DataFrame]]]) -> DataFrame | None:
+    """Stack listing sources in order, tagging each row with its source position.
+
+    A source whose loader fails (missing files, unreadable schema) contributes
+    nothing and is logged; the others still load. None when every source failed.
+    """
+    out = None
+    for position, (name, load) in enumerate(loaders):
+        try:
+            df = load()
+            df.schema
+        except Exception as err:
+            LOG.warning("listing source %s failed: %s", name, err)
+            continue
+        tagged = df.withColumn("source_position", F.lit(position))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out
+
+
 def ticker_changes(history: DataFrame) -> DataFrame:
     """Company ids used with more than one distinct ticker."""
     return (history.groupBy("company_id").agg(F.countDistinct("ticker").alias("n_tickers"))

@@ -130,3 +130,19 @@ def test_identifier_timeline_orders_by_start(spark):
     rows = u.identifier_timeline(hist).orderBy("seq").collect()
     assert [(r.seq, r.ticker) for r in rows] == [(1, "OLD"), (2, "NEW")]
     assert u.ticker_changes(hist).first().n_tickers == 2
+
+
+def test_ticker_list_from_text(spark):
+    assert [r.ticker for r in u.ticker_list(spark, " bbb, AAA,,aaa ,\tccc ").collect()] == ["AAA", "BBB", "CCC"]
+
+
+def test_union_sources_skips_a_failing_source(spark):
+    good = feed(spark, [dict(symbol="AAA"), dict(symbol="BBB")])
+    other = feed(spark, [dict(symbol="CCC")])
+
+    def broken():
+        return spark.read.parquet("/nonexistent/finlake/source")
+
+    out = u.union_sources([("a", lambda: good), ("broken", broken), ("c", lambda: other)])
+    assert sorted((r.symbol, r.source_position) for r in out.collect()) == [("AAA", 0), ("BBB", 0), ("CCC", 2)]
+    assert u.union_sources([("broken", broken)]) is None
