@@ -154,3 +154,50 @@ def period_coverage(landed: DataFrame, split_at: int = 8) -> DataFrame:
                       F.slice(s, 1, 3).alias("first_labels"), last.alias("last_labels"),
                       (F.col("max_periods") >= split_at).alias("has_eight"))
 
+
+
+def statement_restatements(silver: DataFrame) -> DataFrame:
+    """Statement cells whose value changed between fetches of the same provider.
+
+    Per (ticker, statement_type, period, provider, item_id, report_period):
+    the number of fetches and of distinct values, the first and the last value
+    by fetch time, when there is more than one distinct value. One aggregate
+    per cell key; the ordering key is the fetch instant.
+    """
+    keys = ["ticker", "statement_type", "period", "provider", "item_id", "report_period"]
+    inst = F.unix_micros(F.col("retrieved_at").try_cast("timestamp"))
+    cells = silver.select(*keys, "retrieved_at", "value", inst.alias("_t"))
+    agg = cells.groupBy(*keys).agg(
+        F.countDistinct("retrieved_at").alias("n_fetches"),
+        F.countDistinct("value").alias("n_values"),
+        F.min(F.struct("_t", "retrieved_at", "value")).alias("_first"),
+        F.max(F.struct("_t", "retrieved_at", "value")).alias("_last"))
+    return agg.filter(F.col("n_values") > 1).select(
+        *keys, "n_fetches", "n_values",
+        F.col("_first.value").alias("first_value"), F.col("_last.value").alias("last_value"),
+        F.col("_first.retrieved_at").alias("first_retrieved_at"),
+        F.col("_last.retrieved_at").alias("last_retrieved_at"))
+
+
+def price_coverage(prices: DataFrame) -> DataFrame:
+    """Per ticker of the daily price fact: span, bars, weekdays without a bar, and bad bars.
+
+    Weekdays in the span are counted from a per-ticker date sequence (no
+    calendar table, one row per ticker), so exchange holidays count as missing
+    weekdays.
+    """
+    day = F.to_date("time")
+    stats = prices.groupBy("ticker").agg(
+        F.min(day).alias("first_day"), F.max(day).alias("last_day"),
+        F.count(F.lit(1)).alias("n_bars"),
+        F.count_if(F.col("close").isNull()).alias("n_null_close"),
+        F.count_if(F.col("close") == 0).alias("n_zero_close"),
+        F.count_if(F.coalesce(F.col("volume"), F.lit(0.0)) == 0).alias("n_zero_volume"))
+    days = F.sequence(F.col("first_day"), F.col("last_day"))
+    weekdays = F.size(F.filter(days, lambda d: ~F.dayofweek(d).isin(1, 7))).cast("long")
+    weekday_bars = prices.filter(~F.dayofweek(day).isin(1, 7)).groupBy("ticker").agg(
+        F.countDistinct(day).alias("_weekday_bars"))
+    out = stats.join(weekday_bars, "ticker", "left")
+    return out.select("ticker", "first_day", "last_day", "n_bars", weekdays.alias("n_weekdays"),
+                      (weekdays - F.coalesce(F.col("_weekday_bars"), F.lit(0))).alias("n_missing_weekdays"),
+                      "n_null_close", "n_zero_close", "n_zero_volume")

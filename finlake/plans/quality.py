@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from finlake.operators import quality as q
-from finlake.plans.corporate import DIM_LATEST_CTE, dim_company
-from finlake.plans.statements import GOLD_CTE, LANDED_CTE, gold_financial_ratios, landed_statements
+from finlake.plans.corporate import DIM_LATEST_CTE, PRICES_CTE, dim_company, fact_daily_prices
+from finlake.plans.statements import (
+    GOLD_CTE,
+    LANDED_CTE,
+    SILVER_CTE,
+    gold_financial_ratios,
+    landed_statements,
+    silver_financials,
+)
 from finlake.sources.tables import INPUT_TABLES, RATIO_SNAPSHOTS, TICKER_COLUMN, read_table, read_tables
 
 
@@ -125,3 +132,39 @@ FROM (SELECT COLUMNS(*)::VARCHAR FROM {t}) UNPIVOT INCLUDE NULLS (v FOR column_n
 GROUP BY column_name"""
 
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(_NULL_PART.format(t=t) for t in INPUT_TABLES)
+
+
+def statement_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """Statement cells restated between fetches of the same provider."""
+    return q.statement_restatements(silver_financials(spark, base))
+
+
+def price_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Span, bar count, missing weekdays and bad bars per ticker of the daily price fact."""
+    return q.price_coverage(fact_daily_prices(spark, base))
+
+STATEMENT_RESTATEMENTS_SQL = "WITH " + SILVER_CTE + """,
+cells AS (SELECT *, epoch_us(CAST(retrieved_at AS TIMESTAMPTZ)) AS t FROM silver)
+SELECT ticker, statement_type, period, provider, item_id, report_period,
+  count(DISTINCT retrieved_at) AS n_fetches, count(DISTINCT value) AS n_values,
+  arg_min(value, (t, retrieved_at, value)) AS first_value, arg_max(value, (t, retrieved_at, value)) AS last_value,
+  arg_min(retrieved_at, (t, retrieved_at, value)) AS first_retrieved_at,
+  arg_max(retrieved_at, (t, retrieved_at, value)) AS last_retrieved_at
+FROM cells GROUP BY ALL HAVING count(DISTINCT value) > 1"""
+
+PRICE_COVERAGE_SQL = "WITH " + PRICES_CTE + """,
+stats AS (
+  SELECT ticker, min(CAST(time AS DATE)) AS first_day, max(CAST(time AS DATE)) AS last_day, count(*) AS n_bars,
+    count(*) FILTER (WHERE close IS NULL) AS n_null_close, count(*) FILTER (WHERE close = 0) AS n_zero_close,
+    count(*) FILTER (WHERE coalesce(volume, 0) = 0) AS n_zero_volume,
+    count(DISTINCT CAST(time AS DATE)) FILTER (WHERE dayofweek(time) NOT IN (0, 6)) AS weekday_bars
+  FROM prices GROUP BY ticker
+),
+spans AS (
+  SELECT s.ticker, count(*) FILTER (WHERE dayofweek(d) NOT IN (0, 6)) AS n_weekdays
+  FROM stats s, LATERAL (SELECT unnest(generate_series(s.first_day, s.last_day, INTERVAL 1 DAY)) AS d) g
+  GROUP BY s.ticker
+)
+SELECT ticker, first_day, last_day, n_bars, n_weekdays, n_weekdays - weekday_bars AS n_missing_weekdays,
+       n_null_close, n_zero_close, n_zero_volume
+FROM stats JOIN spans USING (ticker)"""
