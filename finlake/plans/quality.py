@@ -168,3 +168,21 @@ spans AS (
 SELECT ticker, first_day, last_day, n_bars, n_weekdays, n_weekdays - weekday_bars AS n_missing_weekdays,
        n_null_close, n_zero_close, n_zero_volume
 FROM stats JOIN spans USING (ticker)"""
+
+SCHEMA_AUDIT_SQL = """
+WITH cols AS (
+  SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS position,
+    CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT' THEN 'bigint'
+      WHEN 'INTEGER' THEN 'int' WHEN 'DATE' THEN 'date' WHEN 'BOOLEAN' THEN 'boolean'
+      WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+      ELSE lower(data_type) END AS data_type
+  FROM information_schema.columns
+  WHERE table_name IN (""" + ", ".join(f"'{t}'" for t in INPUT_TABLES) + """)
+)
+SELECT table_name, column_name, position, data_type,
+  (contains(lower(column_name), 'roe')
+     AND count(*) FILTER (WHERE contains(lower(column_name), 'roe')) OVER (PARTITION BY table_name) >= 2)
+  OR (contains(lower(column_name), 'roa')
+     AND count(*) FILTER (WHERE contains(lower(column_name), 'roa')) OVER (PARTITION BY table_name) >= 2)
+    AS ambiguous
+FROM cols"""

@@ -73,6 +73,7 @@ CASES = [
     (qa.null_profile, qa.NULL_PROFILE_SQL),
     (qa.valid_value_count, qa.VALID_VALUE_COUNT_SQL),
     (qa.period_coverage, qa.PERIOD_COVERAGE_SQL),
+    (qa.schema_audit, qa.SCHEMA_AUDIT_SQL),
     (qa.statement_restatements, qa.STATEMENT_RESTATEMENTS_SQL),
     (qa.price_coverage, qa.PRICE_COVERAGE_SQL),
 ]
