@@ -85,10 +85,10 @@ def null_profile(tables: Mapping[str, DataFrame], flag_words: Sequence[str] = FL
     parts = []
     for name, df in tables.items():
         cols = df.columns
-        counts = df.agg(F.count(F.lit(1)).alias("_n"),
-                        *[F.count_if(F.col(c).isNull()).alias(f"_c{i}") for i, c in enumerate(cols)])
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_c{i}").alias("null_count"))
-                          for i, c in enumerate(cols)])
+        # Built as SQL text so a wide table costs one call, not several per column.
+        counts = df.selectExpr("count(1) AS _n", *[f"count_if(`{c}` IS NULL) AS _c{i}" for i, c in enumerate(cols)])
+        cells = F.expr("array(" + ", ".join(
+            f"named_struct('column_name', '{c}', 'null_count', _c{i})" for i, c in enumerate(cols)) + ")")
         long = counts.filter(F.col("_n") > 0).select("_n", F.inline(cells))
         flagged = F.lit(False)
         for w in flag_words:
@@ -139,9 +139,9 @@ def period_coverage(landed: DataFrame, split_at: int = 8) -> DataFrame:
     """
     periods = period_columns(landed.columns)
     per_doc = landed.groupBy("ticker", "document_id").agg(
-        *[F.count(F.col(c)).alias(f"_{i}") for i, c in enumerate(periods)])
-    labels = F.filter(F.array(*[F.when(F.col(f"_{i}") > 0, F.lit(period_label(c)))
-                                for i, c in enumerate(periods)]), lambda x: x.isNotNull())
+        *[F.expr(f"count(`{c}`)").alias(f"_{i}") for i, c in enumerate(periods)])
+    labels = F.expr("filter(array(" + ", ".join(
+        f"CASE WHEN _{i} > 0 THEN '{period_label(c)}' END" for i, c in enumerate(periods)) + "), x -> x IS NOT NULL)")
     docs = per_doc.select("ticker", "document_id", labels.alias("_labels"))
     stats = docs.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_documents"),
                                        F.max(F.size("_labels")).cast("int").alias("max_periods"))

@@ -92,17 +92,17 @@ def land_statement_payloads(payloads: DataFrame, *, first_year: int = 2017,
 
 
 def _period_cells(columns: Sequence[str]) -> tuple[list[str], F.Column]:
+    """One ``array(named_struct(...))`` over the period columns, parsed in the JVM as a
+    single expression (building it column by column from Python costs a call per part)."""
     periods = period_columns(columns)
-    cells = []
+    parts = []
     for c in periods:
         year, quarter = period_parts(c)
-        cells.append(F.struct(
-            F.lit(period_label(c)).alias("report_period"),
-            F.lit(year).cast("int").alias("year"),
-            F.lit(quarter).cast("int").alias("quarter"),
-            F.lit(year * 10 + (quarter or 5)).cast("int").alias("period_key"),
-            F.col(c).cast("double").alias("value")))
-    return periods, F.array(*cells)
+        q = str(quarter) if quarter else "CAST(NULL AS INT)"
+        parts.append(f"named_struct('report_period', '{period_label(c)}', 'year', {year}, "
+                     f"'quarter', {q}, 'period_key', {year * 10 + (quarter or 5)}, "
+                     f"'value', CAST(`{c}` AS DOUBLE))")
+    return periods, F.expr(f"array({', '.join(parts)})")
 
 
 def dedup_exact(df: DataFrame) -> DataFrame:

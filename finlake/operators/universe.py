@@ -150,11 +150,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     A hash aggregate of ``max(struct(order..., rest...))``: partial aggregation
     shrinks hot keys before the shuffle and no sort is needed.
     """
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    picked = df.groupBy(*keys).agg(F.max(packed).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in [*order, *rest]]).select(
-        *df.columns)
+    cols = df.columns
+    rest = [c for c in cols if c not in keys and c not in order]
+    packed = F.expr("max(struct(" + ", ".join(f"`{c}`" for c in [*order, *rest]) + "))")
+    picked = df.groupBy(*keys).agg(packed.alias("_row"))
+    return picked.selectExpr(*[f"`{c}`" if c in keys else f"_row.`{c}` AS `{c}`" for c in cols])
 
 
 def dedup_latest(clean: DataFrame) -> DataFrame:
