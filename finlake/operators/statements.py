@@ -72,9 +72,9 @@ def land_statement_payloads(payloads: DataFrame, *, first_year: int = 2017,
     ``first_year`` are dropped; rows are kept verbatim, repeats included.
     """
     ts = to_instant("retrieved_at")
-    keyed = (payloads.withColumn("fetch_date", utc_date(ts))
-                     .withColumn("_rank", provider_rank("provider", provider_priority))
-                     .withColumn("_neg_t", -F.unix_micros(ts)))
+    keyed = payloads.select("*", utc_date(ts).alias("fetch_date"),
+                            provider_rank("provider", provider_priority).alias("_rank"),
+                            (-F.unix_micros(ts)).alias("_neg_t"))
     request = ["ticker", "statement_type", "period", "fetch_date"]
     # One narrow aggregate picks (best provider, its newest response) per request;
     # the join back keeps only that response's rows.
@@ -149,9 +149,11 @@ def account_measures(silver: DataFrame,
                      rules: Mapping[str, tuple[str, Sequence[str]]] = ACCOUNT_RULES,
                      keys: Sequence[str] = GOLD_KEYS) -> DataFrame:
     """Per key, the largest value among the lines matching each measure's rule."""
-    label = F.lower(F.col("item"))
-    aggs = [F.max(F.when(label.contains(phrase) | F.col("item_id").isin(*codes), F.col("value")))
-            .alias(name) for name, (phrase, codes) in rules.items()]
+    def rule(phrase: str, codes: Sequence[str]) -> str:
+        quoted = ", ".join("'" + c.replace("'", "''") + "'" for c in codes)
+        text = phrase.replace("'", "''")
+        return f"max(CASE WHEN contains(lower(item), '{text}') OR item_id IN ({quoted}) THEN value END)"
+    aggs = [F.expr(rule(phrase, codes)).alias(name) for name, (phrase, codes) in rules.items()]
     return silver.groupBy(*keys).agg(*aggs)
 
 
