@@ -1,7 +1,8 @@
 """Jobs that persist results: snapshot upserts and the layer-by-layer batch run.
 
 ``run_batch`` is what a scheduled run executes: it lands bronze documents,
-appends the fetch manifest and the scraped ratios, writes the silver
+appends the fetch manifest, the document manifests (row counts and SHA-256
+hashes) and the scraped ratios, writes the silver
 statement table and the gold tables, exports the lists analysts read, and
 upserts the company master and identifier history snapshots.
 
@@ -72,6 +73,8 @@ def run_batch(spark: SparkSession, base: str, out: str, now: datetime | None = N
         "bronze_statements": f"{out}/bronze/financial_statements",
         "bronze_corporate": f"{out}/bronze/corporate",
         "manifest": f"{out}/bronze/manifest",
+        "statement_documents": f"{out}/bronze/statement_documents",
+        "corporate_documents": f"{out}/bronze/corporate_documents",
         "silver_financials": f"{out}/silver/silver_financials",
         "gold_financial_ratios": f"{out}/gold/gold_financial_ratios",
         "gold_financial_ratios_export": f"{out}/exports/gold_financial_ratios.parquet",
@@ -88,6 +91,8 @@ def run_batch(spark: SparkSession, base: str, out: str, now: datetime | None = N
     io.write_bronze_statements(spark, base, paths["bronze_statements"])
     io.write_bronze_corporate(spark, base, paths["bronze_corporate"])
     sinks.append_rows(bronze.manifest(spark, base), paths["manifest"])
+    sinks.append_rows(bronze.document_hash(spark, base), paths["statement_documents"])
+    sinks.append_rows(bronze.collect_corporate_datasets(spark, base), paths["corporate_documents"])
     sinks.write_partitioned(statements.silver_financials(spark, base), paths["silver_financials"],
                             ["statement_type"])
     gold = statements.gold_financial_ratios(spark, base)

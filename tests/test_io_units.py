@@ -121,6 +121,8 @@ def test_batch_run_writes_every_layer(spark, sf0001):
         n.startswith("statement_type=") for n in os.listdir(paths["silver_financials"]))
     assert spark.read.parquet(paths["gold_financial_ratios"]).count() > 0
     assert spark.read.parquet(paths["company_master_snapshot"]).count() > 0
+    docs = spark.read.parquet(paths["statement_documents"])
+    assert docs.filter("length(document_hash) = 64").count() == docs.count() > 0
     before = spark.read.parquet(paths["fact_scraped_ratios"]).count()
     jobs.run_batch(spark, sf0001, out, now=now, as_of=date(2026, 9, 1))
     assert spark.read.parquet(paths["fact_scraped_ratios"]).count() == 2 * before
