@@ -92,24 +92,47 @@ def kmeans_clusters(z: DataFrame, k: int = 3, cols: Sequence[str] = Z_FEATURES,
 
 
 def _silhouette_batches(ref: np.ndarray, ref_labels: np.ndarray, ref_ids: np.ndarray,
-                        cols: Sequence[str]):
+                        cols: Sequence[str], chunk: int = 256):
+    """Score batches of points against the reference members.
+
+    Distances are computed a chunk of points at a time as a (chunk × members)
+    matrix, and per-cluster distance sums come from one matrix product with the
+    members' one-hot cluster matrix, so memory stays at chunk × members.
+    """
     labels = np.unique(ref_labels)
+    onehot = (ref_labels[:, None] == labels[None, :]).astype(float)
+    counts = onehot.sum(axis=0)
+    ref_sq = (ref ** 2).sum(axis=1)
+    id_pos = {v: i for i, v in enumerate(ref_ids)}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            x = pdf[list(cols)].to_numpy(dtype=float)
-            own = pdf["cluster"].to_numpy()
+            x_all = pdf[list(cols)].to_numpy(dtype=float)
+            own_all = pdf["cluster"].to_numpy()
             ids = pdf["ticker"].to_numpy()
-            d = np.sqrt(((x[:, None, :] - ref[None, :, :]) ** 2).sum(axis=2))
             s = np.zeros(len(pdf))
-            for i in range(len(pdf)):
-                same = (ref_labels == own[i]) & (ref_ids != ids[i])
-                if not same.any():
-                    continue
-                a = d[i, same].mean()
-                b = min(d[i, ref_labels == lab].mean() for lab in labels if lab != own[i]
-                        and (ref_labels == lab).any()) if len(labels) > 1 else 0.0
-                s[i] = 0.0 if max(a, b) == 0 else (b - a) / max(a, b)
+            for start in range(0, len(pdf), chunk):
+                x = x_all[start:start + chunk]
+                sq = np.maximum((x ** 2).sum(axis=1)[:, None] + ref_sq[None, :] - 2.0 * x @ ref.T, 0.0)
+                d = np.sqrt(sq)
+                for r in range(x.shape[0]):
+                    pos = id_pos.get(ids[start + r])
+                    if pos is not None:
+                        d[r, pos] = 0.0
+                sums = d @ onehot
+                for r in range(x.shape[0]):
+                    k = int(np.searchsorted(labels, own_all[start + r]))
+                    if k >= len(labels) or labels[k] != own_all[start + r]:
+                        continue
+                    in_ref = id_pos.get(ids[start + r]) is not None
+                    n_same = counts[k] - (1 if in_ref else 0)
+                    if n_same <= 0 or len(labels) < 2:
+                        continue
+                    a = sums[r, k] / n_same
+                    others = [sums[r, j] / counts[j] for j in range(len(labels)) if j != k and counts[j] > 0]
+                    b = min(others)
+                    top = max(a, b)
+                    s[start + r] = 0.0 if top == 0 else (b - a) / top
             yield pd.DataFrame({"ticker": ids, "s": s})
     return run
 
@@ -456,16 +479,22 @@ def isolation_scores(z: DataFrame, node_table: pd.DataFrame, psi: int,
     norm = average_path(psi)
 
     def path_length(tree: pd.DataFrame, x: np.ndarray) -> np.ndarray:
+        """Path lengths of all rows at once, one tree level per step."""
         feat, split = tree["feature"].to_numpy(), tree["split"].to_numpy()
-        left, right, size = tree["left"].to_numpy(), tree["right"].to_numpy(), tree["size"].to_numpy()
-        out = np.zeros(x.shape[0])
-        for i in range(x.shape[0]):
-            node, depth = 0, 0
-            while feat[node] >= 0:
-                node = left[node] if x[i, feat[node]] < split[node] else right[node]
-                depth += 1
-            out[i] = depth + average_path(size[node])
-        return out
+        left, right = tree["left"].to_numpy(), tree["right"].to_numpy()
+        leaf_adjust = np.array([average_path(n) for n in tree["size"].to_numpy()])
+        node = np.zeros(x.shape[0], dtype=int)
+        depth = np.zeros(x.shape[0])
+        rows = np.arange(x.shape[0])
+        active = feat[node] >= 0
+        while active.any():
+            idx = rows[active]
+            f = feat[node[idx]]
+            go_left = x[idx, f] < split[node[idx]]
+            node[idx] = np.where(go_left, left[node[idx]], right[node[idx]])
+            depth[idx] += 1
+            active = feat[node] >= 0
+        return depth + leaf_adjust[node]
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
