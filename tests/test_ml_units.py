@@ -12,6 +12,7 @@ FEATS = ("roe_pct", "roa_pct", "debt_to_equity", "gross_margin_pct", "net_margin
 
 
 def companies(spark, n=40, seed=7, outlier=False):
+    # made-up ratio profiles for the test: two groups and an optional planted outlier
     rng = np.random.default_rng(seed)
     rows = []
     for i in range(n):

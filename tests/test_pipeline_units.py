@@ -18,6 +18,7 @@ PAYLOAD = ("ticker string, statement_type string, period string, provider string
 
 
 def payloads(spark, rows):
+    # made-up provider statement rows for the test
     return spark.createDataFrame(rows, PAYLOAD)
 
 

@@ -14,6 +14,7 @@ T2 = datetime(2026, 2, 1, tzinfo=timezone.utc)
 
 
 def feed(spark, rows):
+    # made-up listing rows for the test
     full = []
     for i, r in enumerate(rows):
         base = dict(symbol="ABC", exchange="HOSE", organ_name="ABC Corp", isin=None, listing_date=None,
