@@ -143,7 +143,7 @@ def canonical_ratio_view(ratios: DataFrame,
     missing provider column becomes a null feature. Values are not rescaled.
     """
     latest = newest_per_key(ratios, ["ticker", "ratio_type", "year", "quarter"])
-    year = F.col("year").cast("int")
+    year = F.col("year").try_cast("int")
     key = year * 10 + F.coalesce(F.col("quarter").cast("int"), F.lit(5))
     feats = [(_col_or_null(latest, src, "double")).alias(dst) for src, dst in names.items()]
     return latest.select("ticker", "ratio_type", ratio_report_period().alias("report_period"),

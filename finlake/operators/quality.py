@@ -201,3 +201,29 @@ def price_coverage(prices: DataFrame) -> DataFrame:
     return out.select("ticker", "first_day", "last_day", "n_bars", weekdays.alias("n_weekdays"),
                       (weekdays - F.coalesce(F.col("_weekday_bars"), F.lit(0))).alias("n_missing_weekdays"),
                       "n_null_close", "n_zero_close", "n_zero_volume")
+
+
+def provider_agreement(cells: DataFrame, providers: Sequence[str] = ("kbs", "vci"),
+                       tolerance: float = 0.01) -> DataFrame:
+    """Statement cells answered by both providers: newest value of each, and how far apart.
+
+    Per (ticker, statement_type, period, item_id, report_period) and provider
+    the newest fetch's value is kept (one partial aggregate); a second
+    aggregate on the cell key sets the providers side by side, so no join is
+    needed. rel_diff = |a − b| / max(|a|, |b|), null when both are 0;
+    disagree = rel_diff above ``tolerance``.
+    """
+    a, b = providers
+    keys = ["ticker", "statement_type", "period", "item_id", "report_period"]
+    inst = F.unix_micros(F.col("retrieved_at").try_cast("timestamp"))
+    newest = (cells.filter(F.col("provider").isin(a, b))
+                   .select(*keys, "provider", inst.alias("_t"), "retrieved_at", "value")
+                   .groupBy(*keys, "provider").agg(F.max(F.struct("_t", "retrieved_at", "value")).alias("_v")))
+    pair = newest.groupBy(*keys).agg(
+        F.max(F.when(F.col("provider") == a, F.col("_v.value"))).alias(f"{a}_value"),
+        F.max(F.when(F.col("provider") == b, F.col("_v.value"))).alias(f"{b}_value"))
+    va, vb = F.col(f"{a}_value"), F.col(f"{b}_value")
+    rel = F.try_divide(F.abs(va - vb), F.greatest(F.abs(va), F.abs(vb)))
+    return (pair.filter(va.isNotNull() & vb.isNotNull())
+                .select(*keys, va, vb, F.abs(va - vb).alias("abs_diff"), rel.alias("rel_diff"),
+                        F.coalesce(rel > tolerance, F.lit(False)).alias("disagree")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from finlake.operators import quality as q
+from finlake.operators import statements
 from finlake.plans.corporate import DIM_LATEST_CTE, PRICES_CTE, dim_company, fact_daily_prices
 from finlake.plans.statements import (
     GOLD_CTE,
@@ -14,7 +15,14 @@ from finlake.plans.statements import (
     landed_statements,
     silver_financials,
 )
-from finlake.sources.tables import INPUT_TABLES, RATIO_SNAPSHOTS, TICKER_COLUMN, read_table, read_tables
+from finlake.sources.tables import (
+    INPUT_TABLES,
+    RATIO_SNAPSHOTS,
+    STATEMENT_PAYLOADS,
+    TICKER_COLUMN,
+    read_table,
+    read_tables,
+)
 
 
 def table_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -186,3 +194,39 @@ SELECT table_name, column_name, position, data_type,
      AND count(*) FILTER (WHERE contains(lower(column_name), 'roa')) OVER (PARTITION BY table_name) >= 2)
     AS ambiguous
 FROM cols"""
+
+
+def provider_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """kbs and vci values of the same statement cell side by side, with their relative gap."""
+    raw = read_table(spark, base, STATEMENT_PAYLOADS)
+    return q.provider_agreement(statements.statement_cells(raw))
+
+
+PROVIDER_AGREEMENT_SQL = r"""
+WITH cells AS (
+  UNPIVOT (SELECT ticker, statement_type, period, provider, retrieved_at, item_id, COLUMNS('^y[0-9]{4}')
+           FROM statement_payloads WHERE length(ticker) <= 3 AND provider IN ('kbs', 'vci'))
+  ON COLUMNS('^y[0-9]{4}') INTO NAME pcol VALUE value
+),
+labelled AS (
+  SELECT ticker, statement_type, period, provider, retrieved_at, item_id, value,
+    CASE WHEN pcol LIKE '%\_q%' ESCAPE '\' THEN substr(pcol, 2, 4) || '-Q' || substr(pcol, 8, 1)
+         ELSE substr(pcol, 2, 4) || '-Năm' END AS report_period,
+    epoch_us(CAST(retrieved_at AS TIMESTAMPTZ)) AS t
+  FROM cells
+),
+newest AS (
+  SELECT ticker, statement_type, period, item_id, report_period, provider,
+         arg_max(value, (t, retrieved_at, value)) AS v
+  FROM labelled GROUP BY ALL
+),
+pair AS (
+  SELECT ticker, statement_type, period, item_id, report_period,
+         max(v) FILTER (WHERE provider = 'kbs') AS kbs_value, max(v) FILTER (WHERE provider = 'vci') AS vci_value
+  FROM newest GROUP BY ALL
+)
+SELECT *, abs(kbs_value - vci_value) AS abs_diff,
+  abs(kbs_value - vci_value) / nullif(greatest(abs(kbs_value), abs(vci_value)), 0) AS rel_diff,
+  coalesce(abs(kbs_value - vci_value) / nullif(greatest(abs(kbs_value), abs(vci_value)), 0) > 0.01, false)
+    AS disagree
+FROM pair WHERE kbs_value IS NOT NULL AND vci_value IS NOT NULL"""

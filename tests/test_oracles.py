@@ -76,6 +76,7 @@ CASES = [
     (qa.schema_audit, qa.SCHEMA_AUDIT_SQL),
     (qa.statement_restatements, qa.STATEMENT_RESTATEMENTS_SQL),
     (qa.price_coverage, qa.PRICE_COVERAGE_SQL),
+    (qa.provider_agreement, qa.PROVIDER_AGREEMENT_SQL),
 ]
 
 
