@@ -274,3 +274,5 @@ FROM kept WHERE stake > 0"""
 ENTITY_SLICE_SQL = "WITH " + PRICES_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY time DESC) AS INTEGER) AS seq, ticker, time, open, high, low, close, volume
 FROM prices WHERE ticker = (SELECT min(ticker) FROM price_bars WHERE length(ticker) <= 3)"""
+
+UNION_OFFICERS_SQL = "SELECT * FROM officer_lists"

@@ -74,7 +74,11 @@ def load_csv_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _database(spark: SparkSession, name: str) -> str:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{work_dir(spark)}/catalog/{name}.db'")
+    """A catalog database for published tables, stored in a fresh folder under the shared
+    folder when this session's catalog does not know it yet, so table folders left by an
+    earlier session never collide with new managed tables."""
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{new_output_dir(spark, 'catalog-' + name)}'")
     return name
 
 
@@ -125,3 +129,8 @@ def stream_latest_prices(spark: SparkSession, base: str) -> DataFrame:
                                                   glob=name)
     query.awaitTermination()
     return latest_prices.read_latest_prices(spark, out_root)
+
+
+LOAD_CSV_TABLE_SQL = "SELECT * FROM listing_feed"
+
+SCAN_FIRST_AVAILABLE_SQL = "SELECT * FROM statement_payloads"

@@ -214,3 +214,32 @@ SELECT DISTINCT item FROM silver WHERE lower(item) LIKE '%tài sản%' ORDER BY
 THRESHOLD_SCREEN_SQL = "WITH " + SILVER_CTE + """
 SELECT ticker, item, value, report_period, retrieved_at FROM silver
 WHERE lower(item) LIKE '%lợi nhuận%' AND value >= 1e9 AND year = 2024 AND quarter IS NULL"""
+
+_FIRST_EQUITY_TICKER = "(SELECT min(ticker) FROM statement_payloads WHERE length(ticker) <= 3)"
+
+TOP_BY_METRIC_SQL = "WITH " + GOLD_CTE + """
+SELECT *, CAST(row_number() OVER (ORDER BY net_margin_pct DESC, ticker, period, report_period) AS INTEGER) AS rank
+FROM gold WHERE net_margin_pct IS NOT NULL
+ORDER BY net_margin_pct DESC, ticker, period, report_period LIMIT 10"""
+
+COMPANY_RATIOS_SQL = "WITH " + GOLD_CTE + r""",
+keyed AS (
+  SELECT *, CAST(CAST(substr(report_period, 1, 4) AS INTEGER) * 10
+     + coalesce(CAST(nullif(regexp_extract(report_period, '[Qq]([1-4])', 1), '') AS INTEGER), 5) AS INTEGER)
+     AS period_key
+  FROM gold WHERE ticker = """ + _FIRST_EQUITY_TICKER + """
+)
+SELECT *, CAST(row_number() OVER (ORDER BY period DESC, period_key DESC, report_period DESC) AS INTEGER) AS seq
+FROM keyed"""
+
+STATEMENT_FOR_PERIOD_SQL = "WITH " + SILVER_CTE + """
+SELECT ticker, statement_type, period, item, item_id, report_period, value, retrieved_at FROM silver
+WHERE ticker = """ + _FIRST_EQUITY_TICKER + " AND year = 2024 AND quarter IS NULL"
+
+COMPARE_METRIC_SQL = "WITH " + SILVER_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY value DESC, ticker, retrieved_at, provider) AS INTEGER) AS rank,
+       ticker, item, value, report_period, retrieved_at, provider
+FROM silver
+WHERE item = (SELECT min(item) FROM statement_payloads WHERE item_id = '270') AND year = 2024 AND quarter IS NULL
+ORDER BY value DESC, ticker, retrieved_at, provider LIMIT 10"""
+

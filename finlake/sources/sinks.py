@@ -104,6 +104,5 @@ def publish_parquet_exports(spark: SparkSession, paths: Sequence[str],
 
 
 def copy_tables(spark: SparkSession, names: Sequence[str], source_db: str, target_db: str) -> list[str]:
-    """Copy catalog tables from one database to another, replacing the copies."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {target_db}")
+    """Copy catalog tables from one existing database to another, replacing the copies."""
     return publish_tables(spark, {n: spark.table(f"{source_db}.{n}") for n in names}, target_db)

@@ -5,6 +5,7 @@ import pytest
 from finlake.plans import analytics as an
 from finlake.plans import bronze as br
 from finlake.plans import corporate as co
+from finlake.plans import io
 from finlake.plans import ml
 from finlake.plans import quality as qa
 from finlake.plans import statements as st
@@ -17,6 +18,13 @@ CASES = [
     (st.build_gold_ratios, st.GOLD_RATIOS_SQL),
     (st.build_gold_ratios_zero_filled, st.GOLD_RATIOS_ZERO_FILLED_SQL),
     (st.top_roe_companies, st.TOP_ROE_SQL),
+    (st.top_by_metric, st.TOP_BY_METRIC_SQL),
+    (st.company_ratios, st.COMPANY_RATIOS_SQL),
+    (st.statement_for_period, st.STATEMENT_FOR_PERIOD_SQL),
+    (st.compare_metric, st.COMPARE_METRIC_SQL),
+    (io.scan_first_available, io.SCAN_FIRST_AVAILABLE_SQL),
+    (io.load_csv_table, io.LOAD_CSV_TABLE_SQL),
+    (co.union_officers, co.UNION_OFFICERS_SQL),
     (st.search_items, st.SEARCH_ITEMS_SQL),
     (st.threshold_screen, st.THRESHOLD_SCREEN_SQL),
     (un.normalize_listings, un.NORMALIZE_LISTINGS_SQL),
