@@ -154,3 +154,8 @@ COLLECT_CORPORATE_DATASETS_SQL = "\nUNION ALL\n".join(
     for ds, t in (("overview", "company_overview"), ("shareholders", "shareholder_lists"),
                   ("officers", "officer_lists"), ("ratio_summary", "ratio_snapshots"),
                   ("price_history", "price_bars")))
+
+STRINGIFY_COLUMNS_SQL = """
+SELECT *, 'officers' AS dataset FROM officer_lists
+UNION ALL BY NAME
+SELECT *, 'ratio_summary' AS dataset FROM ratio_snapshots"""

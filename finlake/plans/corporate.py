@@ -276,3 +276,29 @@ SELECT CAST(row_number() OVER (ORDER BY time DESC) AS INTEGER) AS seq, ticker, t
 FROM prices WHERE ticker = (SELECT min(ticker) FROM price_bars WHERE length(ticker) <= 3)"""
 
 UNION_OFFICERS_SQL = "SELECT * FROM officer_lists"
+
+MERGE_OVERVIEW_SQL = """
+WITH ov AS (
+  SELECT *, CAST(CAST(retrieved_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS fetch_date FROM company_overview
+),
+vci AS (
+  SELECT ticker, fetch_date, organ_name_vci, market_cap_vci, sector_vci, icb_code_lv2_vci, icb_code_lv4_vci,
+         history_vci, prev_insight_vci
+  FROM ov WHERE coalesce(organ_name_vci, CAST(market_cap_vci AS VARCHAR), sector_vci, icb_code_lv2_vci,
+                         icb_code_lv4_vci, history_vci, prev_insight_vci) IS NOT NULL
+),
+kbs AS (
+  SELECT ticker, fetch_date, tax_id_kbs, address_kbs, phone_kbs, email_kbs, website_kbs, ceo_name_kbs,
+         exchange_kbs, charter_capital_kbs, established_year_kbs
+  FROM ov WHERE coalesce(tax_id_kbs, address_kbs, phone_kbs, email_kbs, website_kbs, ceo_name_kbs, exchange_kbs,
+                         CAST(charter_capital_kbs AS VARCHAR), established_year_kbs) IS NOT NULL
+),
+failed AS (
+  SELECT DISTINCT ticker, CAST(CAST(retrieved_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS fetch_date
+  FROM fetch_attempts WHERE dataset = 'overview' AND error IS NOT NULL
+)
+SELECT coalesce(v.ticker, k.ticker) AS ticker, coalesce(v.fetch_date, k.fetch_date) AS fetch_date,
+       v.* EXCLUDE (ticker, fetch_date), k.* EXCLUDE (ticker, fetch_date)
+FROM vci v FULL OUTER JOIN kbs k ON v.ticker = k.ticker AND v.fetch_date = k.fetch_date
+WHERE NOT EXISTS (SELECT 1 FROM failed f WHERE f.ticker = coalesce(v.ticker, k.ticker)
+                  AND f.fetch_date = coalesce(v.fetch_date, k.fetch_date))"""

@@ -25,6 +25,8 @@ CASES = [
     (io.scan_first_available, io.SCAN_FIRST_AVAILABLE_SQL),
     (io.load_csv_table, io.LOAD_CSV_TABLE_SQL),
     (co.union_officers, co.UNION_OFFICERS_SQL),
+    (co.merge_overview, co.MERGE_OVERVIEW_SQL),
+    (br.stringify_columns, br.STRINGIFY_COLUMNS_SQL),
     (st.search_items, st.SEARCH_ITEMS_SQL),
     (st.threshold_screen, st.THRESHOLD_SCREEN_SQL),
     (un.normalize_listings, un.NORMALIZE_LISTINGS_SQL),
