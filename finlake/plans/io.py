@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from finlake.operators import bronze as b
 from finlake.operators import corporate as c
 from finlake.plans.corporate import corporate_datasets, dim_company, fact_daily_prices
-from finlake.plans.statements import gold_financial_ratios, landed_statements
+from finlake.plans.statements import LANDED_STATEMENTS_SQL, gold_financial_ratios, landed_statements
 from finlake.session import is_directory, new_output_dir, work_dir
 from finlake.sources import scans, sinks
 from finlake.sources.tables import COMPANY_OVERVIEW, LISTING_FEED, PRICE_BARS, STATEMENT_PAYLOADS, read_table, table_path
@@ -134,3 +134,6 @@ def stream_latest_prices(spark: SparkSession, base: str) -> DataFrame:
 LOAD_CSV_TABLE_SQL = "SELECT * FROM listing_feed"
 
 SCAN_FIRST_AVAILABLE_SQL = "SELECT * FROM statement_payloads"
+
+SCAN_DRIFTING_PARQUET_SQL = ("WITH landed_docs AS (" + LANDED_STATEMENTS_SQL + ")\n"
+                             "SELECT * EXCLUDE (statement_type, period, fetch_date) FROM landed_docs")

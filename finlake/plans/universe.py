@@ -172,3 +172,6 @@ master AS (
 )"""
 
 BUILD_COMPANY_UNIVERSE_SQL = "WITH " + COMPANY_MASTER_CTE + "\nSELECT * FROM master"
+
+RESOLVE_COLUMNS_SQL = """
+SELECT symbol AS ticker, exchange, organ_name, * EXCLUDE (symbol, exchange, organ_name) FROM listing_feed"""

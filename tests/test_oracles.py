@@ -24,11 +24,13 @@ CASES = [
     (st.compare_metric, st.COMPARE_METRIC_SQL),
     (io.scan_first_available, io.SCAN_FIRST_AVAILABLE_SQL),
     (io.load_csv_table, io.LOAD_CSV_TABLE_SQL),
+    (io.scan_drifting_parquet, io.SCAN_DRIFTING_PARQUET_SQL),
     (co.union_officers, co.UNION_OFFICERS_SQL),
     (co.merge_overview, co.MERGE_OVERVIEW_SQL),
     (br.stringify_columns, br.STRINGIFY_COLUMNS_SQL),
     (st.search_items, st.SEARCH_ITEMS_SQL),
     (st.threshold_screen, st.THRESHOLD_SCREEN_SQL),
+    (un.resolve_columns, un.RESOLVE_COLUMNS_SQL),
     (un.normalize_listings, un.NORMALIZE_LISTINGS_SQL),
     (un.validate_records, un.VALIDATE_RECORDS_SQL),
     (un.dedup_latest, un.DEDUP_LATEST_SQL),
