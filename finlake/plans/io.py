@@ -8,8 +8,8 @@ from pyspark.sql.types import StringType
 
 from finlake.operators import bronze as b
 from finlake.operators import corporate as c
-from finlake.plans.corporate import corporate_datasets, dim_company, fact_daily_prices
-from finlake.plans.statements import LANDED_STATEMENTS_SQL, gold_financial_ratios, landed_statements
+from finlake.plans.corporate import DIM_LATEST_CTE, PRICES_CTE, corporate_datasets, dim_company, fact_daily_prices
+from finlake.plans.statements import GOLD_CTE, LANDED_STATEMENTS_SQL, gold_financial_ratios, landed_statements
 from finlake.session import is_directory, new_output_dir, work_dir
 from finlake.sources import scans, sinks
 from finlake.sources.tables import COMPANY_OVERVIEW, LISTING_FEED, PRICE_BARS, STATEMENT_PAYLOADS, read_table, table_path
@@ -137,3 +137,11 @@ SCAN_FIRST_AVAILABLE_SQL = "SELECT * FROM statement_payloads"
 
 SCAN_DRIFTING_PARQUET_SQL = ("WITH landed_docs AS (" + LANDED_STATEMENTS_SQL + ")\n"
                              "SELECT * EXCLUDE (statement_type, period, fetch_date) FROM landed_docs")
+
+PUBLISH_GOLD_TABLES_SQL = "WITH " + GOLD_CTE + "," + PRICES_CTE + "," + DIM_LATEST_CTE + """
+SELECT 'gold.gold_financial_ratios' AS table_name, count(*) AS n_rows FROM gold
+UNION ALL SELECT 'gold.fact_daily_prices', count(*) FROM prices
+UNION ALL SELECT 'gold.dim_company', count(*) FROM dim
+UNION ALL SELECT 'gold_mirror.gold_financial_ratios', count(*) FROM gold
+UNION ALL SELECT 'gold_mirror.fact_daily_prices', count(*) FROM prices
+UNION ALL SELECT 'gold_mirror.dim_company', count(*) FROM dim"""

@@ -102,7 +102,9 @@ def test_stream_keeps_newest_bar_across_batches_late_data_and_restart(spark):
     q.awaitTermination()
     got = {(r.ticker, r.time.day): (r.close, r.retrieved_at) for r in latest_prices.read_latest_prices(spark, out).collect()}
     assert got == {("AAA", 1): (10.0, new), ("AAA", 2): (11.0, new), ("BBB", 1): (20.0, old)}
-    batch = spark.read.parquet(f"{src}/*").withColumn("time", F.col("time"))
+    snapshot = spark.read.parquet(latest_prices.compact_latest_prices(spark, out))
+    assert sorted(map(tuple, snapshot.collect())) == sorted(map(tuple, latest_prices.read_latest_prices(spark, out).collect()))
+    batch = spark.read.parquet(f"{src}/*")
     assert {(r.ticker, r.time.day): r.close for r in c.fact_daily_prices(batch).collect()} == {
         k: v[0] for k, v in got.items()}
 

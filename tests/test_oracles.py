@@ -25,6 +25,7 @@ CASES = [
     (io.scan_first_available, io.SCAN_FIRST_AVAILABLE_SQL),
     (io.load_csv_table, io.LOAD_CSV_TABLE_SQL),
     (io.scan_drifting_parquet, io.SCAN_DRIFTING_PARQUET_SQL),
+    (io.publish_gold_tables, io.PUBLISH_GOLD_TABLES_SQL),
     (co.union_officers, co.UNION_OFFICERS_SQL),
     (co.merge_overview, co.MERGE_OVERVIEW_SQL),
     (br.stringify_columns, br.STRINGIFY_COLUMNS_SQL),
