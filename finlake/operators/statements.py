@@ -54,6 +54,22 @@ ACCOUNT_RULES: Mapping[str, tuple[str, tuple[str, ...]]] = {
     "total_equity": ("vốn chủ sở hữu", ("400", "410")),
 }
 MEASURES = tuple(ACCOUNT_RULES)
+
+# Balance-sheet and income detail lines kept beside the gold measures (largest
+# value of the lines with that statement code), for the asset mix and the
+# Altman Z-score; they ride along in the same aggregate, so no second pass.
+DETAIL_CODES: Mapping[str, str] = {
+    "cash_and_equivalents": "110",
+    "short_term_investments": "120",
+    "receivables": "130",
+    "inventory": "140",
+    "fixed_assets": "220",
+    "other_assets_reported": "150",
+    "current_assets": "100",
+    "current_liabilities": "310",
+    "retained_earnings": "421",
+    "ebit": "30",
+}
 RATIOS = ("roe_pct", "roa_pct", "debt_to_equity", "gross_margin_pct", "net_margin_pct")
 GOLD_KEYS = ("ticker", "period", "report_period")
 GOLD_COLUMNS = GOLD_KEYS + MEASURES + RATIOS
@@ -147,13 +163,17 @@ def _long_cells(deduped: DataFrame) -> DataFrame:
 
 def account_measures(silver: DataFrame,
                      rules: Mapping[str, tuple[str, Sequence[str]]] = ACCOUNT_RULES,
-                     keys: Sequence[str] = GOLD_KEYS) -> DataFrame:
-    """Per key, the largest value among the lines matching each measure's rule."""
+                     keys: Sequence[str] = GOLD_KEYS,
+                     detail: Mapping[str, str] | None = None) -> DataFrame:
+    """Per key, the largest value among the lines matching each measure's rule,
+    plus the largest value of each ``detail`` statement code."""
     def rule(phrase: str, codes: Sequence[str]) -> str:
         quoted = ", ".join("'" + c.replace("'", "''") + "'" for c in codes)
         text = phrase.replace("'", "''")
         return f"max(CASE WHEN contains(lower(item), '{text}') OR item_id IN ({quoted}) THEN value END)"
     aggs = [F.expr(rule(phrase, codes)).alias(name) for name, (phrase, codes) in rules.items()]
+    for name, code in (detail or {}).items():
+        aggs.append(F.expr(f"max(CASE WHEN item_id = '{code}' THEN value END)").alias(name))
     return silver.groupBy(*keys).agg(*aggs)
 
 
@@ -162,14 +182,15 @@ def _ratio(num, den, scale: float = 1.0):
 
 
 def gold_ratios(silver: DataFrame,
-                rules: Mapping[str, tuple[str, Sequence[str]]] = ACCOUNT_RULES) -> DataFrame:
+                rules: Mapping[str, tuple[str, Sequence[str]]] = ACCOUNT_RULES,
+                detail: Mapping[str, str] | None = None) -> DataFrame:
     """Six measures and five ratios per (ticker, period, report_period).
 
     A ratio is null when an input is null or the divisor is zero; ratios are
     rounded half away from zero to two places. Rows without revenue and without
-    total assets are dropped.
+    total assets are dropped. ``detail`` codes are carried as extra columns.
     """
-    m = account_measures(silver, rules)
+    m = account_measures(silver, rules, detail=detail)
     ni, eq, ta = F.col("net_income"), F.col("total_equity"), F.col("total_assets")
     rev, tl, gp = F.col("net_revenue"), F.col("total_liabilities"), F.col("gross_profit")
     return (m.filter(rev.isNotNull() | ta.isNotNull())
@@ -178,7 +199,7 @@ def gold_ratios(silver: DataFrame,
                      _ratio(ni, ta, 100.0).alias("roa_pct"),
                      _ratio(tl, eq).alias("debt_to_equity"),
                      _ratio(gp, rev, 100.0).alias("gross_margin_pct"),
-                     _ratio(ni, rev, 100.0).alias("net_margin_pct")))
+                     _ratio(ni, rev, 100.0).alias("net_margin_pct"), *list(detail or {})))
 
 
 def gold_ratios_zero_filled(silver: DataFrame,

@@ -14,19 +14,18 @@ from finlake.plans.corporate import (
     fact_daily_prices,
     ratio_view,
 )
-from finlake.operators import statements
-from finlake.plans.statements import GOLD_CTE, gold_financial_ratios, landed_statements
+from finlake.operators.statements import GOLD_COLUMNS
+from finlake.plans.statements import GOLD_CTE, gold_financial_ratios, gold_with_detail
 from finlake.sources.tables import PLACE_NAMES, read_table
 
 
-def latest(spark: SparkSession, base: str) -> DataFrame:
-    """Latest gold row per company, kept in memory (one row per company)."""
-    return a.latest_period(gold_financial_ratios(spark, base)).cache()
+def latest_with_detail(spark: SparkSession, base: str) -> DataFrame:
+    """Latest gold row per company with its period's detail lines, kept in memory."""
+    return a.latest_period(gold_with_detail(spark, base)).cache()
 
 
-def period_cells(spark: SparkSession, base: str) -> DataFrame:
-    """Silver cells for MAX-based lookups of extra statement lines (repeats do not matter)."""
-    return statements.statement_cells(landed_statements(spark, base))
+def latest(spark: SparkSession, base: str) -> DataFrame:
+    return latest_with_detail(spark, base).select(*GOLD_COLUMNS, "period_key")
 
 
 def latest_period(spark: SparkSession, base: str) -> DataFrame:
@@ -83,7 +82,7 @@ def kpi_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 def asset_structure(spark: SparkSession, base: str) -> DataFrame:
     """Latest asset mix per company."""
-    return a.asset_structure(latest(spark, base), period_cells(spark, base))
+    return a.asset_structure(latest_with_detail(spark, base))
 
 
 def capital_structure(spark: SparkSession, base: str) -> DataFrame:
@@ -130,7 +129,7 @@ def dcf_valuation(spark: SparkSession, base: str, wacc: float = 0.115, g: float
 
 
 def altman(spark: SparkSession, base: str) -> DataFrame:
-    return a.altman_z(latest(spark, base), period_cells(spark, base), dim_company(spark, base))
+    return a.altman_z(latest_with_detail(spark, base), dim_company(spark, base))
 
 
 def altman_z(spark: SparkSession, base: str) -> DataFrame:

@@ -17,10 +17,16 @@ def silver_financials(spark: SparkSession, base: str) -> DataFrame:
     return statements.statements_to_long(landed_statements(spark, base))
 
 
+def gold_with_detail(spark: SparkSession, base: str) -> DataFrame:
+    """The gold rows with the detail statement lines beside them, kept in memory: one
+    row per company and period (bounded by the market), computed once per session."""
+    cells = statements.statement_cells(landed_statements(spark, base))
+    return statements.gold_ratios(cells, detail=statements.DETAIL_CODES).cache()
+
+
 def gold_financial_ratios(spark: SparkSession, base: str) -> DataFrame:
-    """The gold ratio table, kept in memory: one row per company and period, so its
-    size is bounded by the market, and every analytic that reads it computes it once."""
-    return statements.gold_ratios(statements.statement_cells(landed_statements(spark, base))).cache()
+    """The gold ratio table."""
+    return gold_with_detail(spark, base).select(*statements.GOLD_COLUMNS)
 
 
 def land_statement_payloads(spark: SparkSession, base: str) -> DataFrame:
