@@ -55,10 +55,10 @@ def work_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    local = tempfile.mkdtemp(prefix="finlake-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    # Core settings cannot be changed on a running session; the context's checkpoint
+    # folder is settable and is what later calls read back.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="finlake-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:

@@ -129,3 +129,33 @@ def test_batch_run_writes_every_layer(spark, sf0001):
     jobs.run_batch(spark, sf0001, out, now=now, as_of=date(2026, 9, 1))
     assert spark.read.parquet(paths["fact_scraped_ratios"]).count() == 2 * before
     assert spark.read.parquet(paths["bronze_statements"]).count() == landed
+
+
+class _StubContext:
+    def __init__(self, master):
+        self.master, self._dir = master, None
+
+    def getCheckpointDir(self):
+        return self._dir
+
+    def setCheckpointDir(self, path):
+        self._dir = path + "/ctx"
+
+
+class _StubConf:
+    def get(self, key, default=None):
+        return default
+
+
+class _StubSession:
+    def __init__(self, master):
+        self.conf, self.sparkContext = _StubConf(), _StubContext(master)
+
+
+def test_work_dir_without_a_configured_folder():
+    from finlake.session import work_dir
+    local = _StubSession("local[2]")
+    first = work_dir(local)
+    assert first.endswith("/ctx") and work_dir(local) == first
+    with pytest.raises(RuntimeError):
+        work_dir(_StubSession("yarn"))
