@@ -11,8 +11,9 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="finlake-tests-")
     session = build_session(
         master="local[4]", app_name="finlake-tests", shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": scratch, "spark.sql.warehouse.dir": f"{scratch}/warehouse",
-               "spark.driver.memory": "4g"})
+        extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse", "spark.driver.memory": "4g"})
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()
 
