@@ -236,3 +236,26 @@ def test_capital_structure_and_rating_rules(spark):
     assert cap["A"] == (60.0, 40.0) and cap["B"] == (50.0, 50.0) and cap["C"] == (None, None)
     rating = {r.ticker: r.rating for r in a.credit_rating(latest).collect()}
     assert rating == {"A": "AAA", "B": "A+", "C": "BBB", "D": "BBB", "E": "CCC"}
+
+
+def test_document_hash_ignores_row_order_and_sees_restatements(spark):
+    rows = [("d1", "a", 1.0), ("d1", "b", 2.0), ("d2", "a", 1.0)]
+    df = spark.createDataFrame(rows, "document_id string, item string, y2024 double")
+    h1 = {r.document_id: r.document_hash for r in b.document_hash(df, ["item", "y2024"]).collect()}
+    shuffled = spark.createDataFrame(list(reversed(rows)), df.schema).repartition(3)
+    h2 = {r.document_id: r.document_hash for r in b.document_hash(shuffled, ["item", "y2024"]).collect()}
+    assert h1 == h2 and len(h1["d1"]) == 64
+    restated = spark.createDataFrame([("d1", "a", 1.0), ("d1", "b", 2.5)], df.schema)
+    assert b.document_hash(restated, ["item", "y2024"]).first().document_hash != h1["d1"]
+
+
+def test_overview_merge_fails_records_with_errors_and_keeps_one_sided(spark):
+    from finlake.operators import corporate as c
+    keys = ("ticker", "fetch_date")
+    vci = spark.createDataFrame([("AAA", "d1", "Alpha"), ("BBB", "d1", "Beta")], "ticker string, fetch_date string, name string")
+    kbs = spark.createDataFrame([("AAA", "d1", "addr"), ("CCC", "d1", "addr3")], "ticker string, fetch_date string, address string")
+    failed = spark.createDataFrame([("BBB", "d1")], "ticker string, fetch_date string")
+    got = {r.ticker: (r.name_vci, r.address_kbs) for r in c.merge_overview(vci, kbs, failed, keys).collect()}
+    assert got == {"AAA": ("Alpha", "addr"), "CCC": (None, "addr3")}
+    one = c.union_officers(vci.select("ticker", "name"), None)
+    assert {r._officer_source for r in one.collect()} == {"vci"}
