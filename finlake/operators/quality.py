@@ -227,3 +227,31 @@ def provider_agreement(cells: DataFrame, providers: Sequence[str] = ("kbs", "vci
     return (pair.filter(va.isNotNull() & vb.isNotNull())
                 .select(*keys, va, vb, F.abs(va - vb).alias("abs_diff"), rel.alias("rel_diff"),
                         F.coalesce(rel > tolerance, F.lit(False)).alias("disagree")))
+
+
+def stale_profiles(dim: DataFrame, as_of, max_age_days: int = 30) -> DataFrame:
+    """Companies whose newest profile fetch is more than ``max_age_days`` before ``as_of``.
+
+    Unparsable fetch times count as stale (age null).
+    """
+    fetched = F.to_date(F.col("retrieved_at").try_cast("timestamp"))
+    age = F.datediff(F.lit(as_of).cast("date"), fetched)
+    return (dim.select("ticker", "retrieved_at", age.alias("age_days"))
+               .filter(F.col("age_days").isNull() | (F.col("age_days") > max_age_days))
+               .orderBy(F.col("age_days").desc_nulls_first(), "ticker"))
+
+
+def coverage_by_type(landed: DataFrame) -> DataFrame:
+    """Per ticker, statement type and period type: documents landed, distinct report
+    periods with a value, and the first and last of them."""
+    periods = period_columns(landed.columns)
+    labels = F.expr("filter(array(" + ", ".join(
+        f"CASE WHEN `{c}` IS NOT NULL THEN '{period_label(c)}' END" for c in periods) + "), x -> x IS NOT NULL)")
+    keys = ["ticker", "statement_type", "period"]
+    cells = landed.select(*keys, "document_id", F.explode(labels).alias("label"))
+    docs = landed.groupBy(*keys).agg(F.countDistinct("document_id").alias("n_documents"))
+    spans = cells.groupBy(*keys).agg(F.countDistinct("label").alias("n_periods"),
+                                     F.min("label").alias("first_period"), F.max("label").alias("last_period"))
+    return docs.join(spans, keys, "left").select(
+        *keys, "n_documents", F.coalesce(F.col("n_periods"), F.lit(0)).alias("n_periods"),
+        "first_period", "last_period")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from finlake.operators import quality as q
@@ -230,3 +232,49 @@ SELECT *, abs(kbs_value - vci_value) AS abs_diff,
   coalesce(abs(kbs_value - vci_value) / nullif(greatest(abs(kbs_value), abs(vci_value)), 0) > 0.01, false)
     AS disagree
 FROM pair WHERE kbs_value IS NOT NULL AND vci_value IS NOT NULL"""
+
+
+def stale_profiles(spark: SparkSession, base: str, as_of: date = date(2026, 8, 31),
+                   max_age_days: int = 30) -> DataFrame:
+    """Companies whose newest profile is older than a month at the end of the fetch window."""
+    return q.stale_profiles(dim_company(spark, base), as_of, max_age_days)
+
+
+def coverage_by_type(spark: SparkSession, base: str) -> DataFrame:
+    """Statement documents and covered periods per ticker, statement type and period type."""
+    return q.coverage_by_type(landed_statements(spark, base))
+
+
+STALE_PROFILES_SQL = "WITH " + DIM_LATEST_CTE + """
+SELECT ticker, retrieved_at,
+       CAST(date_diff('day', CAST(TRY_CAST(retrieved_at AS TIMESTAMPTZ) AS DATE), DATE '2026-08-31') AS INTEGER)
+         AS age_days
+FROM dim
+WHERE TRY_CAST(retrieved_at AS TIMESTAMPTZ) IS NULL
+   OR date_diff('day', CAST(TRY_CAST(retrieved_at AS TIMESTAMPTZ) AS DATE), DATE '2026-08-31') > 30
+ORDER BY age_days DESC NULLS FIRST, ticker"""
+
+COVERAGE_BY_TYPE_SQL = "WITH " + LANDED_CTE + r""",
+cells AS (
+  UNPIVOT (SELECT ticker, statement_type, period, retrieved_at, COLUMNS('^y[0-9]{4}') FROM landed)
+  ON COLUMNS('^y[0-9]{4}') INTO NAME pcol VALUE value
+),
+labels AS (
+  SELECT ticker, statement_type, period,
+    CASE WHEN pcol LIKE '%\_q%' ESCAPE '\' THEN substr(pcol, 2, 4) || '-Q' || substr(pcol, 8, 1)
+         ELSE substr(pcol, 2, 4) || '-Năm' END AS label
+  FROM cells
+),
+docs AS (
+  SELECT ticker, statement_type, period, count(DISTINCT ticker || statement_type || period || retrieved_at)
+    AS n_documents
+  FROM landed GROUP BY ALL
+),
+spans AS (
+  SELECT ticker, statement_type, period, count(DISTINCT label) AS n_periods, min(label) AS first_period,
+         max(label) AS last_period
+  FROM labels GROUP BY ALL
+)
+SELECT d.ticker, d.statement_type, d.period, d.n_documents, coalesce(s.n_periods, 0) AS n_periods,
+       s.first_period, s.last_period
+FROM docs d LEFT JOIN spans s USING (ticker, statement_type, period)"""

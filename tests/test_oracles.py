@@ -90,6 +90,8 @@ CASES = [
     (qa.statement_restatements, qa.STATEMENT_RESTATEMENTS_SQL),
     (qa.price_coverage, qa.PRICE_COVERAGE_SQL),
     (qa.provider_agreement, qa.PROVIDER_AGREEMENT_SQL),
+    (qa.stale_profiles, qa.STALE_PROFILES_SQL),
+    (qa.coverage_by_type, qa.COVERAGE_BY_TYPE_SQL),
 ]
 
 
