@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from finlake.functions import (
     period_columns,
-    period_key_from_label,
     period_label,
     period_parts,
     provider_rank,
@@ -224,8 +223,3 @@ def gold_ratios_zero_filled(silver: DataFrame,
                           ratio(tl, eq).alias("debt_to_equity"),
                           ratio(gp, rev, 100.0).alias("gross_margin_pct"),
                           ratio(ni, rev, 100.0).alias("net_margin_pct")))
-
-
-def with_period_key(df: DataFrame, label: str = "report_period") -> DataFrame:
-    """Add period_key = year × 10 + quarter (annual = 5) parsed from a report label."""
-    return df.withColumn("period_key", period_key_from_label(label))

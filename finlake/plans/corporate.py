@@ -125,13 +125,9 @@ def corporate_datasets(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 def cleaned_corporate_union(spark: SparkSession, base: str) -> DataFrame:
     """The silver corporate union: every dataset tagged, exact repeats and warrants removed."""
-    tagged = []
-    for name, df in corporate_datasets(spark, base).items():
-        tagged.append(filter_equity_tickers(df.dropDuplicates()).withColumn("dataset", F.lit(name)))
-    out = tagged[0]
-    for t in tagged[1:]:
-        out = out.unionByName(t, allowMissingColumns=True)
-    return out
+    cleaned = {name: filter_equity_tickers(df.dropDuplicates())
+               for name, df in corporate_datasets(spark, base).items()}
+    return c.corporate_union(cleaned)
 
 
 def split_by_dataset(spark: SparkSession, base: str) -> DataFrame:

@@ -66,12 +66,6 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD checkpoints at the working folder, for ``DataFrame.checkpoint``."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_dir(spark))
-
-
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
