@@ -29,8 +29,8 @@ from finlake.session import new_output_dir
 
 SEED = 42
 Z_FEATURES = tuple(f"z_{f}" for f in FEATURES)
-# Above this many companies the exact silhouette would broadcast too much; use the estimate.
-SILHOUETTE_EXACT_LIMIT = 50_000
+# Reference members broadcast per pass of the exact silhouette (bounds each broadcast).
+SILHOUETTE_CHUNK = 20_000
 SHAP_MAX_FEATURES = 12
 
 
@@ -91,77 +91,90 @@ def kmeans_clusters(z: DataFrame, k: int = 3, cols: Sequence[str] = Z_FEATURES,
 # ---------------------------------------------------------------- silhouette
 
 
-def _silhouette_batches(ref: np.ndarray, ref_labels: np.ndarray, ref_ids: np.ndarray,
-                        cols: Sequence[str], chunk: int = 256):
-    """Score batches of points against the reference members.
+def _partial_sums(ref: np.ndarray, ref_labels: np.ndarray, ref_ids: np.ndarray, labels: np.ndarray,
+                  cols: Sequence[str], chunk: int = 256):
+    """Per point and cluster: sum of distances to, and number of, the reference members.
 
     Distances are computed a chunk of points at a time as a (chunk × members)
-    matrix, and per-cluster distance sums come from one matrix product with the
-    members' one-hot cluster matrix, so memory stays at chunk × members.
+    matrix and summed per cluster with one matrix product, so memory stays at
+    chunk × members. A point never counts itself.
     """
-    labels = np.unique(ref_labels)
     onehot = (ref_labels[:, None] == labels[None, :]).astype(float)
     counts = onehot.sum(axis=0)
     ref_sq = (ref ** 2).sum(axis=1)
     id_pos = {v: i for i, v in enumerate(ref_ids)}
+    names = [str(v) for v in labels]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             x_all = pdf[list(cols)].to_numpy(dtype=float)
-            own_all = pdf["cluster"].to_numpy()
             ids = pdf["ticker"].to_numpy()
-            s = np.zeros(len(pdf))
+            out_t, out_l, out_s, out_n = [], [], [], []
             for start in range(0, len(pdf), chunk):
                 x = x_all[start:start + chunk]
-                sq = np.maximum((x ** 2).sum(axis=1)[:, None] + ref_sq[None, :] - 2.0 * x @ ref.T, 0.0)
-                d = np.sqrt(sq)
+                d = np.sqrt(np.maximum((x ** 2).sum(axis=1)[:, None] + ref_sq[None, :] - 2.0 * x @ ref.T, 0.0))
+                n = np.tile(counts, (x.shape[0], 1))
                 for r in range(x.shape[0]):
                     pos = id_pos.get(ids[start + r])
                     if pos is not None:
                         d[r, pos] = 0.0
+                        n[r] -= onehot[pos]
                 sums = d @ onehot
                 for r in range(x.shape[0]):
-                    k = int(np.searchsorted(labels, own_all[start + r]))
-                    if k >= len(labels) or labels[k] != own_all[start + r]:
-                        continue
-                    in_ref = id_pos.get(ids[start + r]) is not None
-                    n_same = counts[k] - (1 if in_ref else 0)
-                    if n_same <= 0 or len(labels) < 2:
-                        continue
-                    a = sums[r, k] / n_same
-                    others = [sums[r, j] / counts[j] for j in range(len(labels)) if j != k and counts[j] > 0]
-                    b = min(others)
-                    top = max(a, b)
-                    s[start + r] = 0.0 if top == 0 else (b - a) / top
-            yield pd.DataFrame({"ticker": ids, "s": s})
+                    out_t.extend([ids[start + r]] * len(names))
+                    out_l.extend(names)
+                    out_s.extend(sums[r].tolist())
+                    out_n.extend(n[r].tolist())
+            yield pd.DataFrame({"ticker": out_t, "label": out_l, "sum_d": out_s, "n": out_n})
     return run
 
 
-def _silhouette_against(points: DataFrame, reference: DataFrame, cols: Sequence[str]) -> DataFrame:
-    rows = reference.select("ticker", "cluster", *cols).collect()
-    ref = np.array([[r[c] for c in cols] for r in rows], dtype=float).reshape(len(rows), len(cols))
-    ref_labels = np.array([r["cluster"] for r in rows], dtype=object)
-    ref_ids = np.array([r["ticker"] for r in rows], dtype=object)
-    fn = _silhouette_batches(ref, ref_labels, ref_ids, cols)
-    return points.select("ticker", "cluster", *cols).mapInPandas(fn, "ticker string, s double")
+def _silhouette_from(points: DataFrame, reference: DataFrame, cols: Sequence[str],
+                     chunk_rows: int = SILHOUETTE_CHUNK) -> DataFrame:
+    """Mean silhouette of ``points`` against ``reference`` members, exact for that reference.
 
+    The reference is split by a hash into chunks of about ``chunk_rows``; each
+    chunk is collected (a bounded size) and broadcast to score every point, and
+    the per-(point, cluster) partial sums from all chunks are added by Spark.
+    No pair of companies ever becomes a row.
+    """
+    labels = np.array(sorted(r["cluster"] for r in reference.select("cluster").distinct().collect()),
+                      dtype=object)
+    m = reference.count()
+    parts = max(1, math.ceil(m / chunk_rows))
+    keyed = reference.withColumn("_part", F.pmod(F.xxhash64(F.col("ticker")), F.lit(parts)))
+    pts = points.select("ticker", "cluster", *cols)
+    partials = None
+    for part in range(parts):
+        rows = keyed.filter(F.col("_part") == part).select("ticker", "cluster", *cols).collect()
+        if not rows:
+            continue
+        ref = np.array([[r[c] for c in cols] for r in rows], dtype=float).reshape(len(rows), len(cols))
+        fn = _partial_sums(ref, np.array([r["cluster"] for r in rows], dtype=object),
+                           np.array([r["ticker"] for r in rows], dtype=object), labels, cols)
+        got = pts.mapInPandas(fn, "ticker string, label string, sum_d double, n double")
+        partials = got if partials is None else partials.unionByName(got)
+    totals = partials.groupBy("ticker", "label").agg(F.sum("sum_d").alias("sum_d"), F.sum("n").alias("n"))
+    mean = F.when(F.col("n") > 0, F.col("sum_d") / F.col("n"))
+    per = (totals.join(pts.select("ticker", "cluster"), "ticker")
+                 .groupBy("ticker").agg(
+                     F.max(F.when(F.col("label") == F.col("cluster"), mean)).alias("a"),
+                     F.max(F.when(F.col("label") == F.col("cluster"), F.col("n"))).alias("n_same"),
+                     F.min(F.when(F.col("label") != F.col("cluster"), mean)).alias("b")))
+    top = F.greatest(F.col("a"), F.col("b"))
+    s = F.when((F.col("n_same") > 0) & F.col("b").isNotNull() & (top > 0),
+               (F.col("b") - F.col("a")) / top).otherwise(F.lit(0.0))
+    return per.agg(F.avg(s).alias("score"), F.count(F.lit(1)).alias("n"))
 
-def silhouette(z: DataFrame, clusters: DataFrame, cols: Sequence[str] = Z_FEATURES) -> DataFrame:
-    """Mean Euclidean silhouette of the clustering (0 when n ≤ 3), with n.
 
-    Each task scores its companies against the full member table, broadcast
-    after a size check (at most ``SILHOUETTE_EXACT_LIMIT`` companies); pairs
-    are never materialised as rows.
-    """
+def silhouette(z: DataFrame, clusters: DataFrame, cols: Sequence[str] = Z_FEATURES) -> DataFrame:
+    """Mean Euclidean silhouette of the clustering (0 when n ≤ 3), with n; exact at any size."""
     spark = z.sparkSession
-    points = z.join(clusters, "ticker")
+    points = z.join(clusters, "ticker").cache()
     n = points.count()
-    if n > SILHOUETTE_EXACT_LIMIT:
-        raise ValueError(f"{n} companies exceed the exact limit; use silhouette_approx")
     if n <= 3:
         return spark.createDataFrame([(0.0, n)], "score double, n bigint")
-    scores = _silhouette_against(points, points, cols)
-    return scores.agg(F.avg("s").alias("score"), F.count(F.lit(1)).alias("n"))
+    return _silhouette_from(points, points, cols)
 
 
 def silhouette_approx(z: DataFrame, clusters: DataFrame, cols: Sequence[str] = Z_FEATURES,
@@ -174,15 +187,14 @@ def silhouette_approx(z: DataFrame, clusters: DataFrame, cols: Sequence[str] = Z
     score is exact.
     """
     spark = z.sparkSession
-    points = z.join(clusters, "ticker").withColumn("_h", F.xxhash64(F.lit(seed), F.col("ticker")))
+    points = z.join(clusters, "ticker").withColumn("_h", F.xxhash64(F.lit(seed), F.col("ticker"))).cache()
     n = points.count()
     if n <= 3:
         return spark.createDataFrame([(0.0, n)], "score double, n bigint")
     scored = points.orderBy("_h").limit(sample_size)
-    reference = points.withColumn("_h2", F.xxhash64(F.lit(seed + 1), F.col("ticker"))).orderBy("_h2").limit(
-        reference_size)
-    scores = _silhouette_against(scored, reference, cols)
-    return scores.agg(F.avg("s").alias("score"), F.count(F.lit(1)).alias("n"))
+    reference = (points.withColumn("_h2", F.xxhash64(F.lit(seed + 1), F.col("ticker")))
+                 .orderBy("_h2").limit(reference_size))
+    return _silhouette_from(scored, reference, cols, chunk_rows=max(reference_size, 1))
 
 
 # ---------------------------------------------------------------- PCA

@@ -121,3 +121,12 @@ def test_credit_importances_sum_to_one(spark):
     imp = ml.credit_feature_importance(snap).toPandas()
     assert math.isclose(imp["importance"].sum(), 1.0, rel_tol=1e-9) and (imp["importance"] >= 0).all()
     assert ml.credit_feature_importance(snap.limit(10)).count() == 0
+
+
+def test_exact_silhouette_is_the_same_in_many_reference_chunks(spark):
+    z = ml.standardize_features(companies(spark)).cache()
+    labels = ml.kmeans_clusters(z, 3).cache()
+    points = z.join(labels, "ticker").cache()
+    one = ml._silhouette_from(points, points, ml.Z_FEATURES).first()
+    many = ml._silhouette_from(points, points, ml.Z_FEATURES, chunk_rows=7).first()
+    assert one.n == many.n == 40 and math.isclose(one.score, many.score, rel_tol=1e-9)
