@@ -3,10 +3,11 @@ forests with exact Tree SHAP explanations, and isolation-forest anomalies.
 
 Inputs are per-company feature rows (one row per ticker) or per-period rows.
 Spark does the data work: moments and covariances are aggregates, k-means and
-random forests are MLlib, explanations and anomaly scores run in
-``mapInPandas`` over Arrow batches against broadcast model tables. Only model
-parameters (centroids, a 5 × 5 covariance, tree node tables) and one-row
-statistics reach the driver.
+random forests are MLlib, explanations, silhouettes and anomaly scores run in
+``mapInPandas`` over Arrow batches against broadcast tables. What reaches the
+driver is bounded: model parameters (centroids, a 5 × 5 covariance, tree node
+tables), one-row statistics, and silhouette reference chunks of at most
+``SILHOUETTE_CHUNK`` companies.
 """
 
 from __future__ import annotations
