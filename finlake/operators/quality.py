@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 )
 
 from finlake.functions import period_columns, period_label, round2
+from finlake.operators.statements import filter_equity_tickers
 
 FLAG_WORDS = ("market_cap", "profit", "income")
 KEY_NULL_COLUMNS = (("pct_null_roe", "roe_pct"), ("pct_null_roa", "roa_pct"),
@@ -255,3 +256,26 @@ def coverage_by_type(landed: DataFrame) -> DataFrame:
     return docs.join(spans, keys, "left").select(
         *keys, "n_documents", F.coalesce(F.col("n_periods"), F.lit(0)).alias("n_periods"),
         "first_period", "last_period")
+
+
+def price_restatements(bars: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Per equity ticker and older fetch: how its closes compare with the newest fetch's.
+
+    On the trading days both fetches hold (non-null, non-zero closes),
+    ratio = newest close / older close; a day is restated when the ratio
+    differs from 1 by more than ``tolerance``. The join key (ticker, day)
+    spreads a much-refetched ticker over its trading days.
+    """
+    inst = F.unix_micros(F.col("retrieved_at").try_cast("timestamp"))
+    rows = (filter_equity_tickers(bars).filter(F.col("close").isNotNull() & (F.col("close") != 0))
+            .select("ticker", "time", "retrieved_at", "close", inst.alias("_t")).distinct())
+    newest_t = rows.groupBy("ticker").agg(F.max("_t").alias("_t"))
+    newest = (rows.join(newest_t, ["ticker", "_t"], "left_semi")
+                  .groupBy("ticker", "time").agg(F.max("close").alias("_new_close")))
+    older = rows.join(newest_t.withColumnRenamed("_t", "_newest_t"), "ticker").filter(F.col("_t") < F.col("_newest_t"))
+    ratio = F.col("_new_close") / F.col("close")
+    pairs = older.join(newest, ["ticker", "time"]).select("ticker", "retrieved_at", ratio.alias("ratio"))
+    return pairs.groupBy("ticker", "retrieved_at").agg(
+        F.count(F.lit(1)).alias("n_common_days"),
+        F.count_if(F.abs(F.col("ratio") - 1) > tolerance).alias("n_restated_days"),
+        F.min("ratio").alias("min_ratio"), F.max("ratio").alias("max_ratio"))

@@ -19,6 +19,7 @@ from finlake.plans.statements import (
 )
 from finlake.sources.tables import (
     INPUT_TABLES,
+    PRICE_BARS,
     RATIO_SNAPSHOTS,
     STATEMENT_PAYLOADS,
     TICKER_COLUMN,
@@ -278,3 +279,27 @@ spans AS (
 SELECT d.ticker, d.statement_type, d.period, d.n_documents, coalesce(s.n_periods, 0) AS n_periods,
        s.first_period, s.last_period
 FROM docs d LEFT JOIN spans s USING (ticker, statement_type, period)"""
+
+
+def price_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """How each older price fetch's closes compare with the ticker's newest fetch."""
+    return q.price_restatements(read_table(spark, base, PRICE_BARS))
+
+
+PRICE_RESTATEMENTS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT ticker, time, retrieved_at, close, epoch_us(CAST(retrieved_at AS TIMESTAMPTZ)) AS t
+  FROM price_bars WHERE length(ticker) <= 3 AND close IS NOT NULL AND close <> 0
+),
+newest_t AS (SELECT ticker, max(t) AS t FROM rows GROUP BY ticker),
+newest AS (
+  SELECT r.ticker, r.time, max(r.close) AS new_close FROM rows r JOIN newest_t n USING (ticker, t) GROUP BY ALL
+),
+pairs AS (
+  SELECT o.ticker, o.retrieved_at, n.new_close / o.close AS ratio
+  FROM rows o JOIN newest_t nt ON o.ticker = nt.ticker AND o.t < nt.t
+  JOIN newest n ON o.ticker = n.ticker AND o.time = n.time
+)
+SELECT ticker, retrieved_at, count(*) AS n_common_days,
+  count(*) FILTER (WHERE abs(ratio - 1) > 1e-9) AS n_restated_days, min(ratio) AS min_ratio, max(ratio) AS max_ratio
+FROM pairs GROUP BY ALL"""

@@ -92,6 +92,7 @@ CASES = [
     (qa.provider_agreement, qa.PROVIDER_AGREEMENT_SQL),
     (qa.stale_profiles, qa.STALE_PROFILES_SQL),
     (qa.coverage_by_type, qa.COVERAGE_BY_TYPE_SQL),
+    (qa.price_restatements, qa.PRICE_RESTATEMENTS_SQL),
 ]
 
 
