@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -20,6 +21,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk of finished shuffles before a large step.
+
+    Spark deletes the files of shuffles that nothing refers to any more when the
+    driver collects garbage, which can otherwise take until its periodic run.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def number_rows(df: DataFrame, group: str, order: Column, ties: Iterable[Column], name: str, chunks: int = 256) -> DataFrame:
     """Number each group's rows from 0 without gaps, by a hash ``order`` (long).
 

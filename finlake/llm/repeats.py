@@ -5,7 +5,8 @@ occurs again. Windows are found by doubling: windows of half the length come fir
 and only where one of them recurs in another document are windows of the full length
 built and compared. A full window needs just one of its halves looked up, the one
 with the smallest hash, which is the same in every copy of the window; neighbouring
-windows mostly share it, so about a quarter of all positions are exchanged.
+windows mostly share it, so about a quarter of all positions are exchanged. Rows
+whose whole text came before need no windows at all.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finlake.llm.frames import cut_lineage
+from finlake.llm.frames import cut_lineage, release_shuffles
 from finlake.llm.words import Words, sliced_words
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -44,13 +45,14 @@ def chosen_halves(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np
 def _halves(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_numpy()
+            ids, keys = batch.column("id").to_numpy(), batch.column("key").to_numpy()
             for row, _, words in sliced_words(batch.column("text")):
-                at = np.unique(chosen_halves(words, window)[1])
+                _, at, halves = chosen_halves(words, window)
+                at = np.unique(at)
                 own = words.row[at]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[own + row]), pa.array(words.windows((window + 1) // 2)[at].view(np.int64)),
-                     pa.array((at - words.first[own]).astype(np.int32))], ["id", "half", "place"])
+                    [pa.array(ids[own + row]), pa.array(keys[own + row]), pa.array(halves[at].view(np.int64)),
+                     pa.array((at - words.first[own]).astype(np.int32))], ["id", "key", "half", "place"])
     return run
 
 
@@ -68,8 +70,8 @@ def _windows(window: int):
                 starts = starts[seen[at]]
                 own = words.row[starts]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[own + row]), *(pa.array(words.windows(window, seed)[starts].view(np.int64)) for seed in (0, 1)),
-                     pa.array((starts - words.first[own]).astype(np.int32))], ["id", "hash", "hash2", "place"])
+                    [pa.array(ids[own + row]), pa.array(words.windows(window)[starts].view(np.int64)),
+                     pa.array(words.windows(window, 1)[starts].astype(np.uint32).view(np.int32)), pa.array((starts - words.first[own]).astype(np.int32))], ["id", "hash", "hash2", "place"])
     return run
 
 
@@ -91,23 +93,34 @@ def _remove(window: int, columns: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                made = []
+                part, made = batch.slice(at, 256), []
                 for text, places in zip(part.column("text").to_pylist(), part.column("places")):
-                    if places.is_valid:
-                        made.append(_without(text, places.values.to_numpy(), window))
+                    count = len((text or "").encode().split())
+                    if not places.is_valid:
+                        made.append((text, count, 0))
+                    elif not len(places.values):  # the text as a whole is in an earlier row
+                        made.append(("", count, count) if count >= window else (text, count, 0))
                     else:
-                        made.append((text, len((text or "").encode().split()), 0))
-                yield pa.RecordBatch.from_arrays(
-                    [*[part.column(c) for c in columns], *(pa.array(x, k) for x, k in zip(zip(*made), (pa.string(), pa.int64(), pa.int64())))],
-                    [*columns, "text", "n_words", "n_removed"])
+                        made.append(_without(text, places.values.to_numpy(), window))
+                new = [pa.array(x, kind) for x, kind in zip(zip(*made), (pa.string(), pa.int64(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in columns], *new], [*columns, "text", "n_words", "n_removed"])
     return run
 
 
-def _elsewhere(rows: DataFrame, *keys: str) -> DataFrame:
-    """Keys that occur under several ids, with the smallest."""
-    return (rows.groupBy(*keys).agg(F.min("id").alias("first"), F.max("id").alias("last"))
-            .where("first < last").drop("last"))
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """Ids of rows whose whole text an earlier row has."""
+    texts = docs.selectExpr("id", "xxhash64(text) AS key", "xxhash64(1, text) AS key2")
+    firsts = texts.groupBy("key", "key2").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return texts.join(firsts, ["key", "key2"]).where("id > first").select("id").distinct()
+
+
+def _candidates(docs: DataFrame, copies: DataFrame, window: int) -> DataFrame:
+    """Per id, the places of half windows that another text holds as well."""
+    halves = docs.selectExpr("id", "text", "xxhash64(text) AS key").mapInArrow(_halves(window), "id long, key long, half long, place int")
+    shared = (halves.groupBy("half").agg(F.min("key").alias("least"), F.max("key").alias("most"))
+              .where("least < most").select("half"))
+    return (halves.select("id", "half", "place").join(shared, "half")
+            .groupBy("id").agg(F.collect_list("place").alias("places")).join(copies, "id", "left_anti"))
 
 
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", window: int = 13) -> DataFrame:
@@ -120,18 +133,20 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
     have no words. Rows without an id are left alone and remove nothing. Rows that
     repeat an id count as copies of one document and remove nothing from each other.
     """
-    others = [c for c in docs.columns if c not in (id, text, "n_words", "n_removed")]
-    own = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    halves = own.where("id IS NOT NULL").mapInArrow(_halves(window), "id long, half long, place int")
-    places = cut_lineage(halves.join(_elsewhere(halves, "half").select("half"), "half")
-                         .groupBy("id").agg(F.collect_list("place").alias("places")))
-    windows = (own.join(places, "id").select("id", "text", "places")
-               .mapInArrow(_windows(window), "id long, hash long, hash2 long, place int"))
-    removed = (windows.join(_elsewhere(windows, "hash", "hash2"), ["hash", "hash2"]).where("id > first")
-               .groupBy("id").agg(F.collect_list("place").alias("places")))
-    whole = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), F.struct(id, *others).alias("row"))
-    schema = T.StructType([whole.schema["row"], T.StructField("text", T.StringType()),
+    columns = {id: "id", text: "text"} | {c: f"column{n}" for n, c in enumerate(docs.columns) if c not in (id, text)}
+    whole = docs.select([F.col(f"`{c}`").cast("long").alias(new) if new == "id" else F.col(f"`{c}`").alias(new) for c, new in columns.items()])
+    known = whole.select("id", "text").where("id IS NOT NULL AND text IS NOT NULL")
+    copies = cut_lineage(_later_copies(known))
+    places = cut_lineage(_candidates(known, copies, window))
+    release_shuffles(docs.sparkSession)
+    # both joins take all columns, so the texts are exchanged once for the two
+    windows = whole.join(places, "id", "left").mapInArrow(_windows(window), "id long, hash long, hash2 int, place int")
+    firsts = windows.groupBy("hash", "hash2").agg(F.min("id").alias("first"))
+    removed = (windows.join(firsts, ["hash", "hash2"]).where("id > first")
+               .groupBy("id").agg(F.collect_list("place").alias("places"))
+               .union(copies.withColumn("places", F.array().cast("array<int>"))))
+    kept = [c for c in whole.columns if c != "text"]
+    schema = T.StructType([*[whole.schema[c] for c in kept], T.StructField("text", T.StringType()),
                            T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    cleaned = whole.join(removed, "id", "left").mapInArrow(_remove(window, ["row"]), schema)
-    order = [F.col("text").alias(text) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c not in ("n_words", "n_removed")]
-    return cleaned.select(*order, "n_words", "n_removed")
+    cleaned = whole.join(removed, "id", "left").mapInArrow(_remove(window, kept), schema)
+    return cleaned.select([F.col(columns[c]).alias(c) for c in docs.columns if c not in ("n_words", "n_removed")] + ["n_words", "n_removed"])
