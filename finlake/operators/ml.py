@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finlake.operators.corporate import FEATURES
-from finlake.session import new_output_dir
+from finlake.session import new_output_dir, stored
 
 SEED = 42
 Z_FEATURES = tuple(f"z_{f}" for f in FEATURES)
 # Reference members broadcast per pass of the exact silhouette (bounds each broadcast).
 SILHOUETTE_CHUNK = 20_000
+FOREST_PARTS = 16
 SHAP_MAX_FEATURES = 12
 
 
@@ -78,11 +79,10 @@ def kmeans_clusters(z: DataFrame, k: int = 3, cols: Sequence[str] = Z_FEATURES,
     if n < 3:
         return z.sparkSession.createDataFrame([], "ticker string, cluster string")
     k = min(k, n - 1)
-    data = _assembled(z, cols).cache()
+    data = stored(_assembled(z, cols))
     model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features",
                    predictionCol="_c").fit(data)
     labelled = model.transform(data).select("ticker", "_c", *cols)
-    data.unpersist()
     order = (labelled.groupBy("_c").agg(F.avg(cols[0]).alias("_a"), F.avg(cols[1]).alias("_b"))
              .withColumn("_rank", F.row_number().over(Window.orderBy("_a", "_b", "_c"))))
     return (labelled.join(F.broadcast(order.select("_c", "_rank")), "_c")
@@ -171,7 +171,7 @@ def _silhouette_from(points: DataFrame, reference: DataFrame, cols: Sequence[str
 def silhouette(z: DataFrame, clusters: DataFrame, cols: Sequence[str] = Z_FEATURES) -> DataFrame:
     """Mean Euclidean silhouette of the clustering (0 when n ≤ 3), with n; exact at any size."""
     spark = z.sparkSession
-    points = z.join(clusters, "ticker").cache()
+    points = stored(z.join(clusters, "ticker"))
     n = points.count()
     if n <= 3:
         return spark.createDataFrame([(0.0, n)], "score double, n bigint")
@@ -188,7 +188,7 @@ def silhouette_approx(z: DataFrame, clusters: DataFrame, cols: Sequence[str] = Z
     score is exact.
     """
     spark = z.sparkSession
-    points = z.join(clusters, "ticker").withColumn("_h", F.xxhash64(F.lit(seed), F.col("ticker"))).cache()
+    points = stored(z.join(clusters, "ticker").withColumn("_h", F.xxhash64(F.lit(seed), F.col("ticker"))))
     n = points.count()
     if n <= 3:
         return spark.createDataFrame([(0.0, n)], "score double, n bigint")
@@ -263,7 +263,9 @@ def complete_rows(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
 def profit_model(attached: DataFrame, features: Sequence[str] = FEATURES, min_rows: int = 5,
                  keys: Sequence[str] = ("ticker", "ratio_type", "report_period")):
     """(model, scored training rows) of the profit forest; (None, empty rows) below ``min_rows``."""
-    rows = complete_rows(attached, features).cache()
+    # A fixed layout of the rows, whatever the session's settings: the forest samples by partition.
+    rows = complete_rows(attached, features)
+    rows = stored(rows.repartition(FOREST_PARTS, "ticker").sortWithinPartitions(*rows.columns))
     out_cols = [*keys, "net_income"]
     if rows.count() < min_rows:
         empty = rows.select(*out_cols, F.lit(None).cast("double").alias("prediction")).limit(0)
@@ -404,13 +406,11 @@ def credit_feature_importance(snapshot: DataFrame, features: Sequence[str] = FEA
                               min_rows: int = 11, seed: int = SEED) -> DataFrame:
     """Impurity importances of a 100-tree classifier of the good-credit label."""
     spark = snapshot.sparkSession
-    data = _assembled(snapshot.withColumn("label", credit_label()), features).cache()
+    data = stored(_assembled(snapshot.withColumn("label", credit_label()), features))
     if data.count() < min_rows:
-        data.unpersist()
         return spark.createDataFrame([], "feature string, importance double")
     model = RandomForestClassifier(numTrees=100, maxDepth=30, seed=seed, featureSubsetStrategy="all",
                                    labelCol="label", featuresCol="features").fit(data)
-    data.unpersist()
     imp = model.featureImportances.toArray()
     return spark.createDataFrame([(f, float(v)) for f, v in zip(features, imp)],
                                  "feature string, importance double")
@@ -530,7 +530,7 @@ def isolation_anomalies(z: DataFrame, contamination: float = 0.05, cols: Sequenc
     if n < min_rows:
         return z.sparkSession.createDataFrame([], out_schema)
     nodes, psi = isolation_forest(z, cols)
-    scored = isolation_scores(z, nodes, psi, cols).cache()
+    scored = stored(isolation_scores(z, nodes, psi, cols))
     k = max(1, int(math.floor(n * contamination + 0.5)))
     top = scored.orderBy(F.col("score").desc(), F.col("ticker")).limit(k).select(
         "ticker", F.lit(True).alias("_flag"))

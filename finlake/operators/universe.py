@@ -267,6 +267,13 @@ class DuplicateBatchKeyError(ValueError):
     """Raised when an upsert batch repeats a key."""
 
 
+def require_unique(batch: DataFrame, keys: Sequence[str]) -> None:
+    """Raise DuplicateBatchKeyError if a batch has a key twice."""
+    dup = batch.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
+    if dup:
+        raise DuplicateBatchKeyError(f"batch repeats key {dup[0].asDict()}")
+
+
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Whole-row upsert: target rows whose key is not in the batch, plus the batch.
 
@@ -274,9 +281,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     match each other, as a stored key would. An empty batch leaves the target
     as it is; applying the same batch twice gives the same result.
     """
-    dup = batch.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise DuplicateBatchKeyError(f"batch repeats key {dup[0].asDict()}")
+    require_unique(batch, keys)
     cond = [target[k].eqNullSafe(batch[k]) for k in keys]
     kept = target.join(batch.select(*keys), cond, "left_anti")
     return kept.unionByName(batch.select(*target.columns))

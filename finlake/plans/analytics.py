@@ -9,23 +9,22 @@ from finlake.operators import geo
 from finlake.plans.corporate import (
     DIM_LATEST_CTE,
     PRICES_CTE,
-    RATIO_VIEW_CTE,
     dim_company,
     fact_daily_prices,
     ratio_view,
 )
 from finlake.operators.statements import GOLD_COLUMNS
-from finlake.plans.statements import GOLD_CTE, gold_financial_ratios, gold_with_detail
+from finlake.plans.statements import gold_financial_ratios, gold_with_detail
 from finlake.sources.tables import PLACE_NAMES, read_table
 
 
 def latest_with_detail(spark: SparkSession, base: str) -> DataFrame:
-    """Latest gold row per company with its period's detail lines, kept in memory."""
-    return a.latest_period(gold_with_detail(spark, base)).cache()
+    """Latest gold row per company with its period's detail lines."""
+    return a.latest_period(gold_with_detail(spark, base))
 
 
 def latest(spark: SparkSession, base: str) -> DataFrame:
-    return latest_with_detail(spark, base).select(*GOLD_COLUMNS, "period_key")
+    return a.latest_period(gold_financial_ratios(spark, base)).select(*GOLD_COLUMNS, "period_key")
 
 
 def latest_period(spark: SparkSession, base: str) -> DataFrame:
@@ -43,8 +42,8 @@ def attach_net_income(spark: SparkSession, base: str) -> DataFrame:
 
 
 def features(spark: SparkSession, base: str) -> DataFrame:
-    """Feature snapshot kept in memory (one row per company), shared by the models."""
-    return a.feature_snapshot(attached(spark, base)).cache()
+    """Feature snapshot, one row per company."""
+    return a.feature_snapshot(attached(spark, base))
 
 
 def feature_snapshot(spark: SparkSession, base: str) -> DataFrame:
@@ -182,135 +181,6 @@ def company_scorecard(spark: SparkSession, base: str) -> DataFrame:
                                altman(spark, base), risk(spark, base))
 
 
-LATEST_CTE = GOLD_CTE + r""",
-gold_keyed AS (
-  SELECT *, CAST(CAST(regexp_extract(report_period, '^([0-9]{4})', 1) AS INTEGER) * 10
-     + coalesce(CAST(nullif(regexp_extract(report_period, '[Qq]([1-4])', 1), '') AS INTEGER), 5) AS INTEGER)
-     AS period_key
-  FROM gold
-),
-latest_raw AS (
-  SELECT * FROM gold_keyed
-  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY period_key DESC, period DESC, report_period DESC) = 1
-),
-latest AS (
-  SELECT ticker, period, report_period,
-    coalesce(net_revenue, 0) AS net_revenue, coalesce(gross_profit, 0) AS gross_profit,
-    coalesce(net_income, 0) AS net_income, coalesce(total_assets, 0) AS total_assets,
-    coalesce(total_liabilities, 0) AS total_liabilities, coalesce(total_equity, 0) AS total_equity,
-    coalesce(roe_pct, 0) AS roe_pct, coalesce(roa_pct, 0) AS roa_pct,
-    coalesce(debt_to_equity, 0) AS debt_to_equity, coalesce(gross_margin_pct, 0) AS gross_margin_pct,
-    coalesce(net_margin_pct, 0) AS net_margin_pct, period_key
-  FROM latest_raw
-)"""
-
-LATEST_PERIOD_SQL = "WITH " + LATEST_CTE + "\nSELECT * FROM latest"
-
-SERIES_CTE = LATEST_CTE + "," + RATIO_VIEW_CTE + """,
-attached AS (
-  SELECT r.ticker, r.ratio_type, r.report_period, r.period_key, r.roe_pct, r.roa_pct, r.debt_to_equity,
-         r.gross_margin_pct, r.net_margin_pct, coalesce(g.net_income, 0) AS net_income
-  FROM ratio_view r LEFT JOIN gold g USING (ticker, report_period)
-),
-series AS (
-  SELECT r.ticker, r.ratio_type, r.report_period, r.period_key, coalesce(r.roe_pct, 0) AS roe_pct,
-         coalesce(r.roa_pct, 0) AS roa_pct, coalesce(g.net_revenue, 0) AS net_revenue,
-         coalesce(g.net_income, 0) AS net_income
-  FROM ratio_view r LEFT JOIN gold g USING (ticker, report_period)
-),
-rollup AS (
-  SELECT ticker, substr(report_period, 1, 4) AS report_period, avg(roe_pct) AS roe_pct, avg(roa_pct) AS roa_pct,
-         sum(net_revenue) AS net_revenue, sum(net_income) AS net_income
-  FROM series WHERE contains(report_period, 'Q') OR contains(report_period, 'q') GROUP BY ALL
-)"""
-
-ATTACH_NET_INCOME_SQL = "WITH " + SERIES_CTE + "\nSELECT * FROM attached"
-
-FEATURE_SNAPSHOT_SQL = "WITH " + SERIES_CTE + """
-SELECT ticker,
-  coalesce(arg_max(roe_pct, period_key) FILTER (WHERE roe_pct IS NOT NULL), 0) AS roe_pct,
-  coalesce(arg_max(roa_pct, period_key) FILTER (WHERE roa_pct IS NOT NULL), 0) AS roa_pct,
-  coalesce(arg_max(debt_to_equity, period_key) FILTER (WHERE debt_to_equity IS NOT NULL), 0) AS debt_to_equity,
-  coalesce(arg_max(gross_margin_pct, period_key) FILTER (WHERE gross_margin_pct IS NOT NULL), 0) AS gross_margin_pct,
-  coalesce(arg_max(net_margin_pct, period_key) FILTER (WHERE net_margin_pct IS NOT NULL), 0) AS net_margin_pct,
-  coalesce(arg_max(net_income, period_key) FILTER (WHERE net_income IS NOT NULL), 0) AS net_income
-FROM attached GROUP BY ticker"""
-
-PERFORMANCE_SERIES_SQL = "WITH " + SERIES_CTE + "\nSELECT * FROM series"
-
-ANNUAL_ROLLUP_SQL = "WITH " + SERIES_CTE + "\nSELECT * FROM rollup"
-
-PERIOD_VIEW_SQL = "WITH " + SERIES_CTE + """,
-kinds AS (
-  SELECT ticker, bool_or(NOT (contains(report_period, 'Q') OR contains(report_period, 'q'))) AS has_y
-  FROM series GROUP BY ticker
-)
-SELECT ticker, report_period, roe_pct, roa_pct, net_revenue, net_income FROM series
-WHERE NOT (contains(report_period, 'Q') OR contains(report_period, 'q'))
-UNION ALL
-SELECT r.* FROM rollup r JOIN kinds k USING (ticker) WHERE NOT k.has_y"""
-
-KPI_SNAPSHOT_SQL = "WITH " + LATEST_CTE + """
-SELECT ticker, report_period,
-  round(CASE WHEN roe_pct BETWEEN -1 AND 1 AND roe_pct <> 0 THEN roe_pct * 100 ELSE roe_pct END, 2) + 0.0 AS roe,
-  round(CASE WHEN roa_pct BETWEEN -1 AND 1 AND roa_pct <> 0 THEN roa_pct * 100 ELSE roa_pct END, 2) + 0.0 AS roa,
-  round(CASE WHEN gross_margin_pct BETWEEN -1 AND 1 AND gross_margin_pct <> 0 THEN gross_margin_pct * 100
-             ELSE gross_margin_pct END, 2) + 0.0 AS gross_margin,
-  round(CASE WHEN net_margin_pct BETWEEN -1 AND 1 AND net_margin_pct <> 0 THEN net_margin_pct * 100
-             ELSE net_margin_pct END, 2) + 0.0 AS net_margin,
-  round(debt_to_equity, 2) + 0.0 AS debt_to_equity
-FROM latest"""
-
-PERIOD_LINES_CTE = LATEST_CTE + """,
-period_lines AS (
-  SELECT s.* FROM silver s JOIN latest l USING (ticker, period, report_period)
-)"""
-
-ASSET_STRUCTURE_SQL = "WITH " + PERIOD_LINES_CTE + """,
-comps AS (
-  SELECT ticker,
-    coalesce(max(value) FILTER (WHERE item_id = '110'), 0) AS c110,
-    coalesce(max(value) FILTER (WHERE item_id = '120'), 0) AS c120,
-    coalesce(max(value) FILTER (WHERE item_id = '130'), 0) AS c130,
-    coalesce(max(value) FILTER (WHERE item_id = '140'), 0) AS c140,
-    coalesce(max(value) FILTER (WHERE item_id = '220'), 0) AS c220,
-    coalesce(max(value) FILTER (WHERE item_id = '150'), 0) AS c150
-  FROM period_lines GROUP BY ticker
-),
-base AS (
-  SELECT l.ticker, l.report_period, l.total_assets, coalesce(c110, 0) AS c110, coalesce(c120, 0) AS c120,
-         coalesce(c130, 0) AS c130, coalesce(c140, 0) AS c140, coalesce(c220, 0) AS c220,
-         coalesce(c150, 0) AS c150
-  FROM latest l LEFT JOIN comps USING (ticker)
-),
-parts AS (
-  SELECT ticker, report_period, 'cash_and_equivalents' AS component, c110 AS value FROM base
-  UNION ALL SELECT ticker, report_period, 'short_term_investments', c120 FROM base
-  UNION ALL SELECT ticker, report_period, 'receivables', c130 FROM base
-  UNION ALL SELECT ticker, report_period, 'inventory', c140 FROM base
-  UNION ALL SELECT ticker, report_period, 'fixed_assets', c220 FROM base
-  UNION ALL SELECT ticker, report_period, 'other_assets',
-    CASE WHEN total_assets - (c110 + c120 + c130 + c140 + c220) > 0
-         THEN total_assets - (c110 + c120 + c130 + c140 + c220) ELSE c150 END FROM base
-)
-SELECT ticker, report_period, component, value, value / sum(value) OVER (PARTITION BY ticker) AS share
-FROM parts WHERE value > 0"""
-
-CAPITAL_STRUCTURE_SQL = "WITH " + LATEST_CTE + """
-SELECT ticker,
-  CASE WHEN total_equity > 0 OR total_liabilities > 0
-       THEN total_equity / nullif(total_equity + total_liabilities, 0) * 100
-       ELSE 100 / nullif(1 + debt_to_equity, 0) END AS equity_pct,
-  CASE WHEN total_equity > 0 OR total_liabilities > 0
-       THEN total_liabilities / nullif(total_equity + total_liabilities, 0) * 100
-       ELSE 100 - 100 / nullif(1 + debt_to_equity, 0) END AS debt_pct
-FROM latest"""
-
-DUPONT_SQL = "WITH " + LATEST_CTE + """
-SELECT ticker, report_period, roe_pct, roa_pct, 1 + debt_to_equity AS leverage,
-       roa_pct * (1 + debt_to_equity) AS implied_roe
-FROM latest"""
-
 RETURNS_CTE = PRICES_CTE + """,
 filled AS (
   SELECT ticker, time,
@@ -343,10 +213,6 @@ RATING_CASE = """
          THEN '{b}'
        WHEN debt_to_equity < 3.5 THEN '{c}' ELSE '{d}' END"""
 
-CREDIT_RATING_SQL = "WITH " + LATEST_CTE + "\nSELECT ticker," + RATING_CASE.format(
-    a="AAA", b="A+", c="BBB", d="CCC") + " AS rating," + RATING_CASE.format(
-    a="Rủi ro cực thấp", b="Rủi ro thấp", c="Trung bình", d="Rủi ro cao") + " AS risk\nFROM latest"
-
 DCF_BODY = """
 dcf AS (
   SELECT ticker, net_income,
@@ -357,41 +223,6 @@ dcf AS (
   FROM latest
 )"""
 
-DCF_CTE = LATEST_CTE + "," + DCF_BODY
-
-DCF_VALUATION_SQL = "WITH " + DCF_CTE + "\nSELECT * FROM dcf"
-
-ALTMAN_CTE = PERIOD_LINES_CTE + "," + DIM_LATEST_CTE + """,
-extra AS (
-  SELECT ticker,
-    max(value) FILTER (WHERE item_id = '100') AS current_assets,
-    max(value) FILTER (WHERE item_id = '310') AS current_liabilities,
-    max(value) FILTER (WHERE item_id = '421') AS retained_earnings,
-    max(value) FILTER (WHERE item_id = '30') AS ebit
-  FROM period_lines GROUP BY ticker
-),
-zin AS (
-  SELECT l.ticker,
-    coalesce(e.current_assets, 0) - coalesce(e.current_liabilities, 0) AS wc,
-    coalesce(e.retained_earnings, 0) AS re, coalesce(e.ebit, 1.25 * l.net_income) AS ebit,
-    CASE WHEN l.total_assets = 0 THEN 1 ELSE l.total_assets END AS ta,
-    CASE WHEN l.total_liabilities <= 0 THEN 1 ELSE l.total_liabilities END AS tl,
-    l.net_revenue AS sales,
-    CASE WHEN coalesce(d.market_cap, 0) > 1e6 THEN coalesce(d.market_cap, 0) / 1e9
-         ELSE coalesce(d.market_cap, 0) END AS cap
-  FROM latest l LEFT JOIN extra e USING (ticker) LEFT JOIN dim d USING (ticker)
-),
-zx AS (SELECT ticker, wc / ta AS x1, re / ta AS x2, ebit / ta AS x3, cap / tl AS x4, sales / ta AS x5 FROM zin),
-zs AS (
-  SELECT *, 1.2 * x1 + 1.4 * x2 + 3.3 * x3 + 0.6 * x4 + x5 AS z FROM zx
-),
-altman AS (
-  SELECT *, CASE WHEN z > 2.99 THEN 'Safe Zone' WHEN z >= 1.81 THEN 'Grey Zone' ELSE 'Distress Zone' END AS zone
-  FROM zs
-)"""
-
-ALTMAN_Z_SQL = "WITH " + ALTMAN_CTE + "\nSELECT * FROM altman"
-
 GEO_CTE = DIM_LATEST_CTE + r""",
 addr AS (
   SELECT ticker, lower(address) AS a FROM dim
@@ -457,13 +288,3 @@ _PCT = "round(CASE WHEN {c} BETWEEN -1 AND 1 AND {c} <> 0 THEN {c} * 100 ELSE {c
 
 _SCORE_RATING = RATING_CASE.format(a="AAA", b="A+", c="BBB", d="CCC").replace(
     "debt_to_equity", "l.debt_to_equity").replace("roe_pct", "l.roe_pct")
-
-COMPANY_SCORECARD_SQL = ("WITH " + ALTMAN_CTE + "," + DCF_BODY + "," + RISK_CTE + """,
-risk_full AS (
-  SELECT *, CASE WHEN volatility > 0 THEN (ann_return - 0.045) / volatility ELSE 0 END AS sharpe FROM risk
-)
-SELECT l.ticker, """ + _PCT.format(c="l.roe_pct") + " AS roe, " + _PCT.format(c="l.roa_pct") + """ AS roa,
-  round(l.debt_to_equity, 2) + 0.0 AS debt_to_equity, """ + _SCORE_RATING + """ AS rating,
-  d.value AS dcf_value, z.z, z.zone, r.ann_return, r.volatility, r.sharpe
-FROM latest l LEFT JOIN dcf d USING (ticker) LEFT JOIN altman z USING (ticker)
-LEFT JOIN risk_full r USING (ticker)""")

@@ -8,9 +8,9 @@ from pyspark.sql.types import StringType
 
 from finlake.operators import bronze as b
 from finlake.operators import corporate as c
-from finlake.plans.corporate import DIM_LATEST_CTE, PRICES_CTE, corporate_datasets, dim_company, fact_daily_prices
-from finlake.plans.statements import GOLD_CTE, LANDED_STATEMENTS_SQL, gold_financial_ratios, landed_statements
-from finlake.session import is_directory, new_output_dir, work_dir
+from finlake.plans.corporate import corporate_datasets, dim_company, fact_daily_prices
+from finlake.plans.statements import LANDED_STATEMENTS_SQL, gold_financial_ratios, landed_statements
+from finlake.session import is_directory, new_output_dir, stored, work_dir
 from finlake.sources import scans, sinks
 from finlake.sources.tables import COMPANY_OVERVIEW, LISTING_FEED, PRICE_BARS, STATEMENT_PAYLOADS, read_table, table_path
 from finlake.streaming import latest_prices
@@ -21,16 +21,16 @@ BRONZE_CORPORATE_PARTITIONS = ("dataset", "fetch_date")
 
 def write_bronze_statements(spark: SparkSession, base: str, root: str) -> str:
     """Land statement documents under ``root``, partitioned by type, period type and fetch day."""
-    return sinks.write_partitioned(landed_statements(spark, base), root, BRONZE_STATEMENT_PARTITIONS)
+    return sinks.write_requests(landed_statements(spark, base), root, BRONZE_STATEMENT_PARTITIONS, ["ticker"])
 
 
 def write_bronze_corporate(spark: SparkSession, base: str, root: str) -> str:
     """Land the five corporate datasets under ``root``, partitioned by dataset and fetch day."""
     datasets = corporate_datasets(spark, base)
-    docs = b.corporate_documents(datasets).cache()
+    docs = stored(b.corporate_documents(datasets))
     for name, df in datasets.items():
         rows = b.land_corporate_dataset(df, name, docs)
-        sinks.write_partitioned(rows, root, BRONZE_CORPORATE_PARTITIONS)
+        sinks.write_requests(rows, root, BRONZE_CORPORATE_PARTITIONS, ["ticker"])
     return root
 
 
@@ -137,11 +137,3 @@ SCAN_FIRST_AVAILABLE_SQL = "SELECT * FROM statement_payloads"
 
 SCAN_DRIFTING_PARQUET_SQL = ("WITH landed_docs AS (" + LANDED_STATEMENTS_SQL + ")\n"
                              "SELECT * EXCLUDE (statement_type, period, fetch_date) FROM landed_docs")
-
-PUBLISH_GOLD_TABLES_SQL = "WITH " + GOLD_CTE + "," + PRICES_CTE + "," + DIM_LATEST_CTE + """
-SELECT 'gold.gold_financial_ratios' AS table_name, count(*) AS n_rows FROM gold
-UNION ALL SELECT 'gold.fact_daily_prices', count(*) FROM prices
-UNION ALL SELECT 'gold.dim_company', count(*) FROM dim
-UNION ALL SELECT 'gold_mirror.gold_financial_ratios', count(*) FROM gold
-UNION ALL SELECT 'gold_mirror.fact_daily_prices', count(*) FROM prices
-UNION ALL SELECT 'gold_mirror.dim_company', count(*) FROM dim"""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from finlake.operators import quality as q
 from finlake.operators import universe as u
 from finlake.plans import bronze, corporate, io, statements
-from finlake.session import build_session
+from finlake.session import build_session, stored
 from finlake.sources import sinks
 from finlake.sources.tables import LISTING_FEED, read_table
 
@@ -36,6 +36,7 @@ def upsert_snapshot(spark: SparkSession, root: str, batch: DataFrame,
     size = batch.count()
     current = sinks.read_latest(spark, root)
     if current is None:
+        u.require_unique(batch, keys)
         merged = batch
     elif size == 0:
         batch.unpersist()
@@ -61,12 +62,7 @@ def run_universe(spark: SparkSession, feed: DataFrame, now: datetime, as_of,
 
 def run_batch(spark: SparkSession, base: str, out: str, now: datetime | None = None,
               as_of: date | None = None) -> dict[str, str]:
-    """Run every layer once over the raw tables in ``base``, writing under ``out``.
-
-    In-memory copies of earlier runs are dropped first, so a long-lived session
-    never serves gold rows computed from older input files.
-    """
-    spark.catalog.clearCache()
+    """Run every layer once over the raw tables in ``base``, writing under ``out``."""
     now = now or datetime.now(timezone.utc)
     as_of = as_of or now.date()
     paths = {
@@ -95,7 +91,7 @@ def run_batch(spark: SparkSession, base: str, out: str, now: datetime | None = N
     sinks.append_rows(bronze.collect_corporate_datasets(spark, base), paths["corporate_documents"])
     sinks.write_partitioned(statements.silver_financials(spark, base), paths["silver_financials"],
                             ["statement_type"])
-    gold = statements.gold_financial_ratios(spark, base)
+    gold = stored(statements.gold_financial_ratios(spark, base))
     sinks.export_parquet(gold, paths["gold_financial_ratios"])
     sinks.export_parquet(gold, paths["gold_financial_ratios_export"])
     sinks.export_parquet(statements.build_gold_ratios_zero_filled(spark, base),

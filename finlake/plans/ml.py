@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from finlake.operators import ml
-from finlake.plans.analytics import FEATURE_SNAPSHOT_SQL, attached, features
+from finlake.plans.analytics import attached, features
+from finlake.session import stored
 
 
 def standardized(spark: SparkSession, base: str) -> DataFrame:
@@ -19,12 +20,12 @@ def standardize_features(spark: SparkSession, base: str) -> DataFrame:
 
 def kmeans_clusters(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     """k-means clusters of companies' standardized ratio profiles."""
-    return ml.kmeans_clusters(standardized(spark, base).cache(), k)
+    return ml.kmeans_clusters(stored(standardized(spark, base)), k)
 
 
 def _z_and_clusters(spark: SparkSession, base: str, k: int = 3):
-    z = standardized(spark, base).cache()
-    return z, ml.kmeans_clusters(z, k).cache()
+    z = stored(standardized(spark, base))
+    return z, stored(ml.kmeans_clusters(z, k))
 
 
 def silhouette(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
@@ -41,11 +42,11 @@ def silhouette_approx(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
 
 def pca_projection(spark: SparkSession, base: str) -> DataFrame:
     """Companies on the first two principal components."""
-    return ml.pca_projection(standardized(spark, base).cache())
+    return ml.pca_projection(stored(standardized(spark, base)))
 
 
 def _profit(spark: SparkSession, base: str):
-    rows = attached(spark, base).cache()
+    rows = stored(attached(spark, base))
     model, scored = ml.profit_model(rows)
     return rows, model, scored
 
@@ -72,7 +73,7 @@ def shap_importance(spark: SparkSession, base: str) -> DataFrame:
 
 def isolation_anomalies(spark: SparkSession, base: str, contamination: float = 0.05) -> DataFrame:
     """Companies whose standardized ratio profile is easy to isolate."""
-    return ml.isolation_anomalies(standardized(spark, base).cache(), contamination)
+    return ml.isolation_anomalies(stored(standardized(spark, base)), contamination)
 
 
 def credit_feature_importance(spark: SparkSession, base: str) -> DataFrame:
@@ -84,9 +85,3 @@ def credit_feature_importance(spark: SparkSession, base: str) -> DataFrame:
 
 _Z = ("CASE WHEN stddev_pop({f}) OVER () = 0 THEN {f} - avg({f}) OVER () "
       "ELSE ({f} - avg({f}) OVER ()) / stddev_pop({f}) OVER () END AS z_{f}")
-
-STANDARDIZE_FEATURES_SQL = (
-    "WITH snap AS (" + FEATURE_SNAPSHOT_SQL.replace("WITH ", "WITH ", 1) + ")\n"
-    "SELECT ticker, " + ", ".join(_Z.format(f=f) for f in
-                                   ("roe_pct", "roa_pct", "debt_to_equity", "gross_margin_pct", "net_margin_pct"))
-    + "\nFROM snap QUALIFY count(*) OVER () >= 3")

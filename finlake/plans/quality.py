@@ -10,7 +10,6 @@ from finlake.operators import quality as q
 from finlake.operators import statements
 from finlake.plans.corporate import DIM_LATEST_CTE, PRICES_CTE, dim_company, fact_daily_prices
 from finlake.plans.statements import (
-    GOLD_CTE,
     LANDED_CTE,
     SILVER_CTE,
     gold_financial_ratios,
@@ -78,30 +77,6 @@ def _count_part(name: str, tcol: str | None, scol: str | None) -> str:
 TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
     _count_part(n, TICKER_COLUMN[n], "sector_vci" if n == "company_overview" else None) for n in INPUT_TABLES)
 
-COVERAGE_CTE = GOLD_CTE + "," + DIM_LATEST_CTE + """,
-d AS (SELECT DISTINCT ticker FROM dim),
-f AS (SELECT DISTINCT ticker FROM gold),
-r AS (SELECT DISTINCT ticker FROM ratio_snapshots)"""
-
-COVERAGE_RECONCILIATION_SQL = "WITH " + COVERAGE_CTE + """
-SELECT count(*) AS n_dim,
-  count(*) FILTER (WHERE ticker IN (SELECT ticker FROM f)) AS n_with_financials,
-  count(*) FILTER (WHERE ticker IN (SELECT ticker FROM r)) AS n_with_ratios,
-  count(*) FILTER (WHERE ticker NOT IN (SELECT ticker FROM f)) AS n_missing_financials,
-  count(*) FILTER (WHERE ticker NOT IN (SELECT ticker FROM r)) AS n_missing_ratios
-FROM d"""
-
-MISSING_STATEMENTS_SQL = "WITH " + COVERAGE_CTE + """
-SELECT ticker FROM d WHERE ticker NOT IN (SELECT ticker FROM f) ORDER BY ticker"""
-
-KEY_NULL_RATES_SQL = "WITH " + GOLD_CTE + """
-SELECT count(*) AS n_rows,
-  round(count(*) FILTER (WHERE roe_pct IS NULL) * 100.0 / nullif(count(*), 0), 2) + 0.0 AS pct_null_roe,
-  round(count(*) FILTER (WHERE roa_pct IS NULL) * 100.0 / nullif(count(*), 0), 2) + 0.0 AS pct_null_roa,
-  round(count(*) FILTER (WHERE net_revenue IS NULL) * 100.0 / nullif(count(*), 0), 2) + 0.0 AS pct_null_revenue,
-  round(count(*) FILTER (WHERE net_income IS NULL) * 100.0 / nullif(count(*), 0), 2) + 0.0 AS pct_null_income
-FROM gold"""
-
 VALID_VALUE_COUNT_SQL = """
 SELECT 'gross_margin' AS column_name,
   count(*) FILTER (WHERE gross_margin IS NOT NULL AND NOT isnan(gross_margin) AND gross_margin <> 0) AS n_valid

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every finlake job relies on: UTC session clock (day boundaries and
 # formatted times are UTC), adaptive execution with skew handling, Arrow for the
@@ -61,19 +60,26 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows as they are now, kept in the shared folder for several later reads.
+
+    Unlike a cached DataFrame it is never served for input files that have changed
+    since, and losing an executor doesn't lose it. Spark removes the files once nothing
+    refers to them if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(work_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the working folder for one job's output."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked of the file system that serves it."""
-    if is_local_path(path):
-        return os.path.exists(path.replace("file://", "", 1) if path.startswith("file:") else path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -82,8 +88,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder, asked of the file system that serves it."""
-    if is_local_path(path):
-        return os.path.isdir(path.replace("file://", "", 1) if path.startswith("file:") else path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -40,6 +40,23 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     return path
 
 
+def write_requests(df: DataFrame, path: str, partition_by: Sequence[str], request: Sequence[str]) -> str:
+    """Write documents, replacing only what ``df`` fetched again.
+
+    In a partition that ``df`` touches, stored rows of other requests are carried over:
+    a batch with some of a day's tickers leaves the day's other tickers alone.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        before = spark.read.option("mergeSchema", "true").schema(df.schema).parquet(path)
+        touched = df.select(*partition_by).distinct()
+        again = df.select(*dict.fromkeys([*partition_by, *request])).distinct()
+        carried = (before.join(touched, list(partition_by), "left_semi")
+                   .join(again, again.columns, "left_anti"))
+        df = df.unionByName(carried)
+    return write_partitioned(df, path, partition_by)
+
+
 def _list_dirs(spark: SparkSession, root: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(root)

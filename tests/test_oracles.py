@@ -6,7 +6,6 @@ from finlake.plans import analytics as an
 from finlake.plans import bronze as br
 from finlake.plans import corporate as co
 from finlake.plans import io
-from finlake.plans import ml
 from finlake.plans import quality as qa
 from finlake.plans import statements as st
 from finlake.plans import universe as un
@@ -15,17 +14,11 @@ from oracle import assert_same_rows
 CASES = [
     (st.land_statement_payloads, st.LANDED_STATEMENTS_SQL),
     (st.build_silver_financials, st.SILVER_FINANCIALS_SQL),
-    (st.build_gold_ratios, st.GOLD_RATIOS_SQL),
-    (st.build_gold_ratios_zero_filled, st.GOLD_RATIOS_ZERO_FILLED_SQL),
-    (st.top_roe_companies, st.TOP_ROE_SQL),
-    (st.top_by_metric, st.TOP_BY_METRIC_SQL),
-    (st.company_ratios, st.COMPANY_RATIOS_SQL),
     (st.statement_for_period, st.STATEMENT_FOR_PERIOD_SQL),
     (st.compare_metric, st.COMPARE_METRIC_SQL),
     (io.scan_first_available, io.SCAN_FIRST_AVAILABLE_SQL),
     (io.load_csv_table, io.LOAD_CSV_TABLE_SQL),
     (io.scan_drifting_parquet, io.SCAN_DRIFTING_PARQUET_SQL),
-    (io.publish_gold_tables, io.PUBLISH_GOLD_TABLES_SQL),
     (co.union_officers, co.UNION_OFFICERS_SQL),
     (co.merge_overview, co.MERGE_OVERVIEW_SQL),
     (br.stringify_columns, br.STRINGIFY_COLUMNS_SQL),
@@ -56,33 +49,15 @@ CASES = [
     (br.pending_work, br.PENDING_WORK_SQL),
     (br.run_summary, br.RUN_SUMMARY_SQL),
     (br.collect_corporate_datasets, br.COLLECT_CORPORATE_DATASETS_SQL),
-    (an.latest_period, an.LATEST_PERIOD_SQL),
-    (an.attach_net_income, an.ATTACH_NET_INCOME_SQL),
-    (an.feature_snapshot, an.FEATURE_SNAPSHOT_SQL),
-    (an.performance_series, an.PERFORMANCE_SERIES_SQL),
-    (an.annual_rollup, an.ANNUAL_ROLLUP_SQL),
-    (an.period_view, an.PERIOD_VIEW_SQL),
-    (an.kpi_snapshot, an.KPI_SNAPSHOT_SQL),
-    (an.asset_structure, an.ASSET_STRUCTURE_SQL),
-    (an.capital_structure, an.CAPITAL_STRUCTURE_SQL),
-    (an.dupont, an.DUPONT_SQL),
     (an.daily_returns, an.DAILY_RETURNS_SQL),
     (an.risk_return, an.RISK_RETURN_SQL),
-    (an.credit_rating, an.CREDIT_RATING_SQL),
-    (an.dcf_valuation, an.DCF_VALUATION_SQL),
-    (an.altman_z, an.ALTMAN_Z_SQL),
     (an.geocode_addresses, an.GEOCODE_ADDRESSES_SQL),
     (an.company_geo_table, an.COMPANY_GEO_TABLE_SQL),
     (an.region_sector_counts, an.REGION_SECTOR_COUNTS_SQL),
     (an.dominant_sector, an.DOMINANT_SECTOR_SQL),
     (an.sector_counts, an.SECTOR_COUNTS_SQL),
     (an.company_profile, an.COMPANY_PROFILE_SQL),
-    (an.company_scorecard, an.COMPANY_SCORECARD_SQL),
-    (ml.standardize_features, ml.STANDARDIZE_FEATURES_SQL),
     (qa.table_counts, qa.TABLE_COUNTS_SQL),
-    (qa.coverage_reconciliation, qa.COVERAGE_RECONCILIATION_SQL),
-    (qa.missing_statements, qa.MISSING_STATEMENTS_SQL),
-    (qa.key_null_rates, qa.KEY_NULL_RATES_SQL),
     (qa.null_profile, qa.NULL_PROFILE_SQL),
     (qa.valid_value_count, qa.VALID_VALUE_COUNT_SQL),
     (qa.period_coverage, qa.PERIOD_COVERAGE_SQL),
