@@ -65,12 +65,16 @@ def stored(df: DataFrame) -> DataFrame:
 
     Unlike a cached DataFrame it is never served for input files that have changed
     since, and losing an executor doesn't lose it. Spark removes the files once nothing
-    refers to them if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    refers to them if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on. The
+    shuffles that led to the rows are deleted at once, not when the driver next
+    collects garbage.
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(work_dir(df.sparkSession))
-    return df.checkpoint()
+    kept = df.checkpoint()
+    df._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return kept
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
