@@ -60,15 +60,16 @@ def _totals(buckets: list[np.ndarray], offsets: np.ndarray, weights: np.ndarray)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, text) to (lang, buckets, share of each bucket)."""
+    """(lang, text) to (lang, buckets, share of each bucket), the last two as bytes."""
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
         found, shares = [], []
         for a, b in zip(offsets, offsets[1:]):
             counts = sum(np.bincount(x, minlength=BUCKETS) for x in subwords(data[a:b])) if b - a > 3 else np.zeros(BUCKETS)
-            found.append(np.flatnonzero(counts))
-            shares.append(counts[found[-1]] / max(1, counts.sum()))
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(found, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
+            used = np.flatnonzero(counts)
+            found.append(used.astype("<u2").tobytes())
+            shares.append((counts[used] / max(1, counts.sum())).astype("<f4").tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(found, pa.binary()), pa.array(shares, pa.binary())],
                                          ["lang", "buckets", "shares"])
 
 
@@ -93,7 +94,7 @@ def fit(rows: list, passes: int = 8, rate: float = 150.0, batch: int = 32, error
     def dense(chosen: np.ndarray) -> np.ndarray:
         x = np.zeros((len(chosen), BUCKETS), np.float32)
         for n, at in enumerate(chosen):
-            x[n, rows[at]["buckets"]] = rows[at]["shares"]
+            x[n, np.frombuffer(rows[at]["buckets"], "<u2")] = np.frombuffer(rows[at]["shares"], "<f4")
         return x
 
     for step in range(passes):
@@ -132,7 +133,7 @@ def train(labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str
         F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     drawn = usable.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(sample)
     rows = (usable.join(F.broadcast(drawn), "id").select("lang", "text")
-            .mapInArrow(_features, "lang string, buckets array<int>, shares array<float>").collect())
+            .mapInArrow(_features, "lang string, buckets binary, shares binary").collect())
     return fit(sorted(rows, key=lambda r: (r["lang"], r["buckets"], r["shares"])))
 
 

@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlake.llm.frames import cut_lineage, number_rows
+from finlake.llm.frames import number_rows
 from finlake.llm.shards import row_hash
+from finlake.session import stored
 
 PRECISION = 7  # binary digits of a length that the histogram keeps apart
 
@@ -56,7 +57,7 @@ def pack(rows: DataFrame, length: str, buckets: int = 16, budget: int = 65536, s
     beyond, so their number follows the range of lengths, not the rows.
     """
     rows = rows.drop("padded_length", "batch", "slot")
-    sized = cut_lineage(rows.select(F.struct("*").alias("row"), F.coalesce(F.col(length).cast("long"), F.lit(0)).alias("tokens"),
+    sized = stored(rows.select(F.struct("*").alias("row"), F.coalesce(F.col(length).cast("long"), F.lit(0)).alias("tokens"),
                                     row_hash(rows, seed).alias("key")))
     digits = f"greatest(0, length(bin(tokens)) - {PRECISION})"
     bins = (sized.groupBy(F.expr(f"shiftright(tokens, {digits})").alias("head"), F.expr(digits).alias("shift"))

@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlake.llm.frames import cut_lineage, map_groups
+from finlake.llm.frames import map_groups
+from finlake.session import stored
 
 TILE_ROWS = 512  # rows of a group on either side of a tile
 
@@ -27,7 +28,7 @@ def components(edges: DataFrame) -> DataFrame:
     is pre-aggregated and its rows can be split between tasks.
     """
     pairs = edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
-    pairs, seen = cut_lineage(pairs), None
+    pairs, seen = stored(pairs), None
     while True:
         both = pairs.union(pairs.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).selectExpr("a", "least(a, low) AS low")
@@ -35,7 +36,7 @@ def components(edges: DataFrame) -> DataFrame:
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                                                  F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-        pairs = cut_lineage(small.select("e.*").where("a > b").distinct())
+        pairs = stored(small.select("e.*").where("a > b").distinct())
         state = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == seen:
             return pairs.select(F.col("a").alias("id"), F.col("b").alias("root")).union(
@@ -108,7 +109,7 @@ def classes(units: DataFrame, found: DataFrame) -> DataFrame:
     ``n_links`` counts the other rows linked with any of the unit's equal rows,
     their own copies included.
     """
-    found = cut_lineage(found.groupBy("id", "near").agg(F.sum("links").alias("links")))
+    found = stored(found.groupBy("id", "near").agg(F.sum("links").alias("links")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = components(found.selectExpr("id AS a", "near AS b"))
     return (units.join(links, "id", "left").join(roots, "id", "left")

@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlake.llm.frames import cut_lineage
 from finlake.llm.links import TILE_ROWS, classes, compare_tiles, components, tiles
 from finlake.llm.words import Words, mix, sliced_words
+from finlake.session import stored
 
 SHINGLE = 5
 PLACES = 64  # sampled tokens per text
@@ -86,7 +86,7 @@ def _candidates(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
     leaves = None
     for depth in range(1, DEPTH + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        nodes = cut_lineage(nodes.join(sizes, "node"))
+        nodes = stored(nodes.join(sizes, "node"))
         done = nodes if depth == DEPTH else nodes.where(f"size <= {TILE_ROWS}")
         leaves = done if leaves is None else leaves.union(done)
         nodes = nodes.where(f"size > {TILE_ROWS}")
@@ -150,8 +150,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", thr
     nothing, and neither do rows without an id. Other columns are ignored.
     """
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = cut_lineage(docs.where("id IS NOT NULL").mapInArrow(_sign, "id long, digest long, digest2 long, tokens array<int>"))
-    texts = cut_lineage(signed.groupBy("digest", "digest2").agg(
+    signed = stored(docs.where("id IS NOT NULL").mapInArrow(_sign, "id long, digest long, digest2 long, tokens array<int>"))
+    texts = stored(signed.groupBy("digest", "digest2").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("tokens").alias("tokens")))
     groups = components(_candidates(texts, threshold, recall))
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))

@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlake.llm.frames import cut_lineage
 from finlake.llm.links import classes, compare_tiles, tiles
+from finlake.session import stored
 
 CODE_BITS = 256
 DEVIATIONS = 5.0  # half width of the confidence interval of an estimate
@@ -68,7 +68,7 @@ def near_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "embeddin
     rows = rows.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     sound = rows.where("id IS NOT NULL AND size(vector) > 0 AND exists(vector, x -> x <> 0)"
                        " AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))")
-    units = cut_lineage(sound.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    units = stored(sound.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
                         .mapInPandas(_code, "vector array<double>, id long, copies long, code binary, factor double"))
     bits = max(1, round(math.log2(max(2, units.count() / NODE_ROWS))))
     meetings = _meetings(threshold, bits)

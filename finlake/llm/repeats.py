@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finlake.llm.frames import cut_lineage, release_shuffles
 from finlake.llm.words import Words, sliced_words
+from finlake.session import stored
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -136,9 +136,8 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
     columns = {id: "id", text: "text"} | {c: f"column{n}" for n, c in enumerate(docs.columns) if c not in (id, text)}
     whole = docs.select([F.col(f"`{c}`").cast("long").alias(new) if new == "id" else F.col(f"`{c}`").alias(new) for c, new in columns.items()])
     known = whole.select("id", "text").where("id IS NOT NULL AND text IS NOT NULL")
-    copies = cut_lineage(_later_copies(known))
-    places = cut_lineage(_candidates(known, copies, window))
-    release_shuffles(docs.sparkSession)
+    copies = stored(_later_copies(known))
+    places = stored(_candidates(known, copies, window))
     # both joins take all columns, so the texts are exchanged once for the two
     windows = whole.join(places, "id", "left").mapInArrow(_windows(window), "id long, hash long, hash2 int, place int")
     firsts = windows.groupBy("hash", "hash2").agg(F.min("id").alias("first"))

@@ -24,8 +24,9 @@ _STEP, _LEAP, _NEXT_WORD, _LENGTH = (int(x) | 1 for x in _rng.integers(1 << 62,
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return np.cumprod(np.concatenate([[1], np.full(count - 1, base, np.uint64)]).astype(np.uint64))
+    factors = np.full(count, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
 
 
 _POWER = _powers(_STEP, 1024)
