@@ -10,6 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
+    """Join rows with one row per group; a group of any size can be split between tasks.
+
+    Adaptive execution splits a large group only where both sides are exchanged for
+    the join. ``groups`` stems from an aggregation by the same whole-number keys and
+    would be joined where it lies; comparing the keys' complements has Spark exchange
+    it too, which is cheap as it has one row per group.
+    """
+    others = [c for c in groups.columns if c not in keys]
+    groups = groups.select(*[F.expr(f"~{k}").alias(f"_{k}") for k in keys], *others)
+    same = [F.expr(f"~{k} = _{k}") for k in keys]
+    return rows.join(groups, same).drop(*[f"_{k}" for k in keys])
+
 
 def number_rows(df: DataFrame, group: str, order: Column, ties: Iterable[Column], name: str, chunks: int = 256) -> DataFrame:
     """Number each group's rows from 0 without gaps, by a hash ``order`` (long).

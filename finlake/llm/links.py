@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlake.llm.frames import map_groups
+from finlake.llm.frames import join_groups, map_groups
 from finlake.session import stored
 
 TILE_ROWS = 512  # rows of a group on either side of a tile
@@ -32,9 +32,9 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = pairs.union(pairs.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).selectExpr("a", "least(a, low) AS low")
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = join_groups(both, lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
+        small = join_groups(large, lowest, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                                                  F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         pairs = stored(small.select("e.*").where("a > b").distinct())
         state = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()

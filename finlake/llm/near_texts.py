@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finlake.llm.frames import join_groups
 from finlake.llm.links import TILE_ROWS, classes, compare_tiles, components, tiles
 from finlake.llm.words import Words, mix, sliced_words
 from finlake.session import stored
@@ -86,7 +87,7 @@ def _candidates(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
     leaves = None
     for depth in range(1, DEPTH + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        nodes = stored(nodes.join(sizes, "node"))
+        nodes = stored(join_groups(nodes, sizes, "node"))
         done = nodes if depth == DEPTH else nodes.where(f"size <= {TILE_ROWS}")
         leaves = done if leaves is None else leaves.union(done)
         nodes = nodes.where(f"size > {TILE_ROWS}")
@@ -155,12 +156,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", thr
         F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("tokens").alias("tokens")))
     groups = components(_candidates(texts, threshold, recall))
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
-    members = groups.join(sizes, "root").join(texts.select("id", "copies"), "id")
+    members = join_groups(groups, sizes, "root").join(texts.select("id", "copies"), "id")
     sets = docs.join(members, "id").select("id", "root", "size", "copies", "text").mapInArrow(
         _sets, "id long, root long, size long, copies long, shingles binary")
     found = classes(texts.select("id", "copies"), compare_tiles(tiles(sets, "root", "size"), _jaccard(threshold)))
-    copies = signed.select(F.col("id").alias("own"), "digest", "digest2").join(texts.select("id", "digest", "digest2"), ["digest", "digest2"])
-    linked = copies.join(found, "id").select(F.col("own").alias("id"), "class_id", "n_links")
+    copies = join_groups(signed.select(F.col("id").alias("own"), "digest", "digest2"), texts.select("id", "digest", "digest2"), "digest", "digest2")
+    linked = join_groups(copies, found, "id").select(F.col("own").alias("id"), "class_id", "n_links")
     return (docs.select("id").join(linked, "id", "left")
             .select(F.col("id").alias(id), F.expr("coalesce(class_id, id)").alias("class_id"),
                     F.expr("coalesce(n_links, 0)").alias("n_links"), F.expr("coalesce(class_id = id, true)").alias("kept")))

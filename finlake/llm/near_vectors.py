@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finlake.llm.frames import join_groups
 from finlake.llm.links import classes, compare_tiles, tiles
 from finlake.session import stored
 
@@ -110,9 +111,12 @@ def near_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "embeddin
 
     nodes = units.select("id", "code").mapInPandas(keys, "id long, meeting int, node long")
     sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    met = tiles(nodes.join(sizes, "node"), "node", "size").join(units, "id")
+    met = tiles(join_groups(nodes, sizes, "node"), "node", "size").join(units, "id")
     found = classes(units.select("id", "copies"), compare_tiles(met, link))
-    linked = sound.join(units.select("vector", F.col("id").alias("unit")), "vector").join(found.withColumnRenamed("id", "unit"), "unit")
+    # a hash as second key has both sides exchanged, so that copies in any number can be split between tasks
+    hashed = F.xxhash64("vector").alias("hash")
+    copies = sound.select("*", hashed).join(units.select("vector", hashed, F.col("id").alias("unit")), ["hash", "vector"])
+    linked = join_groups(copies, found.withColumnRenamed("id", "unit"), "unit")
     return (rows.select("id").join(linked.select("id", "n_links", "class_id"), "id", "left")
             .select(F.col("id").alias(id), F.expr("coalesce(n_links, 0)").alias("n_links"),
                     F.expr("coalesce(class_id, id)").alias("component_id"), F.expr("coalesce(class_id = id, true)").alias("kept")))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from finlake.llm.frames import join_groups
 from finlake.llm.words import Words, sliced_words
 from finlake.session import stored
 
@@ -111,7 +112,7 @@ def _later_copies(docs: DataFrame) -> DataFrame:
     """Ids of rows whose whole text an earlier row has."""
     texts = docs.selectExpr("id", "xxhash64(text) AS key", "xxhash64(1, text) AS key2")
     firsts = texts.groupBy("key", "key2").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return texts.join(firsts, ["key", "key2"]).where("id > first").select("id").distinct()
+    return join_groups(texts, firsts, "key", "key2").where("id > first").select("id").distinct()
 
 
 def _candidates(docs: DataFrame, copies: DataFrame, window: int) -> DataFrame:
@@ -119,7 +120,7 @@ def _candidates(docs: DataFrame, copies: DataFrame, window: int) -> DataFrame:
     halves = docs.selectExpr("id", "text", "xxhash64(text) AS key").mapInArrow(_halves(window), "id long, key long, half long, place int")
     shared = (halves.groupBy("half").agg(F.min("key").alias("least"), F.max("key").alias("most"))
               .where("least < most").select("half"))
-    return (halves.select("id", "half", "place").join(shared, "half")
+    return (join_groups(halves.select("id", "half", "place"), shared, "half")
             .groupBy("id").agg(F.collect_list("place").alias("places")).join(copies, "id", "left_anti"))
 
 
@@ -140,8 +141,8 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
     places = stored(_candidates(known, copies, window))
     # both joins take all columns, so the texts are exchanged once for the two
     windows = whole.join(places, "id", "left").mapInArrow(_windows(window), "id long, hash long, hash2 int, place int")
-    firsts = windows.groupBy("hash", "hash2").agg(F.min("id").alias("first"))
-    removed = (windows.join(firsts, ["hash", "hash2"]).where("id > first")
+    firsts = windows.groupBy("hash", "hash2").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    removed = (join_groups(windows, firsts, "hash", "hash2").where("id > first")
                .groupBy("id").agg(F.collect_list("place").alias("places"))
                .union(copies.withColumn("places", F.array().cast("array<int>"))))
     kept = [c for c in whole.columns if c != "text"]

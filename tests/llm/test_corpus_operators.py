@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from finlake.llm import (byte_pairs, chat, fingerprints, language, length_batches, near_texts, near_vectors,
                          repeats, shards, url_rules)
+from finlake.llm.frames import join_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, row string, shard int"  # with columns whose names operators use themselves
@@ -207,3 +208,22 @@ def test_conversations_come_back_from_the_formatted_text(spark):
         own = [(role or "", text or "") for i, _, role, text in rows if i == r.conv_id]
         assert [tuple(t) for t in r.turns] == own
         assert r.loss == "".join(text for role, text in own if role == "assistant")
+
+
+def test_a_large_group_is_split_between_the_tasks_of_a_join(spark):
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 3 = 0, 7, id % 5000) AS key", "id")
+        firsts = rows.groupBy("key").agg(F.min("id").alias("first"))
+        later = join_groups(rows, firsts, "key").where("id > first").groupBy("id").count()
+        assert len(later.collect()) == 200_000 - rows.select("key").distinct().count()
+        assert "skew=true" in later._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
