@@ -1,11 +1,9 @@
 """Geocoding company addresses against a gazetteer, and the regional market map.
 
 An address takes the gazetteer row of smallest priority whose key is a
-substring of the lower-cased address. The gazetteer is broadcast when its
-row count is under ``BROADCAST_LIMIT`` (checked with one count). A larger
-gazetteer is matched exactly without a broadcast: every address emits its
-substrings of the lengths that keys actually have, which are equi-joined to
-the keys on a shuffle.
+substring of the lower-cased address. Every address emits its substrings of
+the lengths that keys have, which are equi-joined to the keys, so neither side
+has to fit in one task.
 """
 
 from __future__ import annotations
@@ -15,7 +13,6 @@ from pyspark.sql import functions as F
 
 from finlake.functions import clean_text, strip_ws
 
-BROADCAST_LIMIT = 10_000
 DEFAULT_REGION = ("Khác", 16.0, 106.0, 5)
 MATCH_ZOOM = 14
 UNKNOWN_SECTOR = "Chưa phân loại"
@@ -27,21 +24,15 @@ def _usable(address: Column) -> Column:
     return address.isNotNull() & ~s.isin("", "n/a", "none", "nan")
 
 
-def _match_broadcast(addresses: DataFrame, places: DataFrame) -> DataFrame:
-    hits = addresses.join(F.broadcast(places), F.col("_addr").contains(F.col("place_key")))
-    return hits.groupBy("ticker").agg(F.min(F.struct("priority", "label", "lat", "lon")).alias("_m"))
-
-
 def _match_substrings(addresses: DataFrame, places: DataFrame) -> DataFrame:
-    """Exact substring match without a broadcast: emit each address's substrings of
-    the key lengths present (a handful of distinct lengths reach the driver) and
-    equi-join them to the keys."""
-    lengths = sorted(r["n"] for r in places.select(F.length("place_key").alias("n")).distinct().collect())
+    """Each address's match; only the few distinct key lengths reach the driver."""
+    keyed = places.filter(F.col("place_key").isNotNull())
+    lengths = sorted(r["n"] for r in keyed.select(F.length("place_key").alias("n")).distinct().collect())
     parts = [F.when(F.length("_addr") >= n, F.expr(
         f"transform(sequence(1, length(_addr) - {n} + 1), i -> substring(_addr, i, {n}))"))
         for n in lengths]
     empty = F.array().cast("array<string>")
-    grams = F.array_distinct(F.flatten(F.array(*[F.coalesce(p, empty) for p in parts])))
+    grams = F.array_distinct(F.flatten(F.array(empty, *[F.coalesce(p, empty) for p in parts])))
     keys = addresses.select("ticker", F.explode(grams).alias("place_key"))
     hits = keys.join(places, "place_key")
     return hits.groupBy("ticker").agg(F.min(F.struct("priority", "label", "lat", "lon")).alias("_m"))
@@ -52,10 +43,7 @@ def geocode_addresses(companies: DataFrame, places: DataFrame, address_col: str
     addr = F.col(address_col)
     addresses = companies.filter(_usable(addr)).select("ticker", F.lower(addr).alias("_addr"))
     gaz = places.select("priority", "place_key", "label", "lat", "lon")
-    if gaz.count() <= BROADCAST_LIMIT:
-        matched = _match_broadcast(addresses, gaz)
-    else:
-        matched = _match_substrings(addresses, gaz)
+    matched = _match_substrings(addresses, gaz)
     region, lat, lon, zoom = DEFAULT_REGION
     out = companies.select("ticker").join(matched, "ticker", "left")
     hit = F.col("_m").isNotNull()

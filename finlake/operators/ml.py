@@ -6,15 +6,13 @@ Spark does the data work: moments and covariances are aggregates, k-means and
 random forests are MLlib, explanations, silhouettes and anomaly scores run in
 ``mapInPandas`` over Arrow batches against broadcast tables. What reaches the
 driver is bounded: model parameters (centroids, a 5 × 5 covariance, tree node
-tables), one-row statistics, and silhouette reference chunks of at most
-``SILHOUETTE_CHUNK`` companies.
+tables) and one-row statistics.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -30,10 +28,8 @@ from finlake.session import new_output_dir, stored
 
 SEED = 42
 Z_FEATURES = tuple(f"z_{f}" for f in FEATURES)
-# Reference members broadcast per pass of the exact silhouette (bounds each broadcast).
-SILHOUETTE_CHUNK = 20_000
+SILHOUETTE_BLOCK = 8_192  # companies on either side of a tile of distances
 FOREST_PARTS = 16
-SHAP_MAX_FEATURES = 12
 
 
 # ---------------------------------------------------------------- scaling
@@ -71,7 +67,8 @@ def kmeans_clusters(z: DataFrame, k: int = 3, cols: Sequence[str] = Z_FEATURES,
 
     k is capped at n − 1; fewer than 3 companies give no rows. Lloyd iterations
     run to a fixed point (tolerance 0), so every company is nearest its own
-    cluster mean.
+    cluster mean. With fewer than k different profiles, companies that share one
+    are put in clusters of their own until there are k.
     """
     if not 2 <= k <= 6:
         raise ValueError("k must lie in 2..6")
@@ -80,9 +77,20 @@ def kmeans_clusters(z: DataFrame, k: int = 3, cols: Sequence[str] = Z_FEATURES,
         return z.sparkSession.createDataFrame([], "ticker string, cluster string")
     k = min(k, n - 1)
     data = stored(_assembled(z, cols))
-    model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features",
-                   predictionCol="_c").fit(data)
-    labelled = model.transform(data).select("ticker", "_c", *cols)
+    profiles = min(k, z.select(*cols).distinct().limit(k).count())
+    for attempt in range(10):  # an unlucky start can leave a cluster empty
+        model = KMeans(k=k, seed=seed + attempt, maxIter=300, tol=0.0, featuresCol="features",
+                       predictionCol="_c").fit(data)
+        labelled = model.transform(data).select("ticker", "_c", *cols)
+        firsts = [r["first"] for r in labelled.groupBy("_c").agg(F.min("ticker").alias("first")).collect()]
+        if len(firsts) >= profiles:
+            break
+    if len(firsts) < k:
+        spare = labelled.filter(~F.col("ticker").isin(firsts)).orderBy("ticker").limit(k - len(firsts)).collect()
+        own = F.col("_c")
+        for i, r in enumerate(spare):
+            own = F.when(F.col("ticker") == r["ticker"], k + i).otherwise(own)
+        labelled = labelled.withColumn("_c", own)
     order = (labelled.groupBy("_c").agg(F.avg(cols[0]).alias("_a"), F.avg(cols[1]).alias("_b"))
              .withColumn("_rank", F.row_number().over(Window.orderBy("_a", "_b", "_c"))))
     return (labelled.join(F.broadcast(order.select("_c", "_rank")), "_c")
@@ -92,69 +100,49 @@ def kmeans_clusters(z: DataFrame, k: int = 3, cols: Sequence[str] = Z_FEATURES,
 # ---------------------------------------------------------------- silhouette
 
 
-def _partial_sums(ref: np.ndarray, ref_labels: np.ndarray, ref_ids: np.ndarray, labels: np.ndarray,
-                  cols: Sequence[str], chunk: int = 256):
-    """Per point and cluster: sum of distances to, and number of, the reference members.
+def _tile_sums(cols: Sequence[str], chunk: int = 256):
+    """For a tile of points and members: per point and cluster, the sum of distances and the members counted.
 
-    Distances are computed a chunk of points at a time as a (chunk × members)
-    matrix and summed per cluster with one matrix product, so memory stays at
-    chunk × members. A point never counts itself.
+    A point never counts itself. Memory stays at ``chunk`` points × the tile's members.
     """
-    onehot = (ref_labels[:, None] == labels[None, :]).astype(float)
-    counts = onehot.sum(axis=0)
-    ref_sq = (ref ** 2).sum(axis=1)
-    id_pos = {v: i for i, v in enumerate(ref_ids)}
-    names = [str(v) for v in labels]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            x_all = pdf[list(cols)].to_numpy(dtype=float)
-            ids = pdf["ticker"].to_numpy()
-            out_t, out_l, out_s, out_n = [], [], [], []
-            for start in range(0, len(pdf), chunk):
-                x = x_all[start:start + chunk]
-                d = np.sqrt(np.maximum((x ** 2).sum(axis=1)[:, None] + ref_sq[None, :] - 2.0 * x @ ref.T, 0.0))
-                n = np.tile(counts, (x.shape[0], 1))
-                for r in range(x.shape[0]):
-                    pos = id_pos.get(ids[start + r])
-                    if pos is not None:
-                        d[r, pos] = 0.0
-                        n[r] -= onehot[pos]
-                sums = d @ onehot
-                for r in range(x.shape[0]):
-                    out_t.extend([ids[start + r]] * len(names))
-                    out_l.extend(names)
-                    out_s.extend(sums[r].tolist())
-                    out_n.extend(n[r].tolist())
-            yield pd.DataFrame({"ticker": out_t, "label": out_l, "sum_d": out_s, "n": out_n})
+    def run(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.assign(code=pd.factorize(tile["ticker"])[0])
+        points, members = tile[tile["scored"]], tile[~tile["scored"]]
+        at, labels = pd.factorize(members["cluster"])
+        member_of = np.eye(len(labels))[at]
+        there = members[list(cols)].to_numpy(dtype=float)
+        found = [pd.DataFrame({"ticker": [], "label": [], "sum_d": [], "n": []})]
+        for start in range(0, len(points) if len(members) else 0, chunk):
+            part = points.iloc[start:start + chunk]
+            here = part[list(cols)].to_numpy(dtype=float)
+            squares = (here ** 2).sum(axis=1)[:, None] + (there ** 2).sum(axis=1) - 2.0 * here @ there.T
+            other = part["code"].to_numpy()[:, None] != members["code"].to_numpy()
+            found.append(pd.DataFrame({
+                "ticker": np.repeat(part["ticker"].to_numpy(), len(labels)), "label": np.tile(labels, len(part)),
+                "sum_d": (np.sqrt(np.maximum(squares, 0.0)) * other @ member_of).ravel(),
+                "n": (other.astype(float) @ member_of).ravel()}))
+        return pd.concat(found[1:] or found, ignore_index=True)
     return run
 
 
 def _silhouette_from(points: DataFrame, reference: DataFrame, cols: Sequence[str],
-                     chunk_rows: int = SILHOUETTE_CHUNK) -> DataFrame:
+                     chunk_rows: int = SILHOUETTE_BLOCK) -> DataFrame:
     """Mean silhouette of ``points`` against ``reference`` members, exact for that reference.
 
-    The reference is split by a hash into chunks of about ``chunk_rows``; each
-    chunk is collected (a bounded size) and broadcast to score every point, and
-    the per-(point, cluster) partial sums from all chunks are added by Spark.
-    No pair of companies ever becomes a row.
+    Both sides fall into blocks of about ``chunk_rows`` by a hash, and each pair of
+    blocks is one group whose distances are summed on an executor. Spark adds the
+    sums of all tiles; no pair of companies ever becomes a row.
     """
-    labels = np.array(sorted(r["cluster"] for r in reference.select("cluster").distinct().collect()),
-                      dtype=object)
-    m = reference.count()
-    parts = max(1, math.ceil(m / chunk_rows))
-    keyed = reference.withColumn("_part", F.pmod(F.xxhash64(F.col("ticker")), F.lit(parts)))
     pts = points.select("ticker", "cluster", *cols)
-    partials = None
-    for part in range(parts):
-        rows = keyed.filter(F.col("_part") == part).select("ticker", "cluster", *cols).collect()
-        if not rows:
-            continue
-        ref = np.array([[r[c] for c in cols] for r in rows], dtype=float).reshape(len(rows), len(cols))
-        fn = _partial_sums(ref, np.array([r["cluster"] for r in rows], dtype=object),
-                           np.array([r["ticker"] for r in rows], dtype=object), labels, cols)
-        got = pts.mapInPandas(fn, "ticker string, label string, sum_d double, n double")
-        partials = got if partials is None else partials.unionByName(got)
+    blocks = [max(1, math.ceil(df.count() / chunk_rows)) for df in (points, reference)]
+
+    def side(df: DataFrame, own: int, scored: bool) -> DataFrame:
+        return df.select("ticker", "cluster", *cols, F.lit(scored).alias("scored"),
+                         F.pmod(F.xxhash64("ticker"), F.lit(blocks[own])).alias(f"block{own}"),
+                         F.explode(F.expr(f"sequence(0L, {blocks[1 - own] - 1}L)")).alias(f"block{1 - own}"))
+
+    partials = (side(pts, 0, True).unionByName(side(reference, 1, False)).groupBy("block0", "block1")
+                .applyInPandas(_tile_sums(cols), "ticker string, label string, sum_d double, n double"))
     totals = partials.groupBy("ticker", "label").agg(F.sum("sum_d").alias("sum_d"), F.sum("n").alias("n"))
     mean = F.when(F.col("n") > 0, F.col("sum_d") / F.col("n"))
     per = (totals.join(pts.select("ticker", "cluster"), "ticker")
@@ -293,66 +281,49 @@ def forest_nodes(model, spark: SparkSession) -> pd.DataFrame:
     return nodes.toPandas()
 
 
-class _Tree:
-    """Arrays of one tree, indexed by node id."""
-
-    def __init__(self, nodes: pd.DataFrame):
-        size = int(nodes["node"].max()) + 1
-        self.value = np.zeros(size)
-        self.weight = np.zeros(size)
-        self.left = np.full(size, -1)
-        self.right = np.full(size, -1)
-        self.feature = np.full(size, -1)
-        self.threshold = np.zeros(size)
-        for r in nodes.itertuples(index=False):
-            i = int(r.node)
-            self.value[i], self.weight[i] = r.value, r.weight
-            self.left[i], self.right[i] = int(r.left), int(r.right)
-            self.feature[i] = int(r.feature)
-            self.threshold[i] = 0.0 if pd.isna(r.threshold) else r.threshold
-        self.root = 0
-
-    def expect(self, x: np.ndarray, known: frozenset, node: int = 0) -> np.ndarray:
-        """E[f(x) | x_known] per row: follow splits on known features, weight the others by cover."""
-        if self.left[node] < 0:
-            return np.full(x.shape[0], self.value[node])
-        lft, rgt = self.left[node], self.right[node]
-        f = self.feature[node]
-        lv = self.expect(x, known, lft)
-        rv = self.expect(x, known, rgt)
-        if f in known:
-            return np.where(x[:, f] <= self.threshold[node], lv, rv)
-        wl, wr = self.weight[lft], self.weight[rgt]
-        total = wl + wr
-        return (wl * lv + wr * rv) / total if total > 0 else 0.5 * (lv + rv)
-
-
-def _shapley_weights(m: int) -> dict[int, float]:
-    return {s: math.factorial(s) * math.factorial(m - s - 1) / math.factorial(m) for s in range(m)}
-
-
-def tree_shap(trees: Sequence[_Tree], x: np.ndarray) -> tuple[np.ndarray, float]:
+# A leaf's value and, per feature that splits on the way to it, the share of the
+# training weight that follows these splits and the values (above, up to) that do.
+Leaf = tuple[float, dict[int, tuple[float, float, float]]]
+
+
+def tree_leaves(nodes: pd.DataFrame) -> list[Leaf]:
+    """The leaves of one tree's node table."""
+    rows = {int(r.node): r for r in nodes.itertuples(index=False)}
+    found, waiting = [], [(rows[0], {})]
+    while waiting:
+        node, way = waiting.pop()
+        if node.left < 0:
+            found.append((float(node.value), way))
+            continue
+        left, right, f = rows[int(node.left)], rows[int(node.right)], int(node.feature)
+        share, above, upto = way.get(f, (1.0, -math.inf, math.inf))
+        part = left.weight / (left.weight + right.weight)
+        waiting.append((left, way | {f: (share * part, above, min(upto, node.threshold))}))
+        waiting.append((right, way | {f: (share * (1 - part), max(above, node.threshold), upto)}))
+    return found
+
+
+def tree_shap(trees: Sequence[Sequence[Leaf]], x: np.ndarray) -> tuple[np.ndarray, float]:
     """Exact path-dependent Shapley values averaged over trees, and the base value.
 
-    For each coalition S of features the tree's conditional expectation
-    E[f | x_S] is computed by one traversal; Shapley weights combine the 2^m
-    coalitions. Equal to Tree SHAP's path-dependent values.
+    A leaf adds value × the product over its features of 1 or 0 (known: does the row
+    follow?) or the training share (unknown). The Shapley value of such a product is
+    the integral over t in 0..1 of the other features' factors, each known with
+    chance t. It is a polynomial in t, so Gauss-Legendre points give it exactly, and
+    the work grows with the features on a path, not with their subsets.
     """
-    m = x.shape[1]
-    w = _shapley_weights(m)
-    phi = np.zeros_like(x, dtype=float)
-    base = 0.0
-    subsets = [frozenset(c) for r in range(m + 1) for c in combinations(range(m), r)]
-    for t in trees:
-        v = {s: t.expect(x, s) for s in subsets}
-        base += float(v[frozenset()][0]) if x.shape[0] else t.expect(np.zeros((1, m)), frozenset())[0]
-        for i in range(m):
-            for s in subsets:
-                if i in s:
-                    continue
-                phi[:, i] += w[len(s)] * (v[s | {i}] - v[s])
-    n = len(trees)
-    return phi / n, base / n
+    phi, base = np.zeros(x.shape), 0.0
+    for value, way in (leaf for tree in trees for leaf in tree):
+        features = list(way)
+        share, above, upto = np.array(list(way.values()), dtype=float).reshape(-1, 3).T
+        base += value * share.prod()
+        follows = (x[:, features] > above) & (x[:, features] <= upto)
+        for t, weight in zip(*np.polynomial.legendre.leggauss(len(features) // 2 + 1)):
+            t = (t + 1) / 2
+            factors = (1 - t) * share + t * follows
+            others = factors.prod(axis=1, keepdims=True) / factors
+            phi[:, features] += weight / 2 * value * (follows - share) * others
+    return phi / len(trees), base / len(trees)
 
 
 def shap_values(model, rows: DataFrame, features: Sequence[str] = FEATURES,
@@ -362,16 +333,13 @@ def shap_values(model, rows: DataFrame, features: Sequence[str] = FEATURES,
     The node table is collected once (bounded by the forest size) and captured
     by the scoring function; rows are scored in Arrow batches on executors.
     """
-    if len(features) > SHAP_MAX_FEATURES:
-        raise ValueError("exact Shapley values need 2^features coalitions; too many features")
     spark = rows.sparkSession
     nodes = forest_nodes(model, spark)
-    tables = [nodes[nodes["tree"] == t] for t in sorted(nodes["tree"].unique())]
+    trees = [tree_leaves(own) for _, own in nodes.groupby("tree")]
     feats = list(features)
     key_cols = list(keys)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trees = [_Tree(t) for t in tables]
         for pdf in batches:
             if pdf.empty:
                 continue

@@ -130,6 +130,12 @@ def cleaned_corporate_union(spark: SparkSession, base: str) -> DataFrame:
     return c.corporate_union(cleaned)
 
 
+def people_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The gold tables of officers and major shareholders, by table name."""
+    return c.split_by_dataset(cleaned_corporate_union(spark, base),
+                              {"officers": "dim_officers", "shareholders": "dim_shareholders"})
+
+
 def split_by_dataset(spark: SparkSession, base: str) -> DataFrame:
     """Route the corporate union into gold tables; one summary row per table.
 

@@ -41,7 +41,7 @@ def scan_drifting_parquet(spark: SparkSession, base: str) -> DataFrame:
     types = [r["statement_type"] for r in
              landed_statements(spark, base).select("statement_type").distinct().collect()]
     roots = [f"{root}/statement_type={t}" for t in sorted(types)]
-    out = scans.scan_drifting_parquet(spark, roots, recursive=True)
+    out = scans.scan_drifting_parquet(spark, roots)
     if out is None:
         return spark.createDataFrame([], "document_id string")
     return out
@@ -136,4 +136,5 @@ LOAD_CSV_TABLE_SQL = "SELECT * FROM listing_feed"
 SCAN_FIRST_AVAILABLE_SQL = "SELECT * FROM statement_payloads"
 
 SCAN_DRIFTING_PARQUET_SQL = ("WITH landed_docs AS (" + LANDED_STATEMENTS_SQL + ")\n"
-                             "SELECT * EXCLUDE (statement_type, period, fetch_date) FROM landed_docs")
+                             "SELECT * EXCLUDE (statement_type, period, fetch_date), statement_type, period, fetch_date "
+                             "FROM landed_docs")

@@ -76,6 +76,8 @@ def run_batch(spark: SparkSession, base: str, out: str, now: datetime | None = N
         "gold_financial_ratios_export": f"{out}/exports/gold_financial_ratios.parquet",
         "gold_financial_ratios_zero_filled": f"{out}/gold/gold_financial_ratios_zero_filled",
         "dim_company": f"{out}/gold/dim_company",
+        "dim_officers": f"{out}/gold/dim_officers",
+        "dim_shareholders": f"{out}/gold/dim_shareholders",
         "fact_daily_prices": f"{out}/gold/fact_daily_prices",
         "fact_ratio_summary": f"{out}/gold/fact_ratio_summary",
         "fact_scraped_ratios": f"{out}/gold/fact_scraped_ratios",
@@ -98,6 +100,8 @@ def run_batch(spark: SparkSession, base: str, out: str, now: datetime | None = N
                          paths["gold_financial_ratios_zero_filled"])
     dim = corporate.dim_company(spark, base)
     sinks.export_parquet(dim, paths["dim_company"])
+    for name, table in corporate.people_tables(spark, base).items():
+        sinks.export_parquet(table, paths[name])
     sinks.export_parquet(corporate.fact_daily_prices(spark, base), paths["fact_daily_prices"])
     sinks.export_parquet(corporate.ratio_view(spark, base), paths["fact_ratio_summary"])
     sinks.append_rows(bronze.scrape_metric_pages(spark, base), paths["fact_scraped_ratios"])

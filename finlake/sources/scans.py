@@ -1,22 +1,26 @@
 """Readers for bronze folders: drifting Parquet, partitioned trees, fallbacks, CSV.
 
-Schema drift is handled by reading each root (or, on conflict inside a root,
-each schema group) separately and unioning by column name after unifying
-types: integral and fractional numbers widen to double, anything else that
-disagrees becomes text. Unreadable files are skipped with ``ignoreCorruptFiles``.
+Schema drift is handled by reading files whose schemas merge together, and
+unioning by column name after unifying types: integral and fractional numbers
+widen to double, anything else that disagrees becomes text. Unreadable files are
+skipped with ``ignoreCorruptFiles``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, StructType
 
 from finlake.session import path_exists
 
+# What resolving a schema raises: Spark wraps only some of its own errors.
+SCHEMA_ERRORS = (PySparkException, Py4JJavaError)
+
 # CSV options that make exports read back exactly: microsecond times, and a
 # null marker so that empty text and null stay apart.
 CSV_OPTIONS = {
@@ -52,49 +56,65 @@ def union_drifting(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def _list_parquet_files(spark: SparkSession, root: str) -> list[str]:
+    """All Parquet files under a folder, oldest first."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files = []
+    if not fs.exists(hpath):
+        return files
     it = fs.listFiles(hpath, True)
     while it.hasNext():
-        p = it.next().getPath()
+        status = it.next()
+        p = status.getPath()
         name = p.getName()
         if name.endswith(".parquet") and not name.startswith((".", "_")):
-            files.append(p.toString())
-    return files
+            files.append((status.getModificationTime(), p.toString()))
+    return [path for _, path in sorted(files)]
 
 
-def read_parquet_root(spark: SparkSession, root: str, recursive: bool = False) -> DataFrame | None:
-    """One bronze root: merged schema, corrupt files skipped; on a type conflict inside
-    the root, files are grouped by schema and unioned with unified types."""
-    reader = (spark.read.option("mergeSchema", "true").option("ignoreCorruptFiles", "true")
-              .option("recursiveFileLookup", "true" if recursive else "false"))
+def _read_merged(spark: SparkSession, base: str, paths: Sequence[str]) -> DataFrame | None:
+    """Paths under one merged schema, or None where their schemas don't merge."""
+    reader = spark.read.option("basePath", base).option("mergeSchema", "true").option("ignoreCorruptFiles", "true")
     try:
-        df = reader.parquet(root)
-        df.schema  # forces schema resolution so conflicts surface here
-        return df
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-    groups: dict[str, list[str]] = {}
-    for path in _list_parquet_files(spark, root):
-        try:
-            schema = spark.read.option("ignoreCorruptFiles", "true").parquet(path).schema
-        except Exception:
-            continue
-        groups.setdefault(schema.json(), []).append(path)
-    frames = [spark.read.option("ignoreCorruptFiles", "true").parquet(*paths) for paths in groups.values()]
+        return reader.parquet(*paths)
+    except SCHEMA_ERRORS:
+        return None
+
+
+def _read_apart(spark: SparkSession, base: str, files: Sequence[str]) -> list[DataFrame]:
+    """Read files whose schemas conflict: halve them until each part merges.
+
+    Types drift over time and files come oldest first, so a few parts are enough. A
+    file that can't be read even alone is skipped.
+    """
+    merged = _read_merged(spark, base, files)
+    if merged is not None:
+        return [merged]
+    half = len(files) // 2
+    return _read_apart(spark, base, files[:half]) + _read_apart(spark, base, files[half:]) if half else []
+
+
+def read_parquet_root(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every Parquet file below a root, with the columns that ``name=value`` folders hold."""
+    files = _list_parquet_files(spark, root)
+    if not files:
+        return None
+    parts = root.rstrip("/").split("/")
+    base = "/".join(parts[:next((i for i, p in enumerate(parts) if "=" in p), len(parts))])
+    whole = _read_merged(spark, base, sorted({f.rpartition("/")[0] for f in files}))
+    frames = [whole] if whole is not None else _read_apart(spark, base, files)
     return union_drifting(frames) if frames else None
 
 
-def scan_drifting_parquet(spark: SparkSession, roots: Sequence[str], recursive: bool = True) -> DataFrame | None:
+def scan_drifting_parquet(spark: SparkSession, roots: Sequence[str]) -> DataFrame | None:
     """Every Parquet file under several roots, unioned by column name across drifting types.
 
+    ``name=value`` folders, in the roots' own paths too, become columns.
     Unreadable files are skipped; roots with no files contribute nothing; no
     files at all gives None.
     """
-    frames = [df for df in (read_parquet_root(spark, r, recursive) for r in roots) if df is not None]
+    frames = [df for df in (read_parquet_root(spark, r) for r in roots) if df is not None]
     return union_drifting(frames) if frames else None
 
 
@@ -111,7 +131,7 @@ def scan_partitioned_by_name(spark: SparkSession, root: str, datasets: Sequence[
             df = (spark.read.option("basePath", root).option("mergeSchema", "true")
                   .option("ignoreCorruptFiles", "true").parquet(path))
             df.schema
-        except AnalysisException:
+        except SCHEMA_ERRORS:
             continue
         frames.append(df)
     return union_drifting(frames) if frames else None

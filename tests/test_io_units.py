@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finlake.operators import corporate as c
+from finlake.operators import geo
 from finlake.sources import scans, sinks
 from finlake.streaming import latest_prices
 
@@ -123,6 +124,7 @@ def test_batch_run_writes_every_layer(spark, sf0001):
         n.startswith("statement_type=") for n in os.listdir(paths["silver_financials"]))
     assert spark.read.parquet(paths["gold_financial_ratios"]).count() > 0
     assert spark.read.parquet(paths["company_master_snapshot"]).count() > 0
+    assert all("ticker" in spark.read.parquet(paths[t]).columns for t in ("dim_officers", "dim_shareholders"))
     docs = spark.read.parquet(paths["statement_documents"])
     assert docs.filter("length(document_hash) = 64").count() == docs.count() > 0
     before = spark.read.parquet(paths["fact_scraped_ratios"]).count()
@@ -159,3 +161,29 @@ def test_work_dir_without_a_configured_folder():
     assert first.endswith("/ctx") and work_dir(local) == first
     with pytest.raises(RuntimeError):
         work_dir(_StubSession("yarn"))
+
+
+def test_drift_inside_a_root_keeps_all_rows_and_folder_columns(spark):
+    top = fresh_dir()
+    for day, (schema, value) in {"2026-07-01": ("v bigint", 1), "2026-07-02": ("v string", "x"), "2026-07-03": ("v double", 2.5)}.items():
+        spark.createDataFrame([(value,)], schema).write.parquet(f"{top}/kind=a/day={day}")
+    found = scans.scan_drifting_parquet(spark, [f"{top}/kind=a"]).collect()
+    assert sorted((r.kind, str(r.day), r.v) for r in found) == [
+        ("a", "2026-07-01", "1"), ("a", "2026-07-02", "x"), ("a", "2026-07-03", "2.5")]
+    spark.createDataFrame([(5,)], "v int").write.parquet(f"{top}/kind=b/day=2026-07-01")
+    kept = scans.scan_partitioned_by_name(spark, top, ["a", "b"], partition="kind").collect()
+    assert [(r.kind, r.v) for r in kept] == [("b", 5)]
+
+
+def test_places_match_like_a_plain_substring_search(spark):
+    # made-up addresses and places for the test
+    places = [(3, "ha", "A", 1.0, 1.0), (1, "hanoi", "B", 2.0, 2.0), (2, "hue", "C", 3.0, 3.0), (0, None, "D", 4.0, 4.0)]
+    addresses = [("T1", "12 Hanoi street"), ("T2", "Hue, Ha"), ("T3", "ha"), ("T4", None), ("T5", "n/a"), ("T6", "x")]
+    gazetteer = spark.createDataFrame(places, "priority int, place_key string, label string, lat double, lon double")
+    companies = spark.createDataFrame(addresses, "ticker string, address string")
+    usual = geo.DEFAULT_REGION[0]
+    for keys in (places, []):
+        want = {t: min(((p, label) for p, k, label, *_ in keys if a and a != "n/a" and k and k in a.lower()), default=(9, usual))[1]
+                for t, a in addresses}
+        found = geo.geocode_addresses(companies, gazetteer if keys else gazetteer.limit(0))
+        assert {r.ticker: r.region for r in found.collect()} == want

@@ -1,8 +1,10 @@
 """Invariants of the clustering, projection, forest explanations and anomaly scores."""
 
+import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +132,38 @@ def test_exact_silhouette_is_the_same_in_many_reference_chunks(spark):
     one = ml._silhouette_from(points, points, ml.Z_FEATURES).first()
     many = ml._silhouette_from(points, points, ml.Z_FEATURES, chunk_rows=7).first()
     assert one.n == many.n == 40 and math.isclose(one.score, many.score, rel_tol=1e-9)
+
+
+def test_kmeans_gives_k_clusters_when_companies_share_profiles(spark):
+    rows = [(f"T{i}", *[float(i % 2)] * 5) for i in range(6)]
+    z = spark.createDataFrame(rows, "ticker string, " + ", ".join(f"z_{f} double" for f in FEATS))
+    found = {r.ticker: r.cluster for r in ml.kmeans_clusters(z, 4).collect()}
+    assert set(found.values()) == {"Cụm 1", "Cụm 2", "Cụm 3", "Cụm 4"} and len(found) == 6
+    assert not {c for t, c in found.items() if int(t[1]) % 2} & {c for t, c in found.items() if not int(t[1]) % 2}
+
+
+def test_tree_shap_equals_all_coalitions_and_takes_many_features():
+    # node, value, weight, left, right, feature, threshold; feature 0 splits twice on one way
+    nodes = pd.DataFrame([(0, 0.0, 10.0, 1, 2, 0, 5.0), (1, 0.0, 6.0, 3, 4, 13, 1.0), (2, 7.0, 4.0, -1, -1, -1, np.nan),
+                          (3, 0.0, 4.0, 5, 6, 0, 2.0), (4, 2.0, 2.0, -1, -1, -1, np.nan), (5, 0.0, 3.0, 7, 8, 4, 0.0),
+                          (6, -4.0, 1.0, -1, -1, -1, np.nan), (7, 1.0, 1.0, -1, -1, -1, np.nan), (8, 9.0, 2.0, -1, -1, -1, np.nan)],
+                         columns=["node", "value", "weight", "left", "right", "feature", "threshold"])
+    table = nodes.set_index("node")
+
+    def expected(x, known, node=0):
+        at = table.loc[node]
+        if at.left < 0:
+            return at.value
+        if at.feature in known:
+            return expected(x, known, at.left if x[int(at.feature)] <= at.threshold else at.right)
+        return sum(table.loc[n].weight * expected(x, known, n) for n in (at.left, at.right)) / at.weight
+
+    x = np.random.default_rng(3).uniform(-2, 8, (6, 20))
+    phi, base = ml.tree_shap([ml.tree_leaves(nodes)], x)
+    used = (0, 4, 13)
+    for row, got in zip(x, phi):
+        want = np.zeros(20)
+        for order in itertools.permutations(used):
+            for i, f in enumerate(order):
+                want[f] += (expected(row, order[:i + 1]) - expected(row, order[:i])) / 6
+        assert np.allclose(got, want) and math.isclose(base + got.sum(), expected(row, used))
