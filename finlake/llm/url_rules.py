@@ -43,19 +43,29 @@ def url_tokens() -> F.Column:
                   f" transform({words.format('path')}, w -> concat('/', w))))")
 
 
-def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float = 0.9) -> DataFrame:
-    """Rules (tokens, verdict, confidence) from rows with ``tokens`` and a ``verdict``, null if unknown.
+def mine_rules(pages: DataFrame, support: float = 0.002, confidence: float = 0.9, known: float = 1 / 3) -> DataFrame:
+    """Rules (tokens, verdict, confidence) from rows with ``tokens`` and, where a policy fits, its ``rule`` and ``ruled``.
 
     ``support`` is the least share of all rows that hold a rule's tokens and verdict,
-    ``confidence`` the least share with that verdict among the rows that hold its
-    tokens; rows of unknown verdict count against it, so a rule never rests on the
-    few labelled rows of a common combination.
+    ``confidence`` the least share with that verdict among the labelled rows that hold
+    its tokens. Two conditions keep out broad tokens, such as a top-level domain: of
+    all rows with the tokens, a share of ``known`` is labelled, and the verdict comes
+    from more than one policy. What a single policy says ends where that policy ends.
     """
-    items = labelled.select(F.when(F.col("verdict").isNull(), F.col("tokens")).otherwise(
-        F.concat("tokens", F.array(F.concat(F.lit("="), "verdict")))).alias("items"))
-    found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items).associationRules
-    return found.where("consequent[0] LIKE '=%'").select(
-        F.col("antecedent").alias("tokens"), F.expr("substring(consequent[0], 2)").alias("verdict"), "confidence", "support")
+    labels = F.array(F.lit("=0"), F.concat(F.lit("=1"), "ruled"), F.concat(F.lit("=2"), "rule"))
+    items = pages.select(F.when(F.col("ruled").isNull(), F.col("tokens")).otherwise(F.concat("tokens", labels)).alias("items"))
+    sets = FPGrowth(itemsCol="items", minSupport=support).fit(items).freqItemsets.selectExpr(
+        "array_sort(filter(items, i -> i NOT LIKE '=%')) AS tokens", "array_contains(items, '=0') AS labelled",
+        "substring(get(filter(items, i -> i LIKE '=1%'), 0), 3) AS verdict", "exists(items, i -> i LIKE '=2%') AS single", "freq")
+    sets = sets.where("size(tokens) > 0")
+    totals = sets.where("verdict IS NULL AND NOT single").groupBy("tokens").agg(
+        F.max("freq").alias("n_rows"), F.expr("max(freq) FILTER (WHERE labelled)").alias("n_labelled"))
+    # a policy that alone gives the verdict is as frequent as the verdict, so it is always found
+    said = sets.where("verdict IS NOT NULL").groupBy("tokens", "verdict").agg(
+        F.max("freq").alias("n"), F.expr("coalesce(max(freq) FILTER (WHERE single), 0)").alias("n_single"))
+    return (said.where("n_single < n").join(totals, "tokens").withColumn("confidence", F.expr("n / n_labelled"))
+            .where((F.col("confidence") >= confidence) & (F.expr("n_labelled / n_rows") >= known))
+            .select("tokens", "verdict", "confidence"))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -80,7 +90,7 @@ def judge(pages: DataFrame, policy: Policy, url: str = "url", support: float = 0
     columns of these names are replaced.
     """
     ruled = apply_policy(split_urls(pages, url), policy).withColumn("tokens", url_tokens())
-    rules = mine_rules(ruled.select("tokens", F.col("ruled").alias("verdict")), support, confidence)
+    rules = mine_rules(ruled, support, confidence)
     mined = match_rules(ruled.where("ruled IS NULL"), rules)
     return (ruled.join(mined, "tokens", "left").withColumn("verdict", F.coalesce("ruled", "mined", F.lit("allow")))
             .drop("tokens", "ruled", "mined"))
