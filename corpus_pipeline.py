@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.llm import language, length_batches, near_texts, repeats
-from finlake.llm.queries import with_word_counts
+from finlake.llm.queries import shared_vocabulary, with_token_counts
 from finlake.session import new_output_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -35,8 +35,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> D
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Each document's batch among documents of similar length, and its place there."""
-    return length_batches.pack(with_word_counts(docs), "n_words")
+    """Each document's batch among documents of similar length in tokens, and its place there."""
+    return length_batches.pack(with_token_counts(docs, shared_vocabulary(spark)), "n_tokens")
 
 
 STAGES = [

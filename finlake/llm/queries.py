@@ -14,10 +14,15 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
-def with_word_counts(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_words); a null text has none."""
-    words = F.expr("size(filter(split(coalesce(text, ''), '[ \\t-\\r]+'), w -> w <> ''))")
-    return docs.select("doc_id", words.alias("n_words"))
+def shared_vocabulary(spark: SparkSession, path: str | None = None) -> byte_pairs.SharedVocabulary:
+    """A byte-level BPE file; by default byte_bpe_50k.json in the folder that the environment variable TOKENIZER_DIR names."""
+    return byte_pairs.SharedVocabulary(spark, path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def with_token_counts(docs: DataFrame, vocabulary: byte_pairs.SharedVocabulary) -> DataFrame:
+    """(doc_id, n_tokens); a null text has none."""
+    coded = byte_pairs.encode(docs.select("doc_id", "text"), "text", "ids", vocabulary)
+    return coded.select("doc_id", F.expr("cast(octet_length(ids) / 4 AS long)").alias("n_tokens"))
 
 
 def near_duplicate_texts(spark: SparkSession, base: str) -> DataFrame:
@@ -49,10 +54,9 @@ def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from them.
 
-    ``vocabulary`` is a byte-level BPE file; by default byte_bpe_50k.json in the
-    folder that the environment variable TOKENIZER_DIR names.
+    ``vocabulary`` is the path that ``shared_vocabulary`` takes.
     """
-    shared = byte_pairs.SharedVocabulary(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    shared = shared_vocabulary(spark, vocabulary)
     coded = byte_pairs.encode(table(spark, base, "documents").select("doc_id", "text"), "text", "ids", shared)
     counted = coded.select("doc_id", "ids", F.expr("cast(octet_length(ids) / 4 AS long)").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"))
     return byte_pairs.decode(counted, "ids", "decoded", shared).select(
@@ -66,9 +70,12 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     return language.predict(docs.select("doc_id", "text", "held_out"), model).select("doc_id", "held_out", "lang_pred", "score", "accepted")
 
 
-def length_bucketed_batches(spark: SparkSession, base: str) -> DataFrame:
-    """Every document's place in a batch of documents of similar length in words."""
-    return length_batches.pack(with_word_counts(table(spark, base, "documents")), "n_words")
+def length_bucketed_batches(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's place in a batch of documents of similar length in tokens.
+
+    ``vocabulary`` is the path that ``shared_vocabulary`` takes.
+    """
+    return length_batches.pack(with_token_counts(table(spark, base, "documents"), shared_vocabulary(spark, vocabulary)), "n_tokens")
 
 
 # Verdict, host and path: the longest that fits a URL decides.

@@ -3,6 +3,7 @@
 All texts, vectors, URLs and conversations here are made up for the tests.
 """
 
+import json
 import os
 import random
 import re
@@ -12,8 +13,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from finlake.llm import (byte_pairs, chat, fingerprints, language, length_batches, near_texts, near_vectors,
-                         repeats, shards, url_rules)
+                         queries, repeats, shards, url_rules)
 from finlake.llm.frames import join_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -159,6 +161,18 @@ def test_batches_hold_every_row_within_the_budget(spark):
     assert all(sorted(s) == list(range(len(s))) for s in batches.values())
 
 
+def test_documents_are_packed_by_tokens_not_words(spark, tmp_path, monkeypatch):
+    vocab = {c: n for n, c in enumerate([*byte_pairs.byte_characters(), "ab"])}
+    (tmp_path / "byte_bpe_50k.json").write_text(json.dumps({"model": {"vocab": vocab, "merges": ["a b"]}, "added_tokens": []}))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    docs = spark.range(40).selectExpr("id AS doc_id", "if(id = 0, NULL, repeat('abc', 2500)) AS text")  # one word, 5,000 tokens
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for packed in (queries.length_bucketed_batches(spark, str(tmp_path)), corpus_pipeline.pack_batches(spark, docs, str(tmp_path))):
+        rows = packed.collect()
+        assert sorted(r.n_tokens for r in rows) == [0] + [5000] * 39
+        assert max(Counter((r.padded_length, r.batch) for r in rows if r.n_tokens).values()) == 65536 // 5000
+
+
 def test_fingerprints_estimate_merge_and_agree():
     import pyarrow as pa
     words = [f"w{i}" for i in range(3000)]
