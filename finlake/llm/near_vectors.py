@@ -12,6 +12,7 @@ that pairs at the threshold are missed once in a million.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,8 +54,16 @@ def _code(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _meetings(threshold: float, bits: int) -> int:
-    agree = (1 - math.acos(threshold) / math.pi) ** bits
-    return math.ceil(math.log(MISSED) / math.log(1 - agree))
+    """How many samples of ``bits`` code bits miss a pair at ``threshold`` with a chance of MISSED at most.
+
+    All samples are drawn from the same codes, so a pair whose codes differ a lot is
+    likely to fail in each of them. The chance is therefore averaged over the number
+    of bits in which the codes may differ.
+    """
+    turned, differing = math.acos(threshold) / math.pi, range(CODE_BITS + 1)
+    chance = np.array([math.comb(CODE_BITS, d) * turned ** d * (1 - turned) ** (CODE_BITS - d) for d in differing])
+    apart = np.array([1 - math.comb(CODE_BITS - d, bits) / math.comb(CODE_BITS, bits) for d in differing])
+    return bisect_left(range(1 << 40), True, key=lambda meetings: bool(chance @ apart ** meetings <= MISSED))
 
 
 def near_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "embedding", threshold: float = 0.95) -> DataFrame:

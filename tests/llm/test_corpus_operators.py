@@ -4,6 +4,7 @@ All texts, vectors, URLs and conversations here are made up for the tests.
 """
 
 import json
+import math
 import os
 import random
 import re
@@ -100,6 +101,16 @@ def test_near_vectors_equal_brute_force(spark):
     assert found == {i: (count[i], root[i], root[i] == i) for i in root}
 
 
+def test_near_vectors_are_missed_once_in_a_million_in_tables_of_any_size():
+    turned = np.arccos(0.95) / np.pi
+    for bits in (1, 7, 13, 17, 20):  # more bits for larger tables
+        meetings, missed = near_vectors._meetings(0.95, bits), 0.0
+        for differ in range(257):
+            agree = np.prod([max(0, 256 - differ - i) / (256 - i) for i in range(bits)])
+            missed += math.comb(256, differ) * turned ** differ * (1 - turned) ** (256 - differ) * (1 - agree) ** meetings
+        assert 0.5e-7 < missed <= 1.000001e-6
+
+
 def test_byte_pairs_match_the_tokenizer_and_come_back(spark, docs):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
