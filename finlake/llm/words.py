@@ -101,15 +101,18 @@ def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(values, starts - begin) + (ends - starts).astype(np.uint64) * np.uint64(_LENGTH))
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words of rows given as bytes and row offsets, in blocks of bounded size."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of rows given as bytes and row offsets begins and ends."""
     is_word = _IS_WORD[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before, after = np.roll(is_word, 1), np.roll(is_word, -1)
-    starts = np.flatnonzero(is_word & (~before | edge[:-1]))
-    ends = np.flatnonzero(is_word & (~after | edge[1:])) + 1
-    del is_word, edge, before, after
+    return np.flatnonzero(is_word & (~before | edge[:-1])), np.flatnonzero(is_word & (~after | edge[1:])) + 1
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Words of rows given as bytes and row offsets, in blocks of bounded size."""
+    starts, ends = word_spans(data, offsets)
     found, at = [], 0
     while at < len(starts):
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + SLICE_BYTES, side="right")))
