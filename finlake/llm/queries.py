@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.llm import byte_pairs, language, length_batches, near_texts, near_vectors, repeats, shards, url_rules
+from finlake.llm import byte_pairs, language, length_batches, near_texts, near_vectors, repeats, sentence_pieces, shards, url_rules
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -63,6 +63,20 @@ def token_round_trip(spark: SparkSession, base: str, vocabulary: str | None = No
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def piece_round_trip(spark: SparkSession, base: str, model: str | None = None) -> DataFrame:
+    """Piece counts of all documents, with digests of their ids and of the text decoded from them.
+
+    ``model`` is the path of a SentencePiece model of merge type; by default
+    piece_bpe_32k.model in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    pieces = sentence_pieces.SharedPieces(spark, model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    coded = sentence_pieces.encode(table(spark, base, "documents").select("doc_id", "text"), "text", "ids", pieces)
+    counted = coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"))
+    return sentence_pieces.decode(counted, "ids", "decoded", pieces).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """The language of every document, by a model that never saw the fifth that is held out."""
     docs = table(spark, base, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
