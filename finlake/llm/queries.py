@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.llm import byte_pairs, language, length_batches, near_texts, near_vectors, repeats, sentence_pieces, shards, url_rules
+from finlake.llm import (byte_pairs, language, length_batches, near_texts, near_vectors, phrases, repeats,
+                         sentence_pieces, shards, url_rules)
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -77,6 +78,11 @@ def piece_round_trip(spark: SparkSession, base: str, model: str | None = None) -
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of every language whose words belong together most, of those that occur 100 times or more."""
+    return phrases.collocations(table(spark, base, "documents"))
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """The language of every document, by a model that never saw the fifth that is held out."""
     docs = table(spark, base, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
