@@ -29,6 +29,7 @@ from finlake.session import stored
 
 SHARD_WORDS = 2_000_000  # a shard ends after the row with which it reaches this number
 LONGEST = 5  # words in a phrase
+SENT_PAIRS = 500_000  # frequent pairs that are sent to every executor whole; more are exchanged with the shards' pairs
 KEYS = [f"word{k}" for k in range(LONGEST)]
 
 # Texts are read with A-Z in lower case and every mark that ends a piece as a new line.
@@ -209,7 +210,10 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least
     index = shards.select("shard", "later", "size", "keys", "counts")
     pairs = index.mapInArrow(_pairs, "shard long, place int, n int, word0 long, word1 long")
     frequent = stored(pairs.groupBy(*KEYS[:2]).agg(F.sum("n").alias("a")).where(F.col("a") >= least))
-    marks = (pairs.join(frequent.drop("a"), KEYS[:2], "left_semi")
+    sent = frequent.select(KEYS[:2])
+    if frequent.limit(SENT_PAIRS + 1).count() <= SENT_PAIRS:
+        sent = F.broadcast(sent)
+    marks = (pairs.join(sent, KEYS[:2], "left_semi")
              .groupBy("shard").agg(F.collect_list(F.struct("place", "n")).alias("pairs")))
     longer = (index.join(marks, "shard").mapInArrow(_longer, "n int, " + ", ".join(f"{k} long" for k in KEYS))
               .groupBy(*KEYS).agg(F.sum("n").alias("a")).where(F.col("a") >= least))
