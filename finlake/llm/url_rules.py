@@ -43,6 +43,24 @@ def url_tokens() -> F.Column:
                   f" transform({words.format('path')}, w -> concat('/', w))))")
 
 
+def telling_tokens(pages: DataFrame, support: float) -> DataFrame:
+    """The ``tokens`` worth mining, as ``token``: frequent, and found with a policy and without one.
+
+    No rule with another token could be both mined and used. Of tokens that occur in
+    exactly the same rows one is enough; else a popular URL with a long path would have
+    FP-growth list every subset of its words. Rows are told apart by their tokens'
+    hashes: two sums and a count. There are at most (tokens per row) / ``support``.
+    """
+    places = F.xxhash64("tokens")
+    found = (pages.select(F.explode("tokens").alias("token"), F.col("ruled").isNotNull().alias("labelled"),
+                          F.shiftrightunsigned(places, 33).alias("high"), places.bitwiseAND((1 << 31) - 1).alias("low"))
+             .groupBy("token").agg(F.count("*").alias("n"), F.sum("high").alias("high"), F.sum("low").alias("low"),
+                                   F.max("labelled").alias("with"), F.min("labelled").alias("always")))
+    least = pages.agg((F.count("*") * support).alias("least"))
+    frequent = found.join(F.broadcast(least), F.col("n") >= F.col("least")).where("with AND NOT always")
+    return frequent.groupBy("n", "high", "low").agg(F.min("token").alias("token")).select("token")
+
+
 def mine_rules(pages: DataFrame, support: float = 0.002, confidence: float = 0.9, known: float = 1 / 3) -> DataFrame:
     """Rules (tokens, verdict, confidence) from rows with ``tokens`` and, where a policy fits, its ``rule`` and ``ruled``.
 
@@ -53,7 +71,11 @@ def mine_rules(pages: DataFrame, support: float = 0.002, confidence: float = 0.9
     from more than one policy. What a single policy says ends where that policy ends.
     """
     labels = F.array(F.lit("=0"), F.concat(F.lit("=1"), "ruled"), F.concat(F.lit("=2"), "rule"))
-    items = pages.select(F.when(F.col("ruled").isNull(), F.col("tokens")).otherwise(F.concat("tokens", labels)).alias("items"))
+    labels = F.when(F.col("ruled").isNull(), F.array().cast("array<string>")).otherwise(labels)
+    telling = F.broadcast(telling_tokens(pages, support).withColumn("item", F.col("token")))
+    items = (pages.select(F.monotonically_increasing_id().alias("row"), labels.alias("labels"), "tokens")
+             .select("row", "labels", F.explode_outer("tokens").alias("token")).join(telling, "token", "left").groupBy("row").agg(F.collect_list("item").alias("told"), F.first("labels").alias("labels"))
+             .select(F.concat("told", "labels").alias("items")))
     sets = FPGrowth(itemsCol="items", minSupport=support).fit(items).freqItemsets.selectExpr(
         "array_sort(filter(items, i -> i NOT LIKE '=%')) AS tokens", "array_contains(items, '=0') AS labelled",
         "substring(get(filter(items, i -> i LIKE '=1%'), 0), 3) AS verdict", "exists(items, i -> i LIKE '=2%') AS single", "freq")
