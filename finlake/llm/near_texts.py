@@ -162,6 +162,6 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", thr
     found = classes(texts.select("id", "copies"), compare_tiles(tiles(sets, "root", "size"), _jaccard(threshold)))
     copies = join_groups(signed.select(F.col("id").alias("own"), "digest", "digest2"), texts.select("id", "digest", "digest2"), "digest", "digest2")
     linked = join_groups(copies, found, "id").select(F.col("own").alias("id"), "class_id", "n_links")
-    return (docs.select("id").join(linked, "id", "left")
-            .select(F.col("id").alias(id), F.expr("coalesce(class_id, id)").alias("class_id"),
-                    F.expr("coalesce(n_links, 0)").alias("n_links"), F.expr("coalesce(class_id = id, true)").alias("kept")))
+    wordless = docs.where(F.expr(r"id IS NULL OR NOT coalesce(text rlike '[^\\x20\\x09-\\x0D]', false)"))
+    return linked.union(wordless.select("id", "id", F.lit(0).cast("long"))).select(
+        F.col("id").alias(id), "class_id", "n_links", F.expr("coalesce(class_id = id, true)").alias("kept"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ MISSED = 1e-6
 NODE_ROWS = 1024  # vectors that agree in one sample of bits, on average
 
 
+@cache
 def rotation(size: int) -> np.ndarray:
     """Orthonormal columns that turn vectors of ``size`` into CODE_BITS dimensions or more."""
     rng = np.random.Generator(np.random.PCG64(size))
@@ -38,16 +40,12 @@ def rotation(size: int) -> np.ndarray:
 
 def _code(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Add the signs of the rotated vectors as bytes, and the correction factors."""
-    turns: dict[int, np.ndarray] = {}
     for frame in frames:
         codes, factors = [], []
         for vector in frame["vector"]:
-            turn = turns.setdefault(len(vector), None)
-            if turn is None:
-                turn = turns[len(vector)] = rotation(len(vector))
             unit = np.asarray(vector, np.float64)
             unit = unit / np.abs(unit).max()
-            turned = turn @ (unit / np.linalg.norm(unit))
+            turned = rotation(len(vector)) @ (unit / np.linalg.norm(unit))
             codes.append(np.packbits(turned > 0).tobytes())
             factors.append(np.abs(turned).sum() / math.sqrt(len(turned)))
         yield frame.assign(code=codes, factor=factors)
@@ -76,8 +74,9 @@ def near_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "embeddin
     without an id link with nothing. Equal vectors are compared once, for all.
     """
     rows = rows.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    sound = rows.where("id IS NOT NULL AND size(vector) > 0 AND exists(vector, x -> x <> 0)"
-                       " AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))")
+    usable = F.coalesce(F.expr("id IS NOT NULL AND size(vector) > 0 AND exists(vector, x -> x <> 0)"
+                               " AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))"), F.lit(False))
+    sound = rows.where(usable)
     units = stored(sound.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
                         .mapInPandas(_code, "vector array<double>, id long, copies long, code binary, factor double"))
     bits = max(1, round(math.log2(max(2, units.count() / NODE_ROWS))))
@@ -126,6 +125,6 @@ def near_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "embeddin
     hashed = F.xxhash64("vector").alias("hash")
     copies = sound.select("*", hashed).join(units.select("vector", hashed, F.col("id").alias("unit")), ["hash", "vector"])
     linked = join_groups(copies, found.withColumnRenamed("id", "unit"), "unit")
-    return (rows.select("id").join(linked.select("id", "n_links", "class_id"), "id", "left")
-            .select(F.col("id").alias(id), F.expr("coalesce(n_links, 0)").alias("n_links"),
-                    F.expr("coalesce(class_id, id)").alias("component_id"), F.expr("coalesce(class_id = id, true)").alias("kept")))
+    alone = rows.where(~usable).select("id", F.lit(0).cast("long"), "id")
+    return linked.select("id", "n_links", "class_id").union(alone).select(
+        F.col("id").alias(id), "n_links", F.col("class_id").alias("component_id"), F.expr("coalesce(class_id = id, true)").alias("kept"))
