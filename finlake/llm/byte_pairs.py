@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 KEPT_FRAGMENTS = 500_000  # remembered per worker; then the memory starts afresh
+KEPT_COUNTS = 1_000_000  # the same where only numbers of tokens are remembered
 TEXT_AT_ONCE = 1 << 20  # characters whose new fragments are merged together
 LONG_PIECE = 200  # bytes; longer pieces are merged with a heap, one by one
 
@@ -73,6 +74,7 @@ class Vocabulary:
         self.never = len(pairs)
         self.specials = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.known: dict[str, bytes] = {}
+        self.counts: dict[str, int] = {}
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """When each pair of ids is merged; ``never`` if it isn't."""
@@ -142,8 +144,8 @@ class Vocabulary:
                         heapq.heappush(waiting, (found, k, ids[k], ids[after[k]]))
         return [i for i in ids if i >= 0]
 
-    def learn(self, fragments: list[str]) -> None:
-        """Encode new fragments and remember their ids."""
+    def merge_fragments(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all fragments, one after another, and where each fragment's begin (and the last one's end)."""
         words, owner = [], []
         for n, fragment in enumerate(fragments):
             if fragment[1:].isalpha() and (fragment[0] == " " or fragment[0].isalpha()):
@@ -168,9 +170,28 @@ class Vocabulary:
             more = self.merge_long(data[begins[b]:begins[b] + lengths[b]].tobytes())
             ids, at = np.append(ids, more), np.append(at, np.full(len(more), begins[b]))
         order = np.argsort(at, kind="stable")
-        ids, owner = ids[order].astype("<u4").tobytes(), owner[at[order]]
-        cuts = (np.searchsorted(owner, np.arange(len(fragments) + 1)) * 4).tolist()
-        self.known.update(zip(fragments, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
+        return ids[order], np.searchsorted(owner[at[order]], np.arange(len(fragments) + 1))
+
+    def learn(self, fragments: list[str]) -> None:
+        """Encode new fragments and remember their ids."""
+        ids, cuts = self.merge_fragments(fragments)
+        data, cuts = ids.astype("<u4").tobytes(), (cuts * 4).tolist()
+        self.known.update(zip(fragments, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+
+    def count(self, texts: list[str]) -> list[int]:
+        """How many tokens each text has. Only the numbers of fragments are remembered, and no ids are joined."""
+        parts, specials = [], []
+        for text in texts:
+            found = [m.span() for m in self.specials.finditer(text)]
+            cuts = [0, *(x for span in found for x in span), len(text)]
+            parts.append([f for a, b in zip(cuts[::2], cuts[1::2]) for f in FRAGMENTS.findall(text, a, b)] if found else FRAGMENTS.findall(text))
+            specials.append(len(found))
+        if len(self.counts) > KEPT_COUNTS:
+            self.counts.clear()
+        if new := list(set().union(*parts) - self.counts.keys()):
+            self.counts.update(zip(new, np.diff(self.merge_fragments(new)[1]).tolist()))
+        find = self.counts.__getitem__
+        return [sum(map(find, own), more) for own, more in zip(parts, specials)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
@@ -253,3 +274,8 @@ def encode(df: DataFrame, text: str, ids: str, vocabulary: SharedVocabulary) ->
 def decode(df: DataFrame, ids: str, text: str, vocabulary: SharedVocabulary) -> DataFrame:
     """Replace the column ``ids``, as ``encode`` makes it, by its ``text``."""
     return _map(df, ids, text, T.StringType(), pa.string(), vocabulary, "decode")
+
+
+def count(df: DataFrame, text: str, tokens: str, vocabulary: SharedVocabulary) -> DataFrame:
+    """Replace the column ``text`` by ``tokens``, the number of ids that ``encode`` would give: long, 0 for null texts."""
+    return _map(df.fillna("", [text]), text, tokens, T.LongType(), pa.int64(), vocabulary, "count")

@@ -22,8 +22,7 @@ def shared_vocabulary(spark: SparkSession, path: str | None = None) -> byte_pair
 
 def with_token_counts(docs: DataFrame, vocabulary: byte_pairs.SharedVocabulary) -> DataFrame:
     """(doc_id, n_tokens); a null text has none."""
-    coded = byte_pairs.encode(docs.select("doc_id", "text"), "text", "ids", vocabulary)
-    return coded.select("doc_id", F.expr("cast(octet_length(ids) / 4 AS long)").alias("n_tokens"))
+    return byte_pairs.count(docs.select("doc_id", "text"), "text", "n_tokens", vocabulary)
 
 
 def near_duplicate_texts(spark: SparkSession, base: str) -> DataFrame:
