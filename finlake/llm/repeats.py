@@ -1,12 +1,12 @@
 """Removal of passages that earlier documents already hold.
 
 A window of words that begins in an earlier document too is removed wherever it
-occurs again. Windows are found by doubling: windows of half the length come first,
-and only where one of them recurs in another document are windows of the full length
-built and compared. A full window needs just one of its halves looked up, the one
-with the smallest hash, which is the same in every copy of the window; neighbouring
-windows mostly share it, so about a quarter of all positions are exchanged. Rows
-whose whole text came before need no windows at all.
+occurs again. Windows are found by doubling: short windows come first, and only where
+one of them recurs in another document is one of twice its length built and compared,
+until the full length is reached or nothing recurs. A window needs just one of its
+halves looked up, the one with the smallest hash, which is the same in every copy of
+the window; neighbouring windows mostly share it, so about a quarter of all positions
+are exchanged. Rows whose whole text came before need no windows at all.
 """
 
 from __future__ import annotations
@@ -25,6 +25,15 @@ from finlake.llm.words import Words, sliced_words
 from finlake.session import stored
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+SHORTEST = 6  # words; windows are doubled from at least this length on
+
+
+def lengths(window: int) -> list[int]:
+    """The lengths that doubling goes through, at least the half and the whole of ``window``."""
+    found = [(window + 1) // 2, window]
+    while found[0] >= 2 * SHORTEST:
+        found.insert(0, (found[0] + 1) // 2)
+    return found
 
 
 def chosen_halves(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,13 +52,26 @@ def chosen_halves(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np
     return starts, at[starts], halves
 
 
+def _recurring(batch: pa.RecordBatch, row: int, to: int, words: Words) -> np.ndarray:
+    """Whether a window that recurs elsewhere begins at each word, by the rows' ``places``."""
+    seen = np.zeros(len(words.hashes) + 1, bool)
+    mine = batch.column("places").slice(row, to - row)
+    places = mine.flatten().to_numpy() + np.repeat(words.first[:-1], mine.value_lengths().fill_null(0).to_numpy())
+    seen[np.minimum(places, len(words.hashes))] = True
+    return seen
+
+
 def _halves(window: int):
+    """The halves by which windows are looked up; with ``places``, those whose own halves recur."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys = batch.column("id").to_numpy(), batch.column("key").to_numpy()
-            for row, _, words in sliced_words(batch.column("text")):
+            for row, to, words in sliced_words(batch.column("text")):
                 _, at, halves = chosen_halves(words, window)
                 at = np.unique(at)
+                if "places" in batch.schema.names:
+                    starts, quarters, _ = chosen_halves(words, (window + 1) // 2)
+                    at = at[_recurring(batch, row, to, words)[quarters[np.searchsorted(starts, at)]]]
                 own = words.row[at]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[own + row]), pa.array(keys[own + row]), pa.array(halves[at].view(np.int64)),
@@ -61,14 +83,10 @@ def _windows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column("places").is_valid())
-            ids, marks = batch.column("id").to_numpy(), batch.column("places")
+            ids = batch.column("id").to_numpy()
             for row, to, words in sliced_words(batch.column("text")):
-                seen = np.zeros(len(words.hashes) + 1, bool)
-                mine = marks.slice(row, to - row)
-                places = mine.flatten().to_numpy() + np.repeat(words.first[:-1], mine.value_lengths().to_numpy())
-                seen[np.minimum(places, len(words.hashes))] = True
                 starts, at, _ = chosen_halves(words, window)
-                starts = starts[seen[at]]
+                starts = starts[_recurring(batch, row, to, words)[at]]
                 own = words.row[starts]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[own + row]), pa.array(words.windows(window)[starts].view(np.int64)),
@@ -116,12 +134,18 @@ def _later_copies(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, copies: DataFrame, window: int) -> DataFrame:
-    """Per id, the places of half windows that another text holds as well."""
-    halves = docs.selectExpr("id", "text", "xxhash64(text) AS key").mapInArrow(_halves(window), "id long, key long, half long, place int")
-    shared = (halves.groupBy("half").agg(F.min("key").alias("least"), F.max("key").alias("most"))
-              .where("least < most").select("half"))
-    return (join_groups(halves.select("id", "half", "place"), shared, "half")
-            .groupBy("id").agg(F.collect_list("place").alias("places")).join(copies, "id", "left_anti"))
+    """Per id, the places of half windows that another text holds as well, found by doubling."""
+    texts, places = docs.selectExpr("id", "text", "xxhash64(text) AS key"), None
+    for longer in lengths(window)[1:]:
+        left = texts if places is None else texts.join(places, "id")
+        halves = left.mapInArrow(_halves(longer), "id long, key long, half long, place int")
+        shared = (halves.groupBy("half").agg(F.min("key").alias("least"), F.max("key").alias("most"))
+                  .where("least < most").select("half"))
+        places = stored(join_groups(halves.select("id", "half", "place"), shared, "half")
+                        .groupBy("id").agg(F.collect_list("place").alias("places")))
+        if places.isEmpty():
+            break
+    return places.join(copies, "id", "left_anti")
 
 
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", window: int = 13) -> DataFrame:
@@ -138,7 +162,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
     whole = docs.select([F.col(f"`{c}`").cast("long").alias(new) if new == "id" else F.col(f"`{c}`").alias(new) for c, new in columns.items()])
     known = whole.select("id", "text").where("id IS NOT NULL AND text IS NOT NULL")
     copies = stored(_later_copies(known))
-    places = stored(_candidates(known, copies, window))
+    places = _candidates(known, copies, window)
     # both joins take all columns, so the texts are exchanged once for the two
     windows = whole.join(places, "id", "left").mapInArrow(_windows(window), "id long, hash long, hash2 int, place int")
     firsts = windows.groupBy("hash", "hash2").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")

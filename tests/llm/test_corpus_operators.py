@@ -68,18 +68,22 @@ def test_near_texts_equal_brute_force(docs):
     assert found == {i: (root[i], count[i], root[i] == i) for i in texts}
 
 
-def test_repeats_equal_brute_force(docs):
+@pytest.mark.parametrize("window", [13, 50, 27, 1000])  # none recurs at 1000
+def test_repeats_equal_brute_force(spark, docs, window):
+    passage = " ".join(f"w{n}" for n in range(90))
+    docs = docs.union(spark.createDataFrame([(5000 + n, f"{n} {passage[:430 + 5 * n]} {n}", "r", 7) for n in range(4)], DOCS))
     texts = {r.doc_id: r.text for r in docs.collect()}
     first, expected = {}, {}
     for i in sorted(texts):
         words = WORD.findall(texts[i] or "")
-        for k in range(len(words) - 12):
-            first.setdefault(tuple(words[k:k + 13]), i)
+        for k in range(len(words) - window + 1):
+            first.setdefault(tuple(words[k:k + window]), i)
     for i, text in texts.items():
         words = WORD.findall(text or "")
-        gone = {k + j for k in range(len(words) - 12) if first[tuple(words[k:k + 13])] < i for j in range(13)}
+        gone = {k + j for k in range(len(words) - window + 1) if first[tuple(words[k:k + window])] < i for j in range(window)}
         expected[i] = (len(words), len(gone), [w for k, w in enumerate(words) if k not in gone])
-    cleaned = repeats.remove_repeats(docs)
+    assert window == 1000 or any(gone for _, gone, _ in expected.values())
+    cleaned = repeats.remove_repeats(docs, window=window)
     assert cleaned.columns == [*docs.columns, "n_words", "n_removed"]
     rows = cleaned.collect()
     assert {r.doc_id: (r.n_words, r.n_removed, WORD.findall(r.text or "")) for r in rows} == expected
