@@ -106,7 +106,7 @@ def land_statement_payloads(payloads: DataFrame, *, first_year: int = 2017,
         *PAYLOAD_TEXT_COLUMNS, *periods)
 
 
-def _period_cells(columns: Sequence[str]) -> tuple[list[str], F.Column]:
+def period_cells(columns: Sequence[str]) -> tuple[list[str], F.Column]:
     """One ``array(named_struct(...))`` over the period columns, parsed in the JVM as a
     single expression (building it column by column from Python costs a call per part)."""
     periods = period_columns(columns)
@@ -153,24 +153,28 @@ def statement_cells(landed: DataFrame) -> DataFrame:
 
 
 def _long_cells(deduped: DataFrame) -> DataFrame:
-    periods, cells = _period_cells(deduped.columns)
+    _, cells = period_cells(deduped.columns)
     ids = [*STATEMENT_KEYS, "provider", "retrieved_at", *PAYLOAD_TEXT_COLUMNS]
     long = deduped.select(*ids, F.inline(cells))
     return long.filter(F.col("value").isNotNull()).select(
         *ids, "report_period", "year", "quarter", "period_key", "value")
 
 
+def measure_line(phrase: str, codes: Sequence[str]) -> str:
+    """SQL condition: whether a line counts for a measure, by its label or statement code."""
+    quoted = ", ".join("'" + c.replace("'", "''") + "'" for c in codes)
+    text = phrase.replace("'", "''")
+    return f"(contains(lower(item), '{text}') OR item_id IN ({quoted}))"
+
+
 def account_measures(silver: DataFrame,
                      rules: Mapping[str, tuple[str, Sequence[str]]] = ACCOUNT_RULES,
                      keys: Sequence[str] = GOLD_KEYS,
                      detail: Mapping[str, str] | None = None) -> DataFrame:
     """Per key, the largest value among the lines matching each measure's rule,
     plus the largest value of each ``detail`` statement code."""
-    def rule(phrase: str, codes: Sequence[str]) -> str:
-        quoted = ", ".join("'" + c.replace("'", "''") + "'" for c in codes)
-        text = phrase.replace("'", "''")
-        return f"max(CASE WHEN contains(lower(item), '{text}') OR item_id IN ({quoted}) THEN value END)"
-    aggs = [F.expr(rule(phrase, codes)).alias(name) for name, (phrase, codes) in rules.items()]
+    aggs = [F.expr(f"max(CASE WHEN {measure_line(phrase, codes)} THEN value END)").alias(name)
+            for name, (phrase, codes) in rules.items()]
     for name, code in (detail or {}).items():
         aggs.append(F.expr(f"max(CASE WHEN item_id = '{code}' THEN value END)").alias(name))
     return silver.groupBy(*keys).agg(*aggs)
@@ -189,16 +193,20 @@ def gold_ratios(silver: DataFrame,
     rounded half away from zero to two places. Rows without revenue and without
     total assets are dropped. ``detail`` codes are carried as extra columns.
     """
-    m = account_measures(silver, rules, detail=detail)
+    return ratios_of(account_measures(silver, rules, detail=detail), list(detail or {}))
+
+
+def ratios_of(measures: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The gold ratio rows of one row of measures per (ticker, period, report_period)."""
     ni, eq, ta = F.col("net_income"), F.col("total_equity"), F.col("total_assets")
     rev, tl, gp = F.col("net_revenue"), F.col("total_liabilities"), F.col("gross_profit")
-    return (m.filter(rev.isNotNull() | ta.isNotNull())
+    return (measures.filter(rev.isNotNull() | ta.isNotNull())
              .select(*GOLD_KEYS, *MEASURES,
                      _ratio(ni, eq, 100.0).alias("roe_pct"),
                      _ratio(ni, ta, 100.0).alias("roa_pct"),
                      _ratio(tl, eq).alias("debt_to_equity"),
                      _ratio(gp, rev, 100.0).alias("gross_margin_pct"),
-                     _ratio(ni, rev, 100.0).alias("net_margin_pct"), *list(detail or {})))
+                     _ratio(ni, rev, 100.0).alias("net_margin_pct"), *carried))
 
 
 def gold_ratios_zero_filled(silver: DataFrame,

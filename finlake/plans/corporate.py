@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from finlake.functions import to_instant, utc_date
 from finlake.operators import corporate as c
+from finlake.operators import dividends
 from finlake.operators import lookup
 from finlake.operators.statements import filter_equity_tickers
 from finlake.sources.tables import (
+    COMPANY_EVENTS,
     COMPANY_OVERVIEW,
     FETCH_ATTEMPTS,
     OFFICER_LISTS,
@@ -33,6 +35,26 @@ def fact_daily_prices(spark: SparkSession, base: str) -> DataFrame:
     return c.fact_daily_prices(read_table(spark, base, PRICE_BARS))
 
 
+def dividend_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """Announced cash dividends per ticker and ex-date, with the newest terms that can be read."""
+    return dividends.dividend_calendar(read_table(spark, base, COMPANY_EVENTS))
+
+
+def unreadable_dividends(spark: SparkSession, base: str) -> DataFrame:
+    """Dividend announcements whose terms can't be read."""
+    return dividends.unreadable_dividends(read_table(spark, base, COMPANY_EVENTS))
+
+
+def dividend_adjustments(spark: SparkSession, base: str) -> DataFrame:
+    """By how much later price fetches lowered earlier closes at each ex-date."""
+    return dividends.dividend_adjustments(read_table(spark, base, PRICE_BARS), read_table(spark, base, COMPANY_EVENTS))
+
+
+def unadjusted_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Closes as they were traded, and a total-return index, for every equity ticker."""
+    return dividends.unadjusted_prices(read_table(spark, base, PRICE_BARS), dividend_calendar(spark, base))
+
+
 def price_lookback(spark: SparkSession, base: str, as_of: date = DEFAULT_PRICE_AS_OF,
                    years: int = 5) -> DataFrame:
     """Daily bars in the lookback window ending on ``as_of``."""

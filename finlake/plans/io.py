@@ -13,7 +13,7 @@ from finlake.plans.statements import LANDED_STATEMENTS_SQL, gold_financial_ratio
 from finlake.session import is_directory, new_output_dir, stored, work_dir
 from finlake.sources import scans, sinks
 from finlake.sources.tables import COMPANY_OVERVIEW, LISTING_FEED, PRICE_BARS, STATEMENT_PAYLOADS, read_table, table_path
-from finlake.streaming import latest_prices
+from finlake.streaming import gold_ratios, latest_prices
 
 BRONZE_STATEMENT_PARTITIONS = ("statement_type", "period", "fetch_date")
 BRONZE_CORPORATE_PARTITIONS = ("dataset", "fetch_date")
@@ -116,19 +116,23 @@ def decode_nested_text(spark: SparkSession, base: str) -> DataFrame:
                    .filter(F.ltrim(F.col("raw")).startswith("{")))
 
 
+def _streamed(spark: SparkSession, base: str, name: str, start, read) -> DataFrame:
+    """Run a stream over one input table to completion and read its result table."""
+    out_root, source = new_output_dir(spark, f"streamed-{name}"), table_path(base, name)
+    schema = read_table(spark, base, name).schema
+    folder, glob = (source, None) if is_directory(spark, source) else source.rsplit("/", 1)
+    start(spark, folder, schema, out_root, f"{out_root}/checkpoint", glob=glob).awaitTermination()
+    return read(spark, out_root)
+
+
 def stream_latest_prices(spark: SparkSession, base: str) -> DataFrame:
     """Run the latest-bar stream over the price fetches to completion and read the result table."""
-    out_root = new_output_dir(spark, "latest_prices")
-    source = table_path(base, PRICE_BARS)
-    schema = read_table(spark, base, PRICE_BARS).schema
-    if is_directory(spark, source):
-        query = latest_prices.start_latest_prices(spark, source, schema, out_root, f"{out_root}/checkpoint")
-    else:
-        parent, name = source.rsplit("/", 1)
-        query = latest_prices.start_latest_prices(spark, parent, schema, out_root, f"{out_root}/checkpoint",
-                                                  glob=name)
-    query.awaitTermination()
-    return latest_prices.read_latest_prices(spark, out_root)
+    return _streamed(spark, base, PRICE_BARS, latest_prices.start_latest_prices, latest_prices.read_latest_prices)
+
+
+def stream_gold_ratios(spark: SparkSession, base: str) -> DataFrame:
+    """Run the gold-ratio stream over the statement responses to completion and read the gold table."""
+    return _streamed(spark, base, STATEMENT_PAYLOADS, gold_ratios.start_gold_ratios, gold_ratios.read_gold_ratios)
 
 
 LOAD_CSV_TABLE_SQL = "SELECT * FROM listing_feed"

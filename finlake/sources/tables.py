@@ -14,6 +14,7 @@ RATIO_SNAPSHOTS = "ratio_snapshots"
 PRICE_BARS = "price_bars"
 FETCH_ATTEMPTS = "fetch_attempts"
 METRIC_PAGES = "metric_pages"
+COMPANY_EVENTS = "company_events"
 PLACE_NAMES = "place_names"
 
 INPUT_TABLES = (
