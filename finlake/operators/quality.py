@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 
 from finlake.functions import period_columns, period_label, round2
 from finlake.operators.statements import filter_equity_tickers
+from finlake.operators.universe import canonical_ticker
 
 FLAG_WORDS = ("market_cap", "profit", "income")
 KEY_NULL_COLUMNS = (("pct_null_roe", "roe_pct"), ("pct_null_roa", "roa_pct"),
@@ -51,6 +52,32 @@ def table_counts(tables: Mapping[str, DataFrame], ticker_columns: Mapping[str, s
     return _union(rows)
 
 
+# Names under which tables keep their ticker, first match first.
+TICKER_NAMES = ("ticker", "symbol", "mã ck", "ma_ck", "mack", "stock_code", "code", "stock")
+
+
+def ticker_column(df: DataFrame) -> str:
+    """The column that holds a table's tickers, whatever its case and outer white space; KeyError if there is none."""
+    names = {c.strip().lower(): c for c in reversed(df.columns)}
+    for name in TICKER_NAMES:
+        if name in names:
+            return names[name]
+    raise KeyError(f"no ticker column among {df.columns}")
+
+
+def ticker_completeness(tables: Mapping[str, DataFrame], listings: str) -> DataFrame:
+    """Per ticker found anywhere and per table, the table's rows with it; ``listed`` if the table ``listings`` has any.
+
+    Each table is counted in one pass and only counts are exchanged.
+    """
+    counts = _union([df.select(canonical_ticker(F.col(f"`{ticker_column(df)}`")).alias("ticker")).where("ticker <> ''")
+                     .groupBy("ticker").agg(F.count("*").alias("n")).withColumn("table_name", F.lit(name)) for name, df in tables.items()])
+    per_table = counts.groupBy("ticker").agg(*[
+        F.sum(F.when(F.col("table_name") == name, F.col("n")).otherwise(0)).alias(name) for name in tables])
+    cells = F.array(*[F.struct(F.lit(name).alias("table_name"), F.col(name).alias("n_rows")) for name in tables])
+    return per_table.select("ticker", F.inline(cells), (F.col(listings) > 0).alias("listed")).select("ticker", "table_name", "n_rows", "listed")
+
+
 def coverage_reconciliation(dim: DataFrame, financials: DataFrame, ratios: DataFrame) -> DataFrame:
     """How many dimension tickers have statement facts and provider ratios, and how many lack each."""
     d = dim.select("ticker").distinct()

@@ -21,7 +21,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finlake.functions import blank_to_null, is_blank_or_nan, strip_ws
+from finlake.functions import blank_to_null, is_blank_or_nan, strip_ws, to_instant, utc_date
+from finlake.session import stored
 
 # Recognised exchanges, tested as substrings of the upper-cased raw value in this order.
 EXCHANGES = ("HOSE", "HNX", "UPCOM")
@@ -230,25 +231,65 @@ def ticker_list(spark, text: str) -> DataFrame:
 LOG = logging.getLogger("finlake.universe")
 
 
-def union_sources(loaders: Sequence[tuple[str, Callable[[], DataFrame]]]) -> DataFrame | None:
-    """Stack listing sources in order, tagging each row with its source position.
+def read_sources(loaders: Sequence[tuple[str, Callable[[], DataFrame]]]) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Read each listing source whole; returns the rows by source, and what went wrong by failed source.
 
-    A source whose loader fails (missing files, unreadable schema) contributes
-    nothing and is logged; the others still load. None when every source failed.
+    A source may fail when it is opened or only while its rows are read (a damaged file).
+    So its rows are stored here, before any of them is merged, and the others go on.
     """
-    out = None
-    for position, (name, load) in enumerate(loaders):
+    found, failed = {}, {}
+    for name, load in loaders:
         try:
-            df = load()
-            df.schema
+            found[name] = stored(load())
         except Exception as err:
             LOG.warning("listing source %s failed: %s", name, err)
-            continue
-        tagged = df.withColumn("source_position", F.lit(position))
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+            failed[name] = f"{type(err).__name__}: {err}".splitlines()[0]
+    return found, failed
+
+
+def union_sources(loaders: Sequence[tuple[str, Callable[[], DataFrame]]]) -> DataFrame | None:
+    """Stack listing sources in order, tagging each row with its source position.
+
+    A source that fails contributes nothing and is logged. None when every source failed.
+    """
+    found, out = read_sources(loaders)[0], None
+    for position, (name, _) in enumerate(loaders):
+        if name in found:
+            tagged = found[name].withColumn("source_position", F.lit(position))
+            out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
     return out
 
 
+LISTING_FIELDS = "source_name string, symbol string, exchange string, organ_name string, isin string, listing_date date, retrieved_at timestamp, ordinal long"
+
+
+def profiles_as_listings(overview: DataFrame) -> DataFrame:
+    """Company profiles in the shape of listing rows, as the source ``profiles``; they know no ISIN or listing date."""
+    return overview.select(F.lit("profiles").alias("source_name"), F.col("ticker").alias("symbol"), F.col("exchange_kbs").alias("exchange"),
+                           F.col("organ_name_vci").alias("organ_name"), to_instant("retrieved_at").alias("retrieved_at"))
+
+
+def merged_universe(listings: DataFrame) -> DataFrame:
+    """One row per ticker and exchange over all sources, each field from the newest row that knows it.
+
+    Takes rows with the columns of LISTING_FIELDS, of which all but the first three may
+    be missing or null. Rows without a source, a ticker or a recognised exchange are
+    dropped. Equal times go to the greater ordinal; rows without an ordinal lose. A
+    company is known from its earliest listing date, else from the day it was first seen.
+    """
+    typed = [field.split() for field in LISTING_FIELDS.split(", ")]
+    rows = listings.select(*[(F.col(name) if name in listings.columns else F.lit(None)).cast(kind).alias(name) for name, kind in typed])
+    known = normalize_listings(rows).withColumn("source_name", blank_to_null("source_name")).where("source_name IS NOT NULL")
+    newest = lambda value: F.max(F.when(value.isNotNull(), F.struct("retrieved_at", "ordinal", value.alias("value"))))["value"]
+    name = F.when(~is_blank_or_nan("organ_name"), strip_ws("organ_name"))
+    merged = known.groupBy("ticker", "exchange").agg(
+        newest(name).alias("name"), newest(clean_isin("isin")).alias("isin"),
+        F.coalesce(F.min("listing_date"), utc_date(F.min("retrieved_at"))).alias("valid_from"),
+        F.countDistinct("source_name").alias("n_sources"))
+    return merged.select(stable_company_id().alias("company_id"), "ticker", "exchange", F.coalesce("name", "ticker").alias("company_name"),
+                         "isin", "valid_from", "n_sources")
+
+
 def ticker_changes(history: DataFrame) -> DataFrame:
     """Company ids used with more than one distinct ticker."""
     return (history.groupBy("company_id").agg(F.countDistinct("ticker").alias("n_tickers"))

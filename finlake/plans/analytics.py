@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from finlake.operators import analytics as a
-from finlake.operators import geo
+from finlake.operators import geo, market
 from finlake.plans.corporate import (
     DIM_LATEST_CTE,
     PRICES_CTE,
@@ -32,6 +32,21 @@ def latest_period(spark: SparkSession, base: str) -> DataFrame:
     return latest(spark, base)
 
 
+def sector_peer_ranks(spark: SparkSession, base: str) -> DataFrame:
+    """Every company's latest ratios with their rank and median in its sector."""
+    return market.sector_peer_ranks(gold_financial_ratios(spark, base), dim_company(spark, base))
+
+
+def roe_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Share returns in the year after reporting, by fifths of return on equity."""
+    return market.roe_backtest(gold_financial_ratios(spark, base), fact_daily_prices(spark, base))
+
+
+def return_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """Correlations of the daily returns of every two companies."""
+    return market.return_correlations(a.daily_returns(fact_daily_prices(spark, base)))
+
+
 def attached(spark: SparkSession, base: str) -> DataFrame:
     return a.attach_net_income(ratio_view(spark, base), gold_financial_ratios(spark, base))
 

@@ -17,7 +17,10 @@ from finlake.plans.statements import (
     silver_financials,
 )
 from finlake.sources.tables import (
+    COMPANY_EVENTS,
     INPUT_TABLES,
+    LISTING_FEED,
+    PLACE_NAMES,
     PRICE_BARS,
     RATIO_SNAPSHOTS,
     STATEMENT_PAYLOADS,
@@ -32,6 +35,12 @@ def table_counts(spark: SparkSession, base: str) -> DataFrame:
     return q.table_counts(read_tables(spark, base), TICKER_COLUMN, {"company_overview": "sector_vci"})
 
 
+def ticker_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Which raw tables hold data on every ticker, and how many rows."""
+    names = [name for name in (*INPUT_TABLES, COMPANY_EVENTS) if name != PLACE_NAMES]
+    return q.ticker_completeness(read_tables(spark, base, names), LISTING_FEED)
+
+
 def coverage_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Dimension tickers with and without statement facts and provider ratios."""
     return q.coverage_reconciliation(dim_company(spark, base), gold_financial_ratios(spark, base),

@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from finlake.operators import universe as u
-from finlake.sources.tables import LISTING_FEED, read_table
+from finlake.sources.tables import COMPANY_OVERVIEW, LISTING_FEED, read_table
 
 # Clock and history start used when a run is given none.
 DEFAULT_NOW = datetime(2026, 9, 1, tzinfo=timezone.utc)
@@ -71,6 +71,13 @@ def identifier_timeline(spark: SparkSession, base: str, company_id: str | None =
     return u.identifier_timeline(identifier_history(spark, base), company_id)
 
 
+def merged_universe(spark: SparkSession, base: str) -> DataFrame:
+    """One company universe from the listing feed and the company profiles; a table that can't be read is skipped."""
+    return u.merged_universe(u.union_sources([
+        (LISTING_FEED, lambda: _feed(spark, base)),
+        (COMPANY_OVERVIEW, lambda: u.profiles_as_listings(read_table(spark, base, COMPANY_OVERVIEW)))]))
+
+
 def ticker_worklist(spark: SparkSession, base: str) -> DataFrame:
     """The tickers a collection run works through."""
     return u.ticker_worklist(_feed(spark, base))
