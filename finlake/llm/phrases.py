@@ -27,7 +27,8 @@ from pyspark.sql.window import Window
 from finlake.llm.words import hash_words, mix, row_slices, text_bytes, word_spans
 from finlake.session import stored
 
-SHARD_WORDS = 2_000_000  # a shard ends after the row with which it reaches this number
+SHARD_WORDS = 1_000_000  # a shard ends after the row with which it reaches this number
+ROWS_AT_ONCE = 1 << 17  # rows of phrases handed to Spark together
 LONGEST = 5  # words in a phrase
 SENT_PAIRS = 500_000  # frequent pairs that are sent to every executor whole; more are exchanged with the shards' pairs
 KEYS = [f"word{k}" for k in range(LONGEST)]
@@ -67,7 +68,7 @@ def pack(later: np.ndarray) -> bytes:
 
 def unpack(data: bytes, size: int) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(data, 4 * size, "zstd", asbytes=True), np.uint8).reshape(4, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<i4").ravel(), dtype=np.int64)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<i4").ravel(), dtype=np.int32)
 
 
 class ShardIndex:
@@ -75,7 +76,7 @@ class ShardIndex:
 
     def __init__(self, later: np.ndarray, counts: np.ndarray):
         self.later = later  # the place of the suffix that begins a word later
-        self.word = np.concatenate([np.full(len(later) - counts.sum(), -1), np.repeat(np.arange(len(counts)), counts)])
+        self.word = np.repeat(np.arange(-1, len(counts), dtype=np.int32), np.concatenate([[len(later) - counts.sum()], counts]))
 
     def step_left(self, phrase: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Put every word before every phrase that it precedes.
@@ -87,7 +88,7 @@ class ShardIndex:
         rest = phrase[self.later]
         live = allowed & (rest >= 0) & (self.word >= 0)
         begins = live & ((np.diff(self.word, prepend=-2) != 0) | (np.diff(rest, prepend=-2) != 0))
-        number = np.where(live, np.cumsum(begins) - 1, -1)
+        number = np.where(live, np.cumsum(begins, dtype=np.int32) - 1, -1)
         return number, np.flatnonzero(begins), np.bincount(number[live], minlength=int(begins.sum()))
 
     def spell(self, at: np.ndarray, keys: np.ndarray, size: int) -> list[np.ndarray]:
@@ -165,14 +166,18 @@ def _opened(batch: pa.RecordBatch) -> Iterator[tuple[dict, ShardIndex, np.ndarra
         yield row, ShardIndex(unpack(row["later"].as_py(), row["size"].as_py()), counts), keys
 
 
+def _rows(names: list[str], columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(columns[0]), ROWS_AT_ONCE):
+        yield pa.RecordBatch.from_arrays([pa.array(c[at:at + ROWS_AT_ONCE]) for c in columns], names)
+
+
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, index, keys in _opened(batch):
             _, begins, sizes = index.step_left(index.word, index.word >= 0)
-            words = index.spell(begins, keys, 2)[:2]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(begins), row["shard"].as_py())), pa.array(begins.astype(np.int32)), pa.array(sizes.astype(np.int32)),
-                 *map(pa.array, words)], ["shard", "place", "n", *KEYS[:2]])
+            shard = np.broadcast_to(row["shard"].as_py(), len(begins))
+            yield from _rows(["shard", "place", "n", *KEYS[:2]],
+                             [shard, begins.astype(np.int32), sizes.astype(np.int32), *index.spell(begins, keys, 2)[:2]])
 
 
 def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,8 +192,7 @@ def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             phrase, _, _ = index.step_left(index.word, frequent)
             for size in range(3, LONGEST + 1):
                 phrase, begins, sizes = index.step_left(phrase, frequent)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(sizes.astype(np.int32)), *map(pa.array, index.spell(begins, keys, size))], ["n", *KEYS])
+                yield from _rows(["n", *KEYS], [sizes.astype(np.int32), *index.spell(begins, keys, size)])
 
 
 def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 100) -> DataFrame:
