@@ -232,22 +232,46 @@ def union_as_text(frames: Sequence[DataFrame]) -> DataFrame:
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# Parts of a page that hold no elements, and rows and cells as a parser reads them: an
+# attribute may lack a value or hold any text in quotes, and end tags may be left out.
+_NO_ELEMENTS = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
+_ATTRIBUTE = r"""[^\s=>/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"']++))?+"""
+_ROW_WITH_ID = (rf"""(?is)<tr(?:[\s/]++(?!id[\s=>/]){_ATTRIBUTE})*+[\s/]++id(?=[\s=>/])(?:"[^"]*+"|'[^']*+'|[^"'>])*+>"""
+                r"(.*?)(?=</tr\b|<tr[\s>/]|</table\b|\z)")
+_CELL = r"""(?is)<td(?=[\s>/])(?:"[^"]*+"|'[^']*+'|[^"'>])*+>(.*?)(?=</td\b|<t[dh][\s>/]|\z)"""
+_ENTITY = r"&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[a-z]+;|[^&]+|&"
+ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&nbsp;": "\u00a0"}
+
+
+def _decoded(c: Column) -> Column:
+    """Text with numbered and the most common named character references replaced."""
+    def one(part: Column) -> Column:
+        digits = F.regexp_extract(part, "^&#[xX]?([0-9a-fA-F]+)", 1)
+        code = F.when(part.rlike("^&#[xX]"), digits).when(part.startswith("&#"), F.hex(digits.try_cast("long")))
+        found = F.when(F.length(code) <= 6, F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"))
+        for name, character in ENTITIES.items():
+            found = found.when(part == name, F.lit(character))
+        return F.coalesce(found, part)
+    return F.when(c.contains("&"), F.array_join(F.transform(F.regexp_extract_all(c, F.lit(_ENTITY), F.lit(0)), one), "")).otherwise(c)
+
+
 def _cell_text(c: Column) -> Column:
     no_tags = F.regexp_replace(c, r"<[^>]*>", "")
-    return F.regexp_replace(no_tags, r"^\s+|\s+$", "")
+    return F.regexp_replace(_decoded(no_tags), r"^[\s\u00a0]+|[\s\u00a0]+$", "")
 
 
 def page_metrics(pages: DataFrame, metrics: Sequence[tuple[str, str]] = PAGE_METRICS) -> DataFrame:
     """EPS, P/E, P/B and BVPS from quote pages with HTTP status 200, one row per page.
 
-    Rows are ``<tr>`` elements with an id and at least two cells. The first
+    Rows are ``<tr>`` elements with an id and at least two cells, outside comments and
+    scripts; end tags may be missing and characters written as references. The first
     cell's text picks the metric (first label it contains, case-sensitive);
     the second cell, without commas, is the value, null when blank or not a
     number. The last row for a metric wins, even when its value is null.
     """
     ok = pages.filter(F.col("http_status") == 200)
-    rows = F.regexp_extract_all(F.col("html"), F.lit(r"(?is)<tr\s[^>]*\bid\s*=[^>]*>(.*?)</tr>"), F.lit(1))
-    cells = F.transform(rows, lambda r: F.regexp_extract_all(r, F.lit(r"(?is)<td\b[^>]*>(.*?)</td>"), F.lit(1)))
+    rows = F.regexp_extract_all(F.regexp_replace("html", _NO_ELEMENTS, ""), F.lit(_ROW_WITH_ID), F.lit(1))
+    cells = F.transform(rows, lambda r: F.regexp_extract_all(r, F.lit(_CELL), F.lit(1)))
     usable = F.filter(cells, lambda cs: F.size(cs) >= 2)
 
     def label_of(cs):

@@ -213,11 +213,14 @@ def merge_overview(vci: DataFrame, kbs: DataFrame, failed: DataFrame,
                    keys: Sequence[str] = ("ticker", "fetch_date")) -> DataFrame:
     """Set two providers' profiles side by side, columns suffixed by provider.
 
-    ``failed`` lists the keys on which either provider raised an error; those
-    records fail as a whole. A provider with no data (but no error) leaves its
-    columns null.
+    Gives one row per key: of several profiles of one provider, the newest by
+    ``retrieved_at`` counts, where the sides have that column. ``failed`` lists the keys
+    on which either provider raised an error; those records fail as a whole. A provider
+    with no data (but no error) leaves its columns null.
     """
     def suffixed(df, sfx):
+        if "retrieved_at" in df.columns:
+            df = newest_per_key(df, keys).drop("retrieved_at")
         return df.select(*keys, *[F.col(c).alias(f"{c}_{sfx}") for c in df.columns if c not in keys])
     merged = suffixed(vci, "vci").join(suffixed(kbs, "kbs"), list(keys), "full_outer")
     return merged.join(failed.select(*keys).distinct(), list(keys), "left_anti")

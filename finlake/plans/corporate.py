@@ -115,19 +115,19 @@ def union_officers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_overview(spark: SparkSession, base: str) -> DataFrame:
-    """Two providers' profiles side by side per ticker and fetch day.
+    """Two providers' profiles side by side, one row per ticker and fetch day with the newest of each.
 
     A profile fetch on which either provider logged an error fails as a whole.
     """
     overview = read_table(spark, base, COMPANY_OVERVIEW).withColumn(
         "fetch_date", utc_date(to_instant("retrieved_at")))
-    keys = ("ticker", "fetch_date")
+    keys = ("ticker", "fetch_date", "retrieved_at")
     vci = c.drop_empty_rows(c.split_provider_columns(overview, "vci", keys), keep=keys)
     kbs = c.drop_empty_rows(c.split_provider_columns(overview, "kbs", keys), keep=keys)
     attempts = read_table(spark, base, FETCH_ATTEMPTS)
     failed = (attempts.filter((F.col("dataset") == "overview") & F.col("error").isNotNull())
                       .select("ticker", utc_date(to_instant("retrieved_at")).alias("fetch_date")))
-    return c.merge_overview(vci, kbs, failed, keys)
+    return c.merge_overview(vci, kbs, failed, keys[:2])
 
 
 def ownership_structure(spark: SparkSession, base: str) -> DataFrame:
@@ -310,12 +310,14 @@ vci AS (
          history_vci, prev_insight_vci
   FROM ov WHERE coalesce(organ_name_vci, CAST(market_cap_vci AS VARCHAR), sector_vci, icb_code_lv2_vci,
                          icb_code_lv4_vci, history_vci, prev_insight_vci) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, fetch_date ORDER BY retrieved_at DESC) = 1
 ),
 kbs AS (
   SELECT ticker, fetch_date, tax_id_kbs, address_kbs, phone_kbs, email_kbs, website_kbs, ceo_name_kbs,
          exchange_kbs, charter_capital_kbs, established_year_kbs
   FROM ov WHERE coalesce(tax_id_kbs, address_kbs, phone_kbs, email_kbs, website_kbs, ceo_name_kbs, exchange_kbs,
                          CAST(charter_capital_kbs AS VARCHAR), established_year_kbs) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, fetch_date ORDER BY retrieved_at DESC) = 1
 ),
 failed AS (
   SELECT DISTINCT ticker, CAST(CAST(retrieved_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS fetch_date

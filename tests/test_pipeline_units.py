@@ -166,6 +166,27 @@ def test_page_metrics_edge_rows(spark):
     assert (r.ticker, r.eps, r.pe, r.pb, r.bvps) == ("ABC", 1250.0, None, 2.5, None)
 
 
+@pytest.mark.parametrize("row, eps", [
+    ("<tr data-id='x'><td>EPS</td><td>1</td></tr>", None),
+    ("<tr id><td>EPS</td><td>1</td></tr>", 1.0),
+    ("<TR class=a ID = 'x' ><TD>EPS</TD><td>1</td></TR>", 1.0),
+    ("<tr title='see id=3'><td>EPS</td><td>1</td></tr>", None),
+    ("<tr title='a > b' id=x><td>EPS</td><td title='>'>1</td></tr>", 1.0),
+    ("<!-- <tr id='x'><td>EPS</td><td>1</td></tr> -->", None),
+    ("<script>'<tr id=x><td>EPS</td><td>1</td></tr>'</script>", None),
+    ("<tr id=x><td>E&#80;&#x53;</td><td>&nbsp;1&#44;250&nbsp;</td></tr>", 1250.0),
+    ("<tr id=x><td>EPS<td>1<tr><td>EPS<td>2", 1.0),
+    ("<tr id=x><th>EPS</th><td>EPS</td></tr>", None),
+    ("<tr id=x><td>EPS</td><td>1 &lt; 2</td></tr>", None),
+    ("<track id=x><td>EPS</td><td>1</td></tr>", None),
+])
+def test_page_rows_are_read_as_html(spark, row, eps):
+    # made-up markup for the test
+    page = spark.createDataFrame([(1, "a", None, 200, f"<table>{row}</table>")],
+                                 "page_id bigint, ticker string, fetched_at timestamp, http_status int, html string")
+    assert b.page_metrics(page).first().eps == eps
+
+
 def test_risk_return_documented_example(spark):
     prices = spark.createDataFrame([("AAA", i, c) for i, c in enumerate([100.0, 110.0, 99.0, 108.9])],
                                    "ticker string, time int, close double")
@@ -257,5 +278,8 @@ def test_overview_merge_fails_records_with_errors_and_keeps_one_sided(spark):
     failed = spark.createDataFrame([("BBB", "d1")], "ticker string, fetch_date string")
     got = {r.ticker: (r.name_vci, r.address_kbs) for r in c.merge_overview(vci, kbs, failed, keys).collect()}
     assert got == {"AAA": ("Alpha", "addr"), "CCC": (None, "addr3")}
+    twice = lambda side, name: spark.createDataFrame(
+        [("AAA", "d1", f"2026-07-0{n}T00:00:00+00:00", f"{side}{n}") for n in (1, 2)], f"ticker string, fetch_date string, retrieved_at string, {name} string")
+    assert list(map(tuple, c.merge_overview(twice("v", "name"), twice("k", "address"), failed, keys).collect())) == [("AAA", "d1", "v2", "k2")]
     one = c.union_officers(vci.select("ticker", "name"), None)
     assert {r._officer_source for r in one.collect()} == {"vci"}
