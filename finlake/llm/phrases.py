@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,7 +30,7 @@ from finlake.session import stored
 SHARD_WORDS = 1_000_000  # a shard ends after the row with which it reaches this number
 ROWS_AT_ONCE = 1 << 17  # rows of phrases handed to Spark together
 LONGEST = 5  # words in a phrase
-SENT_PAIRS = 500_000  # frequent pairs that are sent to every executor whole; more are exchanged with the shards' pairs
+SENT_PAIRS = 500_000  # frequent pairs that are sent to every executor whole; more are joined with the shards' pairs
 KEYS = [f"word{k}" for k in range(LONGEST)]
 
 # Texts are read with A-Z in lower case and every mark that ends a piece as a new line.
@@ -180,19 +180,43 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                              [shard, begins.astype(np.int32), sizes.astype(np.int32), *index.spell(begins, keys, 2)[:2]])
 
 
-def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, index, keys in _opened(batch):
-            change = np.zeros(len(index.word) + 1, np.int64)
-            pairs = row["pairs"].values
-            begins, sizes = (pairs.field(c).to_numpy() for c in ("place", "n"))
-            change[begins] += 1
-            np.add.at(change, begins + sizes, -1)
-            frequent = np.cumsum(change)[:-1] > 0
-            phrase, _, _ = index.step_left(index.word, frequent)
-            for size in range(3, LONGEST + 1):
-                phrase, begins, sizes = index.step_left(phrase, frequent)
-                yield from _rows(["n", *KEYS], [sizes.astype(np.int32), *index.spell(begins, keys, size)])
+class PairSet:
+    """Frequent pairs of words, few enough to be sent to every executor."""
+
+    def __init__(self, first: np.ndarray, second: np.ndarray):
+        self.words, codes = np.unique(np.concatenate([first, second]), return_inverse=True)
+        first, second = codes.reshape(2, -1)
+        self.pairs = np.sort(first * len(self.words) + second)
+
+    def held(self, first: np.ndarray, second: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Whether each pair of a shard's words is frequent; ``keys`` are those of the shard's words."""
+        code = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
+        known = self.words[code] == keys
+        pairs = code[first] * len(self.words) + code[second]
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return known[first] & known[second] & (self.pairs[at] == pairs)
+
+
+def _longer(sent: Broadcast | None):
+    """Count phrases of three words and more whose pairs are all frequent, by ``sent`` or by each shard's own ``pairs``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, index, keys in _opened(batch):
+                if sent is None:
+                    begins, sizes = (row["pairs"].values.field(c).to_numpy() for c in ("place", "n"))
+                else:
+                    _, begins, sizes = index.step_left(index.word, index.word >= 0)
+                    held = sent.value.held(index.word[begins], index.word[index.later[begins]], keys)
+                    begins, sizes = begins[held], sizes[held]
+                change = np.zeros(len(index.word) + 1, np.int32)
+                change[begins] += 1
+                np.add.at(change, begins + sizes, -1)
+                frequent = np.cumsum(change)[:-1] > 0
+                phrase, _, _ = index.step_left(index.word, frequent)
+                for size in range(3, LONGEST + 1):
+                    phrase, begins, sizes = index.step_left(phrase, frequent)
+                    yield from _rows(["n", *KEYS], [sizes.astype(np.int32), *index.spell(begins, keys, size)])
+    return run
 
 
 def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 100) -> DataFrame:
@@ -214,12 +238,15 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least
     index = shards.select("shard", "later", "size", "keys", "counts")
     pairs = index.mapInArrow(_pairs, "shard long, place int, n int, word0 long, word1 long")
     frequent = stored(pairs.groupBy(*KEYS[:2]).agg(F.sum("n").alias("a")).where(F.col("a") >= least))
-    sent = frequent.select(KEYS[:2])
-    if frequent.limit(SENT_PAIRS + 1).count() <= SENT_PAIRS:
-        sent = F.broadcast(sent)
-    marks = (pairs.join(sent, KEYS[:2], "left_semi")
-             .groupBy("shard").agg(F.collect_list(F.struct("place", "n")).alias("pairs")))
-    longer = (index.join(marks, "shard").mapInArrow(_longer, "n int, " + ", ".join(f"{k} long" for k in KEYS))
+    few = frequent.select(KEYS[:2]).limit(SENT_PAIRS + 1).toArrow()
+    sent = None
+    if 0 < len(few) <= SENT_PAIRS:
+        sent = docs.sparkSession.sparkContext.broadcast(PairSet(*(few.column(k).to_numpy() for k in KEYS[:2])))
+    else:  # each shard gets those of its own pairs that are frequent, at most one for each of its words
+        marks = (pairs.join(frequent.drop("a"), KEYS[:2], "left_semi")
+                 .groupBy("shard").agg(F.collect_list(F.struct("place", "n")).alias("pairs")))
+        index = index.join(marks, "shard")
+    longer = (index.mapInArrow(_longer(sent), "n int, " + ", ".join(f"{k} long" for k in KEYS))
               .groupBy(*KEYS).agg(F.sum("n").alias("a")).where(F.col("a") >= least))
     phrases = frequent.select(F.array(*KEYS[:2]).alias("keys"), "a").union(
         longer.select(F.expr(f"filter(array({', '.join(KEYS)}), k -> k <> 0)").alias("keys"), "a"))
