@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 from finlake.llm.words import hash_words, mix, row_slices, text_bytes, word_spans
 from finlake.session import stored
 
-SHARD_WORDS = 1_000_000  # a shard ends after the row with which it reaches this number
+SHARD_WORDS = 500_000  # a shard ends after the row with which it reaches this number
 ROWS_AT_ONCE = 1 << 17  # rows of phrases handed to Spark together
 LONGEST = 5  # words in a phrase
 SENT_PAIRS = 500_000  # frequent pairs that are sent to every executor whole; more are joined with the shards' pairs
