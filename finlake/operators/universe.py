@@ -6,9 +6,9 @@ failing the batch), reduced to the newest row per (ticker, exchange), given a
 stable company id, and merged into the master and identifier-history tables
 with whole-row upserts.
 
-Scale notes. The newest-row pick is a hash aggregate of ``max(struct(...))``
-per (ticker, exchange) with map-side partial aggregation - no sort, and a hot
-ticker is reduced on the map side before it is shuffled. Upserts are one anti
+Scale notes. The newest-row pick is an aggregate of ``max(struct(...))`` per
+(ticker, exchange) with map-side partial aggregation: a hot ticker is reduced
+on the map side before it is shuffled. Upserts are one anti
 join plus a union; the batch key check and the batch size are one-row
 aggregates.
 """
@@ -148,8 +148,8 @@ def backfill_names(listings: DataFrame, names: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row greatest in ``order`` (later columns break ties).
 
-    A hash aggregate of ``max(struct(order..., rest...))``: partial aggregation
-    shrinks hot keys before the shuffle and no sort is needed.
+    An aggregate of ``max(struct(order..., rest...))``: partial aggregation shrinks
+    hot keys before the shuffle.
     """
     cols = df.columns
     rest = [c for c in cols if c not in keys and c not in order]
