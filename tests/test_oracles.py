@@ -76,10 +76,11 @@ def test_matches_reference_sql(spark, sf001, plan, sql):
     assert_same_rows(plan(spark, sf001), sf001, sql)
 
 
-ODD_CASES = [c for c in CASES if c[0] in (
-    st.build_gold_ratios, un.build_company_universe, co.fact_daily_prices, co.dim_company_latest,
-    co.canonical_ratio_view, br.build_manifest, br.pending_work, an.latest_period, an.feature_snapshot,
-    an.daily_returns, an.asset_structure, an.geocode_addresses, qa.null_profile, qa.period_coverage)]
+# a plan without reference SQL is an error here, not a test that silently goes missing
+ODD_CASES = [(plan, dict(CASES)[plan]) for plan in (
+    un.build_company_universe, co.fact_daily_prices, co.dim_company_latest, co.merge_overview,
+    co.canonical_ratio_view, br.build_manifest, br.pending_work, an.daily_returns, an.geocode_addresses,
+    qa.null_profile, qa.period_coverage)]
 
 
 @pytest.mark.parametrize("plan,sql", ODD_CASES, ids=[p.__name__ for p, _ in ODD_CASES])
