@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, NumericType, StringType
 
 from finlake.functions import to_instant
-from finlake.operators.statements import filter_equity_tickers
+from finlake.operators.statements import MEASURES, RATIOS, filter_equity_tickers
 from finlake.operators.universe import latest_per_key
 
 PRICE_COLUMNS = ("ticker", "time", "open", "high", "low", "close", "volume", "retrieved_at")
@@ -37,9 +37,6 @@ FIRST_DIM_COLUMNS: Mapping[str, str] = {
     "address_kbs": "address",
     "phone_kbs": "phone",
     "website_kbs": "website",
-    "industry_vci": "industry",
-    "icb_name3_vci": "sector",
-    "ceo_kbs": "ceo",
 }
 
 # Provider ratio columns under the dashboard's canonical feature names.
@@ -251,6 +248,7 @@ SPLIT_TARGETS: Mapping[str, str] = {
     "shareholders": "dim_shareholders",
     "price_history": "fact_daily_prices",
     "ratio_summary": "fact_ratio_summary",
+    "financials": "fact_financials",
 }
 
 
@@ -268,6 +266,32 @@ def split_by_dataset(union: DataFrame, targets: Mapping[str, str] = SPLIT_TARGET
     return out
 
 
+def company_dossier(officers: DataFrame, shareholders: DataFrame, financials: DataFrame) -> DataFrame:
+    """Each company's newest major holders and officers, and its statement figures, in one long table.
+
+    Officers are those of each provider's newest fetch; people aren't matched between
+    providers. A column that one of the gold tables has dropped as empty reads as null.
+    Holders and officers equal in every column count once.
+    """
+    def lines(df: DataFrame, section: str, source: Column, name: Column, detail: Column, amount: Column) -> DataFrame:
+        return df.select("ticker", F.lit(section).alias("section"), source.cast("string").alias("source"), name.alias("name"),
+                         detail.alias("detail"), amount.alias("amount"))
+
+    def either(df: DataFrame, *names: str) -> Column:
+        return F.coalesce(*[_col_or_null(df, name, "string") for name in names])
+
+    held = newest_fetch_rows(shareholders.dropDuplicates(), ["ticker"])
+    people = newest_fetch_rows(officers.dropDuplicates(), ["ticker", "_officer_source"])
+    figures = ", ".join(f"struct('{c}' AS name, {c} AS amount)" for c in (*MEASURES, *RATIOS))
+    numbers = financials.select("ticker", "report_period", F.expr(f"inline(array({figures}))")).where("amount IS NOT NULL")
+    none = F.lit(None)
+    return (lines(held, "holder", none, either(held, "share_holder"), either(held, "update_date"),
+                  _col_or_null(held, "share_own_percent", "double"))
+            .unionByName(lines(people, "officer", F.col("_officer_source"), either(people, "officer_name", "name"),
+                               either(people, "officer_position", "position"), _col_or_null(people, "officer_own_percent", "double")))
+            .unionByName(lines(numbers, "financial", none, F.col("name"), F.col("report_period"), F.col("amount"))))
+
+
 
 def _literal_to_json(texts):
     """Python-literal dictionary text to JSON text; anything else gives null."""

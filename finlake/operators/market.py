@@ -7,11 +7,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finlake.functions import period_key_from_label
-from finlake.operators.statements import RATIOS
+from finlake.functions import period_key_from_label, to_instant
+from finlake.operators.corporate import newest_fetch_rows
+from finlake.operators.statements import RATIOS, filter_equity_tickers
 from finlake.operators.universe import latest_per_key
 
 NO_SECTOR = "Chưa phân loại"  # "not classified"
+WHOLE_MARKET = "ALL"
 BLOCK_COMPANIES = 256  # companies on either side of a group whose returns are compared together
 
 
@@ -54,6 +56,46 @@ def roe_backtest(gold: DataFrame, prices: DataFrame) -> DataFrame:
         F.count("*").alias("companies"), F.avg("roe_pct").alias("mean_roe"), F.avg("return").alias("mean_return"))
 
 
+def sector_indices(bars: DataFrame, dim: DataFrame) -> DataFrame:
+    """A share index per sector, and for the whole market as sector ALL, from 100 on.
+
+    Each day it grows by the mean return of the companies that have one, every company
+    counting the same. Closes come from each equity ticker's newest fetch; those that
+    aren't above 0 are left out, and the next return spans them.
+    """
+    newest = newest_fetch_rows(filter_equity_tickers(bars), ["ticker"]).dropDuplicates(["ticker", "time"])
+    closes = newest.where("close > 0 AND NOT isnan(close)").select("ticker", "time", "close")
+    before = F.lag("close").over(Window.partitionBy("ticker").orderBy("time"))
+    returns = closes.withColumn("return", F.col("close") / before - 1).where("return IS NOT NULL")
+    placed = (returns.join(dim.select("ticker", "sector_level1"), "ticker", "left")
+              .withColumn("sector", F.explode(F.array(F.coalesce("sector_level1", F.lit(NO_SECTOR)), F.lit(WHOLE_MARKET)))))
+    days = placed.groupBy("sector", "time").agg(F.count("*").alias("companies"), F.avg("return").alias("mean_return"))
+    # one row per sector and day is left; the product of growth factors is a sum of logarithms
+    growth = F.sum(F.log1p("mean_return")).over(Window.partitionBy("sector").orderBy("time").rowsBetween(Window.unboundedPreceding, 0))
+    return days.withColumn("level", 100 * F.exp(growth))
+
+
+def valuation_history(prices: DataFrame, ratios: DataFrame, lag_days: int = 30) -> DataFrame:
+    """Price/earnings ratio per company and day, from the latest quarter whose earnings were known.
+
+    ``prices`` are unadjusted closes in thousand VND, ``ratios`` provider ratios, of which
+    those over the last twelve months count, in their newest fetch. A quarter's earnings
+    are known ``lag_days`` after its last day. The ratio is null unless both the close and
+    the earnings are above 0.
+    """
+    year, quarter = F.col("year").try_cast("int"), F.col("quarter").cast("int")
+    earned = (ratios.where("ratio_type = 'RATIO_TTM' AND quarter IN (1, 2, 3, 4) AND eps IS NOT NULL AND NOT isnan(eps)")
+              .groupBy("ticker", year.alias("year"), quarter.alias("quarter"))
+              .agg(F.max(F.struct(to_instant("retrieved_at").alias("at"), "eps")).alias("newest")))
+    known = earned.select("ticker", F.expr(f"date_add(last_day(make_date(year, 3 * quarter, 1)), {lag_days})").alias("day"),
+                          F.struct(F.format_string("%d-Q%d", "year", "quarter").alias("report_period"), "newest.eps").alias("earnings"))
+    lined = prices.select("ticker", F.to_date("time").alias("day"), "time", "unadjusted_close").unionByName(known, allowMissingColumns=True)
+    upto = Window.partitionBy("ticker").orderBy("day", F.col("earnings").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    dated = lined.withColumn("latest", F.last("earnings", ignorenulls=True).over(upto)).where("earnings IS NULL")
+    return dated.select("ticker", "time", "unadjusted_close", "latest.report_period", "latest.eps").withColumn(
+        "pe", F.expr("CASE WHEN unadjusted_close > 0 AND eps > 0 THEN 1000 * unadjusted_close / eps END"))
+
+
 def correlate(days: list[np.ndarray], returns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Common days and correlations of every two series; nan where a series doesn't vary on them."""
     place = np.unique(np.concatenate(days), return_inverse=True)[1]

@@ -431,9 +431,12 @@ def isolation_forest(z: DataFrame, cols: Sequence[str] = Z_FEATURES, trees: int
     psi = min(max_samples, n)
     limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
     # Each company gets one seeded-hash rank per tree; the psi lowest form that tree's sample.
+    # About 4 * psi companies lie below the bound, and only these are sorted.
+    bound = min(-2 ** 63 + 2 ** 64 * 4 * psi // max(n, 1), 2 ** 63 - 1)
     ranked = (z.select("ticker", *cols)
               .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-              .withColumn("_h", F.xxhash64(F.lit(seed), F.col("tree"), F.col("ticker"))))
+              .withColumn("_h", F.xxhash64(F.lit(seed), F.col("tree"), F.col("ticker")))
+              .where(F.col("_h") <= bound))
     w = Window.partitionBy("tree").orderBy("_h", "ticker")
     sample = ranked.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi)
     feats = list(cols)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finlake.functions import (
@@ -74,6 +74,11 @@ GOLD_KEYS = ("ticker", "period", "report_period")
 GOLD_COLUMNS = GOLD_KEYS + MEASURES + RATIOS
 
 
+def document_id() -> Column:
+    """Id of the landed document that a statement row belongs to."""
+    return F.concat_ws("_", *STATEMENT_KEYS, utc_compact(to_instant("retrieved_at")))
+
+
 def land_statement_payloads(payloads: DataFrame, *, first_year: int = 2017,
                             provider_priority: Sequence[str] = PROVIDER_PRIORITY,
                             source_name: str = STATEMENTS_SOURCE_NAME,
@@ -100,7 +105,7 @@ def land_statement_payloads(payloads: DataFrame, *, first_year: int = 2017,
     landed = keyed.join(choice, [*request, "_rank", "_neg_t"], "left_semi")
     return landed.select(
         *STATEMENT_KEYS, "provider", "retrieved_at", "fetch_date",
-        F.concat_ws("_", *STATEMENT_KEYS, utc_compact(ts)).alias("document_id"),
+        document_id().alias("document_id"),
         F.lit(source_name).alias("source_name"),
         F.lit(source_url).alias("source_url"),
         *PAYLOAD_TEXT_COLUMNS, *periods)
@@ -231,3 +236,40 @@ def gold_ratios_zero_filled(silver: DataFrame,
                           ratio(tl, eq).alias("debt_to_equity"),
                           ratio(gp, rev, 100.0).alias("gross_margin_pct"),
                           ratio(ni, rev, 100.0).alias("net_margin_pct")))
+
+
+def gold_lineage(silver: DataFrame, rules: Mapping[str, tuple[str, Sequence[str]]] = ACCOUNT_RULES) -> DataFrame:
+    """For every measure in the gold ratio table, the statement line and document it was taken from.
+
+    ``candidates`` counts the lines that match the measure's rule and ``lowest`` is the
+    smallest of them: a gap to ``value`` hints at a line matched by mistake. Of several
+    lines with the measure's value the newest counts, then the first by statement type,
+    code and label. One aggregate finds the lines of all measures.
+    """
+    line = silver.withColumn("line", F.struct(
+        (~F.isnan("value")).alias("is_number"), (-F.col("value")).alias("negated"), (-F.unix_micros(to_instant("retrieved_at"))).alias("age"),
+        "statement_type", "item_id", "item", "provider", "retrieved_at"))
+    aggs = []
+    for name, (phrase, codes) in rules.items():
+        match = measure_line(phrase, codes)
+        aggs.append(F.expr(f"struct('{name}' AS measure, max(CASE WHEN {match} THEN value END) AS value, count_if({match}) AS candidates,"
+                           f" min(CASE WHEN {match} THEN value END) AS lowest, min(CASE WHEN {match} THEN line END) AS line)").alias(name))
+    found = line.groupBy(*GOLD_KEYS).agg(*aggs).where("net_revenue.value IS NOT NULL OR total_assets.value IS NOT NULL")
+    return (found.select(*GOLD_KEYS, F.inline(F.array(*rules))).where("value IS NOT NULL")
+            .select("ticker", "period", "report_period", "measure", "value", "candidates", "lowest", "line.statement_type",
+                    "line.item_id", "line.item", "line.provider", "line.retrieved_at")
+            .withColumn("document_id", document_id()))
+
+
+def balance_sheet_check(silver: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """Whether each reported balance sheet's assets equal its liabilities and equity, within ``tolerance`` VND.
+
+    Sheets that lack one of the three totals are left out.
+    """
+    total = lambda code: F.max(F.when(F.col("item_id") == code, F.col("value")))
+    sheets = silver.where("statement_type = 'balance_sheet' AND item_id IN ('270', '300', '400')").groupBy(
+        "ticker", "period", "provider", "retrieved_at", "report_period").agg(
+        total("270").alias("total_assets"), total("300").alias("total_liabilities"), total("400").alias("total_equity"))
+    gap = F.col("total_assets") - F.col("total_liabilities") - F.col("total_equity")
+    return sheets.dropna(subset=["total_assets", "total_liabilities", "total_equity"]).withColumn("gap", gap).withColumn(
+        "balanced", F.abs("gap") <= tolerance)

@@ -12,10 +12,11 @@ from finlake.plans.corporate import (
     dim_company,
     fact_daily_prices,
     ratio_view,
+    unadjusted_prices,
 )
 from finlake.operators.statements import GOLD_COLUMNS
 from finlake.plans.statements import gold_financial_ratios, gold_with_detail
-from finlake.sources.tables import PLACE_NAMES, read_table
+from finlake.sources.tables import PLACE_NAMES, PRICE_BARS, RATIO_SNAPSHOTS, read_table
 
 
 def latest_with_detail(spark: SparkSession, base: str) -> DataFrame:
@@ -47,6 +48,16 @@ def return_correlations(spark: SparkSession, base: str) -> DataFrame:
     return market.return_correlations(a.daily_returns(fact_daily_prices(spark, base)))
 
 
+def sector_indices(spark: SparkSession, base: str) -> DataFrame:
+    """Daily share index of every sector and of the whole market."""
+    return market.sector_indices(read_table(spark, base, PRICE_BARS), dim_company(spark, base))
+
+
+def valuation_history(spark: SparkSession, base: str) -> DataFrame:
+    """Price/earnings ratio of every company on every trading day, by what was published then."""
+    return market.valuation_history(unadjusted_prices(spark, base), read_table(spark, base, RATIO_SNAPSHOTS))
+
+
 def attached(spark: SparkSession, base: str) -> DataFrame:
     return a.attach_net_income(ratio_view(spark, base), gold_financial_ratios(spark, base))
 
@@ -191,9 +202,7 @@ def company_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def company_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Latest KPIs, rating, DCF value, Z-score zone and price risk per company."""
-    lp = latest(spark, base)
-    return a.company_scorecard(lp, a.kpi_snapshot(lp), a.credit_rating(lp), a.dcf_valuation(lp),
-                               altman(spark, base), risk(spark, base))
+    return a.company_scorecard(latest_with_detail(spark, base), dim_company(spark, base), risk(spark, base))
 
 
 RETURNS_CTE = PRICES_CTE + """,

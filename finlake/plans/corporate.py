@@ -12,6 +12,9 @@ from finlake.operators import corporate as c
 from finlake.operators import dividends
 from finlake.operators import lookup
 from finlake.operators.statements import filter_equity_tickers
+from finlake.plans.statements import gold_financial_ratios
+from finlake.session import new_output_dir
+from finlake.sources.sinks import export_parquet
 from finlake.sources.tables import (
     COMPANY_EVENTS,
     COMPANY_OVERVIEW,
@@ -136,7 +139,9 @@ def ownership_structure(spark: SparkSession, base: str) -> DataFrame:
 
 
 def corporate_datasets(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The datasets that the gold layer is split from; financials are the gold ratio rows."""
     return {
+        "financials": gold_financial_ratios(spark, base),
         "overview": read_table(spark, base, COMPANY_OVERVIEW),
         "shareholders": read_table(spark, base, SHAREHOLDER_LISTS),
         "officers": read_table(spark, base, OFFICER_LISTS),
@@ -158,6 +163,15 @@ def people_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
                               {"officers": "dim_officers", "shareholders": "dim_shareholders"})
 
 
+def company_dossier(spark: SparkSession, base: str) -> DataFrame:
+    """Write the gold tables of officers, shareholders and statement figures, and read each
+    company's newest holders, officers and all its figures from them."""
+    gold_dir = new_output_dir(spark, "dossier")
+    tables = people_tables(spark, base) | {"fact_financials": gold_financial_ratios(spark, base)}
+    written = {name: spark.read.parquet(export_parquet(df, f"{gold_dir}/{name}")) for name, df in tables.items()}
+    return c.company_dossier(written["dim_officers"], written["dim_shareholders"], written["fact_financials"])
+
+
 def split_by_dataset(spark: SparkSession, base: str) -> DataFrame:
     """Route the corporate union into gold tables; one summary row per table.
 
@@ -182,11 +196,12 @@ def build_gold_layer(spark: SparkSession, base: str) -> DataFrame:
 
     dim_company (newest profile per ticker), dim_officers and dim_shareholders
     (routed corporate rows without all-null columns), fact_daily_prices (newest
-    bar per ticker and day) and fact_ratio_summary (provider ratios).
+    bar per ticker and day), fact_ratio_summary (provider ratios) and fact_financials
+    (statement measures and ratios).
     """
     union = cleaned_corporate_union(spark, base)
     routed = c.split_by_dataset(union, {"officers": "dim_officers", "shareholders": "dim_shareholders",
-                                        "ratio_summary": "fact_ratio_summary"})
+                                        "ratio_summary": "fact_ratio_summary", "financials": "fact_financials"})
     tables = {"dim_company": dim_company(spark, base), **routed,
               "fact_daily_prices": fact_daily_prices(spark, base)}
     rows = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(

@@ -48,6 +48,16 @@ def build_gold_ratios_zero_filled(spark: SparkSession, base: str) -> DataFrame:
     return statements.gold_ratios_zero_filled(statements.statement_cells(landed_statements(spark, base)))
 
 
+def gold_lineage(spark: SparkSession, base: str) -> DataFrame:
+    """The statement line and document behind every figure of the gold ratio table."""
+    return statements.gold_lineage(silver_financials(spark, base))
+
+
+def balance_sheet_check(spark: SparkSession, base: str) -> DataFrame:
+    """Every reported balance sheet against total assets = liabilities + equity."""
+    return statements.balance_sheet_check(silver_financials(spark, base))
+
+
 def top_roe_companies(spark: SparkSession, base: str, top_n: int = 10) -> DataFrame:
     """The ten company-periods with the highest return on equity, ties broken by key."""
     return lookup.top_by_metric(gold_financial_ratios(spark, base), "roe_pct", top_n)
