@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -42,6 +44,33 @@ def number_rows(df: DataFrame, group: str, order: Column, ties: Iterable[Column]
             .drop("_order", "_chunk", "_begin", "_place"))
 
 
+def add_next(rows: DataFrame, key: str, value: str, name: str, span_rows: int = 1024, most_spans: int = 8192) -> DataFrame:
+    """Add as ``name`` the ``value`` of the row that follows by ``key`` (a number); the last is followed by the first.
+
+    Rows fall into spans of about ``span_rows`` successive keys, bounded by quantiles, so
+    that gaps between keys don't matter. The first rows of each span also go to the span
+    before it, so each row moves once. There are never more than ``most_spans`` spans
+    (larger tables have larger ones), which bounds what is sent to all tasks. Rows with a
+    null key come first; rows with equal keys follow each other in no set order. An
+    existing column ``name`` is replaced.
+    """
+    rows = rows.drop(name)
+    spans = max(1, min(rows.count() // span_rows, most_spans))
+    cuts = rows.approxQuantile(key, [i / spans for i in range(1, spans)], 0.5 / spans) if spans > 1 else []
+    bounds = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+    at = F.coalesce(F.col(key).cast("double"), F.lit(-math.inf))
+    placed = Bucketizer(splits=bounds, inputCol="_at", outputCol="_span").transform(rows.withColumn("_at", at)).drop("_at")
+    firsts = placed.groupBy("_span").agg(F.min(F.struct(F.col(key).isNotNull(), key)).alias("_first"))
+    before = F.coalesce(F.lag("_span").over(Window.orderBy("_span")), F.max("_span").over(Window.partitionBy()))
+    guests = firsts.select(F.col(f"_first.{key}").alias("_key"), before.alias("_before"))
+    own = placed.join(F.broadcast(guests), F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+    seats = F.expr("if(_before IS NULL, array(struct(_span AS span, 0 AS guest)),"
+                   " array(struct(_span AS span, 0 AS guest), struct(_before AS span, 1 AS guest)))")
+    order = Window.partitionBy("_seat.span").orderBy("_seat.guest", key)
+    return (own.withColumn("_seat", F.explode(seats)).withColumn(name, F.lead(value).over(order))
+            .where("_seat.guest = 0").drop("_seat", "_span", "_before"))
+
+
 def map_groups(df: DataFrame, key: str, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply ``work`` to frames of many whole groups, sorted by ``key``.
 

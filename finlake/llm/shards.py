@@ -19,7 +19,8 @@ from pyspark.sql.window import Window
 
 from finlake.llm.frames import number_rows
 
-PARTS = 256  # parts of the table that are counted and permuted apart
+PARTS = 256  # parts of the table that are counted and permuted apart, at least
+PART_ROWS = 2 ** 18  # rows of a part, about, in larger tables
 
 
 def hypergeometric(rng: random.Random, good: int, bad: int, draws: int) -> int:
@@ -77,9 +78,10 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 1) -> DataFram
     rows = rows.drop("shard", "slot")
     whole = rows.select(F.struct("*").alias("row"), row_hash(rows, 3 * seed).alias("key"),
                         row_hash(rows, 3 * seed + 1).alias("first"), row_hash(rows, 3 * seed + 2).alias("second"))
-    parts = whole.withColumn("part", F.expr(f"pmod(key, {PARTS})"))
+    n_parts = max(PARTS, -(-rows.count() // PART_ROWS))
+    parts = whole.withColumn("part", F.expr(f"pmod(key, {n_parts})"))
     counted = {r["part"]: r["n"] for r in parts.groupBy("part").agg(F.count("*").alias("n")).collect()}
-    matrix = communication_matrix([counted.get(p, 0) for p in range(PARTS)], shards, seed)
+    matrix = communication_matrix([counted.get(p, 0) for p in range(n_parts)], shards, seed)
     ends = rows.sparkSession.createDataFrame(
         [(p, list(accumulate(sent))) for p, sent in enumerate(matrix)], "part bigint, ends array<bigint>")
     dealt = (parts.withColumn("place", F.row_number().over(Window.partitionBy("part").orderBy("first", "key")) - 1)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from finlake.llm import (byte_pairs, chat, fingerprints, language, length_batches, near_texts, near_vectors,
                          queries, repeats, shards, url_rules)
-from finlake.llm.frames import join_groups
+from finlake.llm.frames import add_next, join_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, row string, shard int"  # with columns whose names operators use themselves
@@ -161,6 +161,24 @@ def test_shards_are_exact_repeatable_and_uniform(spark, docs):
     assert shards.shuffle_into_shards(docs.limit(0), 4).count() == 0
 
 
+def test_shards_stay_exact_with_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(shards, "PART_ROWS", 3)
+    found = shards.shuffle_into_shards(spark.range(1003), 10).groupBy("shard").agg(F.count("*").alias("n"), F.max("slot").alias("last")).collect()
+    assert sorted((r.n, r.last) for r in found) == [(100, 99)] * 7 + [(101, 100)] * 3
+
+
+@pytest.mark.parametrize("span_rows", [1, 7, 1000])
+def test_next_row_across_gaps(spark, span_rows):
+    rng = random.Random(5)
+    keys = [-2 ** 62, *rng.sample(range(2 ** 53), 40), *range(10), 2 ** 60, 2 ** 60 + 1]
+    rows = spark.createDataFrame([(k, f"t{k}") for k in keys], "id long, text string").repartition(5)
+    found = {r.id: r.after for r in add_next(rows, "id", "text", "after", span_rows).collect()}
+    keys.sort()
+    assert found == {k: f"t{after}" for k, after in zip(keys, keys[1:] + keys[:1])}
+    assert add_next(rows.limit(0), "id", "text", "after").count() == 0
+    assert [tuple(r) for r in add_next(rows.where("id = 3"), "id", "text", "after").collect()] == [(3, "t3", "t3")]
+
+
 def test_hypergeometric_draws_have_the_right_mean_and_spread():
     rng = random.Random(1)
     drawn = np.array([shards.hypergeometric(rng, 30, 70, 20) for _ in range(20000)])
