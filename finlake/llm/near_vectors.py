@@ -28,7 +28,7 @@ from finlake.session import stored
 CODE_BITS = 256
 DEVIATIONS = 5.0  # half width of the confidence interval of an estimate
 MISSED = 1e-6
-NODE_ROWS = 1024  # vectors that agree in one sample of bits, on average
+NODE_ROWS = 256  # vectors that agree in one sample of bits, on average
 
 
 @cache
@@ -103,9 +103,12 @@ def near_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "embeddin
             width = turned.shape[1]
             code = np.stack([np.unpackbits(np.frombuffer(c, np.uint8))[:width] for c in frame["code"].to_numpy()[own]])
             factor = frame["factor"].to_numpy()[own]
-            signs = (code.astype(np.float32) * 2 - 1) / math.sqrt(width)
+            signs = code.astype(np.float32) * 2 - 1
             error = DEVIATIONS * np.sqrt((1 - factor ** 2) / factor ** 2 / max(1, width - 1))
-            a, b = np.nonzero(np.triu((signs @ turned.T) / factor[:, None] + error[:, None] >= threshold, 1))
+            # estimate + error >= threshold, with all factors on the side that has one value per row
+            least = ((threshold - error) * factor * math.sqrt(width)).astype(np.float32)
+            a, b = np.divmod(np.flatnonzero(signs @ turned.T >= least[:, None]), len(own))
+            a, b = a[a < b], b[a < b]
             # a pair counts where it meets first
             first = np.full(len(a), True)
             for sample in samples[:int(frame["meeting"].iloc[0])]:
