@@ -139,9 +139,7 @@ def ownership_structure(spark: SparkSession, base: str) -> DataFrame:
 
 
 def corporate_datasets(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """The datasets that the gold layer is split from; financials are the gold ratio rows."""
     return {
-        "financials": gold_financial_ratios(spark, base),
         "overview": read_table(spark, base, COMPANY_OVERVIEW),
         "shareholders": read_table(spark, base, SHAREHOLDER_LISTS),
         "officers": read_table(spark, base, OFFICER_LISTS),
@@ -151,10 +149,11 @@ def corporate_datasets(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def cleaned_corporate_union(spark: SparkSession, base: str) -> DataFrame:
-    """The silver corporate union: every dataset tagged, exact repeats and warrants removed."""
+    """The union that the gold layer is split from: every dataset tagged, exact repeats and
+    warrants removed. The dataset ``financials`` holds the gold ratio rows."""
     cleaned = {name: filter_equity_tickers(df.dropDuplicates())
                for name, df in corporate_datasets(spark, base).items()}
-    return c.corporate_union(cleaned)
+    return c.corporate_union(cleaned | {"financials": gold_financial_ratios(spark, base)})
 
 
 def people_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
