@@ -42,6 +42,7 @@ MASTER_COLUMNS = (
 )
 HISTORY_COLUMNS = ("company_id", "ticker", "exchange", "valid_from", "valid_to", "status",
                    "source_name", "retrieved_at")
+GATHERED_PARTS = 200  # the most that Spark's shuffle writes without sorting, unless configured otherwise
 HISTORY_KEY = ("company_id", "ticker", "exchange", "valid_from")
 
 
@@ -145,6 +146,17 @@ def backfill_names(listings: DataFrame, names: DataFrame) -> DataFrame:
     return joined.withColumn("company_name", company_name("_name", "ticker")).drop("_name")
 
 
+def gather_keys(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows by ``keys`` before an aggregate of structs or texts by them.
+
+    Such an aggregate sorts. Without this, each task first sorts all that it has read,
+    and compact files hold many rows. For keys with few rows each: these don't shrink
+    before the shuffle. Adaptive execution would join the parts to few large ones, so
+    their number is fixed.
+    """
+    return df.repartition(GATHERED_PARTS, *keys)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row greatest in ``order`` (later columns break ties).
 

@@ -34,6 +34,7 @@ from finlake.operators.statements import (
     period_cells,
     ratios_of,
 )
+from finlake.operators.universe import gather_keys
 from finlake.sources import sinks
 
 REQUEST_KEYS = (*GOLD_KEYS, "statement_type", "fetch_date")
@@ -42,10 +43,12 @@ REQUEST_KEYS = (*GOLD_KEYS, "statement_type", "fetch_date")
 def best_measures(payloads: DataFrame, first_year: int = 2017) -> DataFrame:
     """Per request and reported period, each measure of the best response; works on a stream or a batch.
 
-    Empty cells count too: they say that the response reports no such figure.
+    Empty cells count too: they say that the response reports no such figure. Each line
+    becomes a row per period, so lines are dealt to many tasks before that, those of a
+    response together.
     """
     fetched = to_instant("retrieved_at")
-    equity = filter_equity_tickers(payloads).where(fetched.isNotNull())
+    equity = gather_keys(filter_equity_tickers(payloads).where(fetched.isNotNull()), "ticker", "period", "statement_type", "retrieved_at")
     _, cells = period_cells(period_columns(payloads.columns, first_year))
     order = F.struct((-provider_rank("provider", PROVIDER_PRIORITY)).alias("preference"), F.unix_micros(fetched).alias("fetched"))
     lines = equity.select("ticker", "period", "statement_type", utc_date(fetched).alias("fetch_date"), order.alias("response"),
@@ -74,7 +77,7 @@ def start_gold_ratios(spark: SparkSession, source: str, schema: StructType, out_
 
 def read_gold_ratios(spark: SparkSession, out_root: str) -> DataFrame:
     """The gold ratio table as of the last finished micro-batch."""
-    changes = spark.read.parquet(f"{out_root}/changes")
+    changes = gather_keys(spark.read.parquet(f"{out_root}/changes"), *REQUEST_KEYS)
     current = changes.groupBy(*REQUEST_KEYS).agg(*[F.max(name).alias(name) for name in MEASURES])
     return ratios_of(current.groupBy(*GOLD_KEYS).agg(*[F.max(f"{name}.value").alias(name) for name in MEASURES]))
 

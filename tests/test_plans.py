@@ -3,6 +3,8 @@
 import re
 
 from finlake.plans import analytics, bronze, corporate, statements, universe
+from finlake.sources.tables import STATEMENT_PAYLOADS, read_table
+from finlake.streaming import gold_ratios
 
 
 def physical(df):
@@ -31,3 +33,11 @@ def test_ticker_lookups_push_the_filter_into_the_scan(spark, sf001):
 def test_price_fact_is_one_partial_aggregate_per_ticker_and_day(spark, sf001):
     text = physical(corporate.fact_daily_prices(spark, sf001))
     assert "partial_max" in text and "Window" not in text and "SortMergeJoin" not in text
+
+
+def sorts_what_it_reads(df):
+    return "Sort" in physical(df).rsplit("Exchange", 1)[1]
+
+
+def test_gold_ratio_stream_deals_lines_out_before_it_sorts(spark, sf001):
+    assert not sorts_what_it_reads(gold_ratios.best_measures(read_table(spark, sf001, STATEMENT_PAYLOADS)))
