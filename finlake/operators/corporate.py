@@ -4,10 +4,11 @@ Cleaning helpers for the silver union (exact dedup, null filling, empty rows
 and columns) and the gold split into the company dimension and the fact
 tables. "Newest fetch" picks compare ``retrieved_at`` as instants.
 
-Scale notes. Per-key newest picks are hash aggregates of ``max(struct(...))``
-(map-side partial aggregation, no sort). Price bars - the largest table, with
-one very active ticker - are reduced per (ticker, trading day), so a hot
-ticker spreads over its days instead of landing in one task. "Rows of the
+Scale notes. Per-key newest picks are aggregates of ``max(struct(...))``, which
+sort; partial aggregation shrinks hot keys before the shuffle. Price bars - the
+largest table, with one very active ticker - are shuffled by (ticker, trading
+day) first, so that no task sorts a whole part of the table, and a hot ticker
+spreads over its days instead of landing in one task. "Rows of the
 newest fetch" joins on (key, fetch instant): the hot key's rows hash by fetch
 time and spread too.
 """
@@ -26,7 +27,7 @@ from pyspark.sql.types import MapType, NumericType, StringType
 
 from finlake.functions import to_instant
 from finlake.operators.statements import MEASURES, RATIOS, filter_equity_tickers
-from finlake.operators.universe import latest_per_key
+from finlake.operators.universe import gather_keys, latest_per_key
 
 PRICE_COLUMNS = ("ticker", "time", "open", "high", "low", "close", "volume", "retrieved_at")
 
@@ -78,7 +79,7 @@ def newest_fetch_rows(df: DataFrame, keys: Sequence[str], ts_text: str = "retrie
 def fact_daily_prices(bars: DataFrame) -> DataFrame:
     """One bar per equity ticker and trading day, from the newest fetch that holds it."""
     equity = filter_equity_tickers(bars).select(*PRICE_COLUMNS)
-    return newest_per_key(equity, ["ticker", "time"]).select(*PRICE_COLUMNS)
+    return newest_per_key(gather_keys(equity, "ticker", "time"), ["ticker", "time"]).select(*PRICE_COLUMNS)
 
 
 def price_lookback(prices: DataFrame, as_of, years: int = 5) -> DataFrame:

@@ -39,5 +39,9 @@ def sorts_what_it_reads(df):
     return "Sort" in physical(df).rsplit("Exchange", 1)[1]
 
 
+def test_price_fact_deals_bars_out_before_it_sorts(spark, sf001):
+    assert not sorts_what_it_reads(corporate.fact_daily_prices(spark, sf001))
+
+
 def test_gold_ratio_stream_deals_lines_out_before_it_sorts(spark, sf001):
     assert not sorts_what_it_reads(gold_ratios.best_measures(read_table(spark, sf001, STATEMENT_PAYLOADS)))
