@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 
 from finlake.functions import period_columns, period_label, round2
 from finlake.operators.statements import filter_equity_tickers
-from finlake.operators.universe import canonical_ticker
+from finlake.operators.universe import canonical_ticker, gather_keys
 
 FLAG_WORDS = ("market_cap", "profit", "income")
 KEY_NULL_COLUMNS = (("pct_null_roe", "roe_pct"), ("pct_null_roa", "roa_pct"),
@@ -190,14 +190,15 @@ def statement_restatements(silver: DataFrame) -> DataFrame:
     Per (ticker, statement_type, period, provider, item_id, report_period):
     the number of fetches and of distinct values, the first and the last value
     by fetch time, when there is more than one distinct value. One aggregate
-    per cell key; the ordering key is the fetch instant.
+    per cell key, which has a row per fetch; the ordering key is the fetch instant.
     """
     keys = ["ticker", "statement_type", "period", "provider", "item_id", "report_period"]
     inst = F.unix_micros(F.col("retrieved_at").try_cast("timestamp"))
-    cells = silver.select(*keys, "retrieved_at", "value", inst.alias("_t"))
+    cells = gather_keys(silver.select(*keys, "retrieved_at", "value", inst.alias("_t")), *keys)
+    distinct = lambda c: F.size(F.array_distinct(F.collect_set(c))).cast("long")  # a set may hold NaN more than once
     agg = cells.groupBy(*keys).agg(
-        F.countDistinct("retrieved_at").alias("n_fetches"),
-        F.countDistinct("value").alias("n_values"),
+        distinct("retrieved_at").alias("n_fetches"),
+        distinct(F.col("value") + 0.0).alias("n_values"),  # -0.0 is 0.0
         F.min(F.struct("_t", "retrieved_at", "value")).alias("_first"),
         F.max(F.struct("_t", "retrieved_at", "value")).alias("_last"))
     return agg.filter(F.col("n_values") > 1).select(

@@ -2,7 +2,7 @@
 
 import re
 
-from finlake.plans import analytics, bronze, corporate, statements, universe
+from finlake.plans import analytics, bronze, corporate, quality, statements, universe
 from finlake.sources.tables import STATEMENT_PAYLOADS, read_table
 from finlake.streaming import gold_ratios
 
@@ -45,3 +45,8 @@ def test_price_fact_deals_bars_out_before_it_sorts(spark, sf001):
 
 def test_gold_ratio_stream_deals_lines_out_before_it_sorts(spark, sf001):
     assert not sorts_what_it_reads(gold_ratios.best_measures(read_table(spark, sf001, STATEMENT_PAYLOADS)))
+
+
+def test_restatements_shuffle_each_cell_once(spark, sf001):
+    text = physical(quality.statement_restatements(spark, sf001))
+    assert "Expand" not in text and text.index("Generate") > text.index("Exchange") and text.split("Generate")[0].count("Exchange") == 1
