@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from finlake.functions import to_instant
 from finlake.operators.corporate import PRICE_COLUMNS
 from finlake.operators.statements import filter_equity_tickers
+from finlake.operators.universe import gather_keys
 from finlake.sources import sinks
 
 BAR_VALUES = ("open", "high", "low", "close", "volume")
@@ -38,7 +39,7 @@ def _packed():
 
 def latest_bars(bars: DataFrame) -> DataFrame:
     """Newest-fetch bar per equity (ticker, time); works on a stream or a batch."""
-    equity = filter_equity_tickers(bars)
+    equity = gather_keys(filter_equity_tickers(bars), "ticker", "time")
     return equity.groupBy("ticker", "time").agg(F.max(_packed()).alias("_bar"))
 
 
@@ -72,7 +73,7 @@ def start_latest_prices(spark: SparkSession, source: str, schema: StructType, ou
 
 def read_latest_prices(spark: SparkSession, out_root: str) -> DataFrame:
     """The result table: per (ticker, time) the newest bar among all applied changes."""
-    changes = spark.read.parquet(f"{out_root}/changes")
+    changes = gather_keys(spark.read.parquet(f"{out_root}/changes"), "ticker", "time")
     packed = F.struct(F.col("_p"), F.col("_t"), F.col("retrieved_at"), *[F.col(c) for c in BAR_VALUES])
     best = changes.groupBy("ticker", "time").agg(F.max(packed).alias("_bar"))
     return best.select("ticker", "time", *[F.col(f"_bar.{c}").alias(c) for c in BAR_VALUES],

@@ -3,8 +3,8 @@
 import re
 
 from finlake.plans import analytics, bronze, corporate, quality, statements, universe
-from finlake.sources.tables import STATEMENT_PAYLOADS, read_table
-from finlake.streaming import gold_ratios
+from finlake.sources.tables import PRICE_BARS, STATEMENT_PAYLOADS, read_table
+from finlake.streaming import gold_ratios, latest_prices
 
 
 def physical(df):
@@ -43,6 +43,10 @@ def test_price_fact_deals_bars_out_before_it_sorts(spark, sf001):
     assert not sorts_what_it_reads(corporate.fact_daily_prices(spark, sf001))
 
 
+def test_latest_price_stream_deals_bars_out_before_it_sorts(spark, sf001):
+    assert not sorts_what_it_reads(latest_prices.latest_bars(read_table(spark, sf001, PRICE_BARS)))
+
+
 def test_gold_ratio_stream_deals_lines_out_before_it_sorts(spark, sf001):
     assert not sorts_what_it_reads(gold_ratios.best_measures(read_table(spark, sf001, STATEMENT_PAYLOADS)))
 
