@@ -145,4 +145,6 @@ def return_correlations(returns: DataFrame) -> DataFrame:
         return pd.DataFrame({"ticker_a": names[a], "ticker_b": names[b], "n_days": count[a, b],
                              "correlation": pd.Series(value, dtype=object).where(~np.isnan(value), None)})
 
-    return met.groupBy("low", "high").applyInPandas(compare, "ticker_a string, ticker_b string, n_days long, correlation double")
+    # the groups grow with the square of the blocks; so do the parts, as each task sorts all that it gets
+    dealt = met.repartition(blocks * (blocks + 1), "low", "high")
+    return dealt.groupBy("low", "high").applyInPandas(compare, "ticker_a string, ticker_b string, n_days long, correlation double")

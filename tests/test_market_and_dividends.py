@@ -140,6 +140,15 @@ def test_correlations_equal_those_of_each_pair(spark, monkeypatch, block):
     assert {(r.ticker_a, r.ticker_b): (r.n_days, r.correlation) for r in found.collect()} == expected
 
 
+def test_correlated_blocks_spread_over_more_tasks_as_they_grow(spark, monkeypatch):
+    """Else each task sorts a number of groups that grows with the square of the companies."""
+    monkeypatch.setattr(market, "BLOCK_COMPANIES", 1)
+    rows = [(f"T{n}", datetime(2024, 1, day), 0.01 * (n * day % 7)) for n in range(12) for day in range(1, 9)]
+    found = market.return_correlations(spark.createDataFrame(rows, "ticker string, time timestamp_ntz, daily_return double"))
+    tasks = found.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in tasks) == 66 and len(tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_merged_universe_takes_each_field_from_the_newest_row_that_knows_it(spark):
     at = lambda d: datetime(2026, 6, d)
     rows = [(" feed_a ", " aaa", "HNXIndex", "Old name", "vn01 ", date(2020, 5, 1), at(1), 1), ("feed_a", "AAA", "HNX", "nan", None, date(2021, 1, 1), at(3), 2),
