@@ -3,12 +3,13 @@
 The corpus is cut into shards of a few million words, and each shard gets an FM-index
 over word ids: the suffixes of its pieces in order, as the step from each suffix to
 the one a word later or earlier. Every phrase of k words is an interval of that order.
-Stepping all intervals one word to the left gives those of k + 1 words at once; the
-phrases that go on to the right are the parts of an interval. No text is read again.
+Stepping all intervals one word to the left gives those of k + 1 words at once. No text is read again.
 
-Counts are summed across shards. Pairs of words are counted first. A shard is then
-told which of its pairs are frequent, and lists only longer phrases made of those, so
-the many phrases that occur once are never exchanged.
+A shard lists the intervals of its longest phrases only, each once with its count, so
+there is at most one for each word of the corpus. A phrase ends before a word that is
+itself too rare to be part of a frequent one. Those that begin with the same two words
+meet in one task in order, where every shorter phrase is a stretch of neighbours whose
+counts are added up. Only frequent phrases leave that task.
 """
 
 from __future__ import annotations
@@ -24,14 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from finlake.llm.frames import number_rows
 from finlake.llm.words import hash_words, mix, row_slices, text_bytes, word_spans
 from finlake.session import stored
 
 SHARD_WORDS = 500_000  # a shard ends after the row with which it reaches this number
 ROWS_AT_ONCE = 1 << 17  # rows of phrases handed to Spark together
 LONGEST = 5  # words in a phrase
-SENT_PAIRS = 500_000  # frequent pairs that are sent to every executor whole; more are joined with the shards' pairs
-KEYS = [f"word{k}" for k in range(LONGEST)]
+SENT_PAIRS = 500_000  # pairs of a frequent word's key and number that are sent to every executor; more are joined with the shards' words
+PASSES = 2  # so many times the shards are read, each time for other first words; halves the disk that is needed at once
+COMMON = 0.02  # a word with a larger share of all words is very common
+NUMBERS = [f"word{k}" for k in range(LONGEST)]
 
 # Texts are read with A-Z in lower case and every mark that ends a piece as a new line.
 READ_AS = np.arange(256, dtype=np.uint8)
@@ -79,25 +83,34 @@ class ShardIndex:
         self.word = np.repeat(np.arange(-1, len(counts), dtype=np.int32), np.concatenate([[len(later) - counts.sum()], counts]))
 
     def step_left(self, phrase: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Put every word before every phrase that it precedes.
+        """Put every ``allowed`` word before every phrase that it precedes.
 
-        ``phrase`` numbers the phrase at the start of each suffix, or is -1. Returns the
-        same for the phrases that are a word longer, within ``allowed`` suffixes, and the
-        beginnings and sizes of their intervals.
+        ``phrase`` numbers the phrase at the start of each suffix, or is -1 where there is
+        none. Returns the same for the phrases that are a word longer, and the beginnings
+        and sizes of their intervals.
         """
         rest = phrase[self.later]
-        live = allowed & (rest >= 0) & (self.word >= 0)
-        begins = live & ((np.diff(self.word, prepend=-2) != 0) | (np.diff(rest, prepend=-2) != 0))
-        number = np.where(live, np.cumsum(begins, dtype=np.int32) - 1, -1)
-        return number, np.flatnonzero(begins), np.bincount(number[live], minlength=int(begins.sum()))
+        begins = allowed & ((np.diff(self.word, prepend=-2) != 0) | (np.diff(rest, prepend=-2) != 0))
+        number = np.where(allowed, np.cumsum(begins, dtype=np.int32) - 1, -1)
+        return number, np.flatnonzero(begins), np.bincount(number[allowed], minlength=int(begins.sum()))
 
-    def spell(self, at: np.ndarray, keys: np.ndarray, size: int) -> list[np.ndarray]:
-        """The keys of the first ``size`` words of some suffixes; 0 beyond."""
-        found = []
-        for k in range(LONGEST):
-            found.append(keys[self.word[at]] if k < size else np.zeros(len(at), np.int64))
-            at = self.later[at] if k < size - 1 else at
-        return found
+    def longest(self, numbers: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """All phrases of LONGEST words, or as many as come before a word without a number, and their counts.
+
+        ``numbers`` has those of the shard's words, or 0. A phrase is given by its words'
+        numbers, and 0 beyond its end; single words are left out.
+        """
+        number = np.append(numbers, 0)[self.word]  # the end of a piece is word -1
+        phrase = np.full(len(number), -1, np.int32)
+        for _ in range(LONGEST):
+            phrase, at, sizes = self.step_left(phrase, number > 0)
+        pairs = number[self.later[at]] > 0
+        at, sizes = at[pairs], sizes[pairs]
+        found = [number[at]]
+        for _ in range(LONGEST - 1):
+            at = self.later[at]
+            found.append(np.where(found[-1] > 0, number[at], 0))
+        return found, sizes
 
 
 def _build(parts: list[tuple]) -> pa.RecordBatch:
@@ -126,14 +139,18 @@ def _build(parts: list[tuple]) -> pa.RecordBatch:
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts, held, made = [], 0, 0
-    columns = ["shard", "later", "size", "keys", "counts", "words", "langs"]
+    columns = ["shard", "later", "size", "keys", "counts", "words", "langs", "known", "totals"]
 
     def index() -> pa.RecordBatch:
         keys, counts, names, languages, later = _build(parts)
         shard = (TaskContext.get().partitionId() << 32) + made
+        langs = pa.array(languages, pa.string()).dictionary_encode()
+        totals = np.zeros(len(langs.dictionary), np.int64)
+        np.add.at(totals, langs.indices.to_numpy(), counts)
         return pa.RecordBatch.from_arrays(
             [pa.array([shard]), pa.array([pack(later)], pa.binary()), pa.array([len(later)]), pa.array([keys.view(np.int64)]),
-             pa.array([counts]), pa.array([names]), pa.array([languages])], columns)
+             pa.array([counts.astype(np.int32)]), pa.array(["\n".join(names)]), pa.array([langs.indices.to_numpy()]),
+             pa.array([langs.dictionary.to_pylist()]), pa.array([totals])], columns)
 
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
@@ -166,59 +183,79 @@ def _opened(batch: pa.RecordBatch) -> Iterator[tuple[dict, ShardIndex, np.ndarra
         yield row, ShardIndex(unpack(row["later"].as_py(), row["size"].as_py()), counts), keys
 
 
-def _rows(names: list[str], columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for at in range(0, len(columns[0]), ROWS_AT_ONCE):
-        yield pa.RecordBatch.from_arrays([pa.array(c[at:at + ROWS_AT_ONCE]) for c in columns], names)
-
-
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, index, keys in _opened(batch):
-            _, begins, sizes = index.step_left(index.word, index.word >= 0)
-            shard = np.broadcast_to(row["shard"].as_py(), len(begins))
-            yield from _rows(["shard", "place", "n", *KEYS[:2]],
-                             [shard, begins.astype(np.int32), sizes.astype(np.int32), *index.spell(begins, keys, 2)[:2]])
+class WordNumbers:
+    """Numbers of frequent words, few enough to be sent to every executor."""
 
+    def __init__(self, keys: np.ndarray, numbers: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.numbers = keys[order], numbers[order]
 
-class PairSet:
-    """Frequent pairs of words, few enough to be sent to every executor."""
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each word, or 0."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.numbers[at], 0)
 
-    def __init__(self, first: np.ndarray, second: np.ndarray):
-        self.words, codes = np.unique(np.concatenate([first, second]), return_inverse=True)
-        first, second = codes.reshape(2, -1)
-        self.pairs = np.sort(first * len(self.words) + second)
 
-    def held(self, first: np.ndarray, second: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Whether each pair of a shard's words is frequent; ``keys`` are those of the shard's words."""
-        code = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
-        known = self.words[code] == keys
-        pairs = code[first] * len(self.words) + code[second]
-        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        return known[first] & known[second] & (self.pairs[at] == pairs)
+def _longest(sent: Broadcast | None, turn: int):
+    """List each shard's longest phrases of words numbered by ``sent`` or by the shard's own ``numbers``.
 
-
-def _longer(sent: Broadcast | None):
-    """Count phrases of three words and more whose pairs are all frequent, by ``sent`` or by each shard's own ``pairs``."""
+    Each ``turn`` of PASSES has those that begin with other words. Two words share a long number, and the last one shares it with the count.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, index, keys in _opened(batch):
                 if sent is None:
-                    begins, sizes = (row["pairs"].values.field(c).to_numpy() for c in ("place", "n"))
+                    places, known = (row["numbers"].values.field(c).to_numpy() for c in ("place", "number"))
+                    numbers = np.zeros(len(keys), np.int64)
+                    numbers[places] = known
                 else:
-                    _, begins, sizes = index.step_left(index.word, index.word >= 0)
-                    held = sent.value.held(index.word[begins], index.word[index.later[begins]], keys)
-                    begins, sizes = begins[held], sizes[held]
-                change = np.zeros(len(index.word) + 1, np.int32)
-                change[begins] += 1
-                np.add.at(change, begins + sizes, -1)
-                frequent = np.cumsum(change)[:-1] > 0
-                phrase, _, _ = index.step_left(index.word, frequent)
-                for size in range(3, LONGEST + 1):
-                    phrase, begins, sizes = index.step_left(phrase, frequent)
-                    yield from _rows(["n", *KEYS], [sizes.astype(np.int32), *index.spell(begins, keys, size)])
+                    numbers = sent.value.of(keys)
+                words, counts = index.longest(numbers)
+                mine = (words[0] >> 1) % PASSES == turn
+                words, counts = [w[mine] for w in words], counts[mine]
+                packed = [words[0] << 32 | words[1], words[2] << 32 | words[3], words[4] << 32 | counts]
+                for at in range(0, len(counts), ROWS_AT_ONCE):
+                    yield pa.RecordBatch.from_arrays([pa.array(c[at:at + ROWS_AT_ONCE]) for c in packed], ["head", "middle", "tail"])
     return run
 
 
+def _frequent(least: int):
+    """Add up the counts of all phrases of two words and more that the sorted longest ones begin with.
+
+    Phrases below ``least`` are dropped, except where others of their occurrences may be
+    elsewhere: at both ends of a batch, and pairs of very common words.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            head, middle, tail = (c.to_numpy() for c in batch.columns)
+            low = (1 << 32) - 1
+            words, counts = np.stack([head >> 32, head & low, middle >> 32, middle & low, tail >> 32]), tail & low
+            changes = np.diff(words, axis=1, prepend=-1) != 0
+            found = []
+            for size in range(2, LONGEST + 1):
+                begins = np.flatnonzero(changes[:size].any(axis=0))
+                sums = np.add.reduceat(counts, begins)
+                kept = sums >= least
+                kept[[0, -1]] = True
+                if size == 2:
+                    kept |= (words[:2, begins] & 1).all(axis=0)
+                kept &= words[size - 1, begins] > 0
+                phrase = words[:, begins[kept]]
+                phrase[size:] = 0
+                found.append(np.vstack([phrase, sums[kept]]))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.hstack(found)], [*NUMBERS, "n"])
+    return run
+
+
+def _numbered(words: DataFrame, total: int) -> DataFrame:
+    """Give each word a number from 2 on that is odd for those very common among ``total`` words."""
+    words = words.withColumn("_all", F.lit(0))
+    placed = number_rows(words, "_all", F.col("key"), ["lang", "word"], "place").drop("_all")
+    return placed.withColumn("number", F.col("place") * 2 + 2 + (F.col("a") > COMMON * total).cast("long")).drop("place")
+
+
 def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 100) -> DataFrame:
     """All phrases of 1 to 5 words that occur at least ``least`` times in a language: lang, words, a, n.
 
@@ -228,30 +265,35 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least
     """
     read = docs.select(F.col(f"`{text}`").alias("text"), F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")).alias("lang"))
     shards = stored(read.mapInArrow(
-        _shards, "shard long, later binary, size long, keys array<long>, counts array<long>, words array<string>, langs array<string>"))
-    every = (shards.select(F.explode(F.arrays_zip("langs", "words", "keys", "counts")).alias("w"))
+        _shards, "shard long, later binary, size long, keys array<long>, counts array<int>, words string, langs array<int>, known array<string>, totals array<long>"))
+    every = (shards.select(F.expr("transform(langs, n -> known[n])").alias("langs"), F.split("words", "\n").alias("words"), "keys", "counts")
+             .select(F.explode(F.arrays_zip("langs", "words", "keys", "counts")).alias("w"))
              .groupBy(F.col("w.langs").alias("lang"), F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("a"), F.first("w.keys").alias("key")))
-    every = stored(every)
-    totals = every.groupBy("lang").agg(F.sum("a").alias("n"))
-    words = every.where(F.col("a") >= least)
+    totals = (shards.select(F.explode(F.arrays_zip("known", "totals")).alias("t"))
+              .groupBy(F.col("t.known").alias("lang")).agg(F.sum("t.totals").alias("n")))
+    words = stored(_numbered(stored(every.where(F.col("a") >= least)), totals.agg(F.sum("n")).first()[0] or 0))
 
     index = shards.select("shard", "later", "size", "keys", "counts")
-    pairs = index.mapInArrow(_pairs, "shard long, place int, n int, word0 long, word1 long")
-    frequent = stored(pairs.groupBy(*KEYS[:2]).agg(F.sum("n").alias("a")).where(F.col("a") >= least))
-    few = frequent.select(KEYS[:2]).limit(SENT_PAIRS + 1).toArrow()
+    few = words.select("key", "number").limit(SENT_PAIRS + 1).toArrow()
     sent = None
     if 0 < len(few) <= SENT_PAIRS:
-        sent = docs.sparkSession.sparkContext.broadcast(PairSet(*(few.column(k).to_numpy() for k in KEYS[:2])))
-    else:  # each shard gets those of its own pairs that are frequent, at most one for each of its words
-        marks = (pairs.join(frequent.drop("a"), KEYS[:2], "left_semi")
-                 .groupBy("shard").agg(F.collect_list(F.struct("place", "n")).alias("pairs")))
-        index = index.join(marks, "shard")
-    longer = (index.mapInArrow(_longer(sent), "n int, " + ", ".join(f"{k} long" for k in KEYS))
-              .groupBy(*KEYS).agg(F.sum("n").alias("a")).where(F.col("a") >= least))
-    phrases = frequent.select(F.array(*KEYS[:2]).alias("keys"), "a").union(
-        longer.select(F.expr(f"filter(array({', '.join(KEYS)}), k -> k <> 0)").alias("keys"), "a"))
-    spelled = (phrases.select("keys", "a", F.posexplode("keys").alias("place", "key")).join(words.select("key", "lang", "word"), "key")
-               .groupBy("keys", "a").agg(F.first("lang").alias("lang"), F.expr("sort_array(collect_list(struct(place, word))).word").alias("words")))
+        sent = docs.sparkSession.sparkContext.broadcast(WordNumbers(*(few.column(k).to_numpy() for k in ("key", "number"))))
+    else:  # each shard gets the numbers of its own words
+        own = (shards.select("shard", F.posexplode("keys").alias("place", "key")).join(words.select("key", "number"), "key")
+               .groupBy("shard").agg(F.collect_list(F.struct("place", "number")).alias("numbers")))
+        index = index.join(own, "shard")
+    # pairs of very common words are dealt out by the third word too
+    third = F.expr(f"if(head & {1 << 32 | 1} = {1 << 32 | 1}, middle >> 32, 0)")
+    phrases = None
+    for turn in range(PASSES):
+        longest = (index.mapInArrow(_longest(sent, turn), "head long, middle long, tail long")
+                   .repartition("head", third).sortWithinPartitions("head", "middle", "tail"))
+        found = stored(longest.mapInArrow(_frequent(least), ", ".join(f"{k} long" for k in [*NUMBERS, "n"]))
+                       .groupBy(*NUMBERS).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+                       .select(F.expr(f"filter(array({', '.join(NUMBERS)}), k -> k <> 0)").alias("numbers"), "a"))
+        phrases = phrases.union(found) if phrases else found
+    spelled = (phrases.select("numbers", "a", F.posexplode("numbers").alias("place", "number")).join(words.select("number", "lang", "word"), "number")
+               .groupBy("numbers", "a").agg(F.first("lang").alias("lang"), F.expr("sort_array(collect_list(struct(place, word))).word").alias("words")))
     return words.select("lang", F.array("word").alias("words"), "a").union(spelled.select("lang", "words", "a")).join(totals, "lang")
 
 

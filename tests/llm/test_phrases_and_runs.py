@@ -78,6 +78,26 @@ def test_suffixes_are_ordered_whole():
         assert np.argsort(ranks).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_a_shard_lists_one_phrase_for_each_word_at_most():
+    rng = random.Random(3)
+    text = "".join(rng.choices("abcd", k=3000))
+    ends = np.array([rng.random() < 0.1 for _ in text[1:]] + [True])
+    at = np.arange(len(text))
+    part = (np.frombuffer(text.encode(), np.uint8).astype(np.uint64), ends, np.frombuffer(text.encode(), np.uint8), at, at + 1, at * 0, ["en"])
+    keys, counts, _, _, later = phrases._build([part])
+    numbers = {"a": 2, "b": 5, "c": 6, "d": 0}  # d is too rare to be part of a phrase
+    words, sizes = phrases.ShardIndex(later, counts).longest(np.array([numbers[chr(k)] for k in keys]))
+    expected = Counter()
+    for i in at:
+        piece = text[i:i + 1 + int(np.argmax(ends[i:]))][:5].split("d")[0]
+        if len(piece) > 1:
+            expected[tuple(numbers[c] for c in piece.ljust(5, "d"))] += 1
+    found = Counter()
+    for phrase, size in zip(zip(*(w.tolist() for w in words)), sizes.tolist()):
+        found[phrase] += size
+    assert found == expected and len(sizes) <= len(text)
+
+
 def expected_runs(words):
     found = {}
     for period in range(1, len(words) // 2 + 1):
