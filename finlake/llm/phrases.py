@@ -7,8 +7,8 @@ Stepping all intervals one word to the left gives those of k + 1 words at once.
 
 A shard lists the intervals of its longest phrases only, each once with its count, so
 there is at most one for each word of the corpus. A phrase ends before a word that is
-itself too rare to be part of a frequent one. Those that begin with the same two words
-meet in one task in order, where every shorter phrase is a stretch of neighbours whose
+itself too rare to be part of a frequent one. They travel compressed, many to a row.
+Those that begin with the same two words meet in one task in order, where every shorter phrase is a stretch of neighbours whose
 counts are added up. Only frequent phrases leave that task.
 """
 
@@ -33,6 +33,7 @@ SHARD_WORDS = 500_000  # a shard ends after the row with which it reaches this n
 ROWS_AT_ONCE = 1 << 17  # rows of phrases handed to Spark together
 LONGEST = 5  # words in a phrase
 SENT_PAIRS = 500_000  # pairs of a frequent word's key and number that are sent to every executor; more are joined with the shards' words
+PARTS = 512  # phrases are dealt out by their first words into so many parts, each compressed as a whole
 PASSES = 2  # so many times the shards are read, each time for other first words; halves the disk that is needed at once
 COMMON = 0.02  # a word with a larger share of all words is very common
 NUMBERS = [f"word{k}" for k in range(LONGEST)]
@@ -75,6 +76,30 @@ def unpack(data: bytes, size: int) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<i4").ravel(), dtype=np.int32)
 
 
+def pack_phrases(words: list[np.ndarray], counts: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """Phrases and their counts as (part, how many, compressed numbers), those that begin with the same two words in one part.
+
+    Pairs of very common words are dealt out by the third word too.
+    """
+    common = words[0] & words[1] & 1
+    keys = (words[0] << 32 | words[1]).view(np.uint64) ^ mix((words[2] * common).view(np.uint64))
+    parts = (mix(keys) % np.uint64(PARTS)).astype(np.uint16)
+    order = np.argsort(parts, kind="stable")
+    table = np.stack([*words, counts]).astype("<i4")[:, order]
+    ends = np.cumsum(np.bincount(parts, minlength=PARTS))
+    for part, (at, to) in enumerate(zip(np.append(0, ends), ends)):
+        if to > at:
+            planes = np.ascontiguousarray(table[:, at:to]).view(np.uint8).reshape(-1, 4).T
+            yield part, int(to - at), pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_phrases(data: bytes, size: int) -> np.ndarray:
+    """The phrases of a part, a row for each of their words and one for the counts."""
+    rows = LONGEST + 1
+    planes = np.frombuffer(pa.decompress(data, 4 * rows * size, "zstd", asbytes=True), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").reshape(rows, size).astype(np.int64)
+
+
 class ShardIndex:
     """One shard's suffixes in order: first the ends of pieces, then by their first word, the second and so on."""
 
@@ -199,7 +224,7 @@ class WordNumbers:
 def _longest(sent: Broadcast | None, turn: int):
     """List each shard's longest phrases of words numbered by ``sent`` or by the shard's own ``numbers``.
 
-    Each ``turn`` of PASSES has those that begin with other words. Two words share a long number, and the last one shares it with the count.
+    Each ``turn`` of PASSES has those that begin with other words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,13 +237,32 @@ def _longest(sent: Broadcast | None, turn: int):
                     numbers = sent.value.of(keys)
                 words, counts = index.longest(numbers)
                 mine = (words[0] >> 1) % PASSES == turn
-                words, counts = [w[mine] for w in words], counts[mine]
-                packed = [words[0] << 32 | words[1], words[2] << 32 | words[3], words[4] << 32 | counts]
-                for at in range(0, len(counts), ROWS_AT_ONCE):
-                    yield pa.RecordBatch.from_arrays([pa.array(c[at:at + ROWS_AT_ONCE]) for c in packed], ["head", "middle", "tail"])
+                packed = list(pack_phrases([w[mine] for w in words], counts[mine]))
+                if packed:
+                    parts, sizes, data = zip(*packed)
+                    yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(sizes), pa.array(data, pa.binary())], ["part", "size", "phrases"])
     return run
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each phrase. Two words share a long number, and the last one shares it with the count."""
+    def rows(tables: list[np.ndarray]) -> pa.RecordBatch:
+        first, second, third, fourth, fifth, counts = np.hstack(tables)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(first << 32 | second), pa.array(third << 32 | fourth), pa.array(fifth << 32 | counts)], ["head", "middle", "tail"])
+
+    held, size = [], 0
+    for batch in batches:
+        for n in range(batch.num_rows):
+            held.append(unpack_phrases(batch.column("phrases")[n].as_py(), batch.column("size")[n].as_py()))
+            size += held[-1].shape[1]
+            if size >= ROWS_AT_ONCE:
+                yield rows(held)
+                held, size = [], 0
+    if held:
+        yield rows(held)
+
+
 def _frequent(least: int):
     """Add up the counts of all phrases of two words and more that the sorted longest ones begin with.
 
@@ -282,12 +326,10 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least
         own = (shards.select("shard", F.posexplode("keys").alias("place", "key")).join(words.select("key", "number"), "key")
                .groupBy("shard").agg(F.collect_list(F.struct("place", "number")).alias("numbers")))
         index = index.join(own, "shard")
-    # pairs of very common words are dealt out by the third word too
-    third = F.expr(f"if(head & {1 << 32 | 1} = {1 << 32 | 1}, middle >> 32, 0)")
     phrases = None
     for turn in range(PASSES):
-        longest = (index.mapInArrow(_longest(sent, turn), "head long, middle long, tail long")
-                   .repartition("head", third).sortWithinPartitions("head", "middle", "tail"))
+        longest = (index.mapInArrow(_longest(sent, turn), "part long, size long, phrases binary").repartition("part")
+                   .mapInArrow(_unpacked, "head long, middle long, tail long").sortWithinPartitions("head", "middle", "tail"))
         found = stored(longest.mapInArrow(_frequent(least), ", ".join(f"{k} long" for k in [*NUMBERS, "n"]))
                        .groupBy(*NUMBERS).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
                        .select(F.expr(f"filter(array({', '.join(NUMBERS)}), k -> k <> 0)").alias("numbers"), "a"))

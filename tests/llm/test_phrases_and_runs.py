@@ -98,6 +98,24 @@ def test_a_shard_lists_one_phrase_for_each_word_at_most():
     assert found == expected and len(sizes) <= len(text)
 
 
+def test_phrases_travel_in_less_than_half_their_size():
+    rng = np.random.default_rng(2)
+    words = list(2 * np.minimum(rng.zipf(1.3, (5, 200_000)), 300_000))
+    words = [w[np.lexsort(words[::-1])] for w in words]
+    words[0] |= words[0] < 5  # two very common words
+    words[1] |= words[1] < 5
+    counts = rng.integers(1, 50, 200_000)
+    packed = list(phrases.pack_phrases(words, counts))
+    assert sum(len(data) for _, _, data in packed) < 200_000 * 24 / 2
+    tables = [phrases.unpack_phrases(data, size) for _, size, data in packed]
+    assert Counter(zip(*np.hstack(tables).tolist())) == Counter(zip(*np.stack([*words, counts]).tolist()))
+    homes = defaultdict(set)
+    for (part, _, _), table in zip(packed, tables):
+        for first, second in set(zip(*table[:2].tolist())):
+            homes[first, second].add(part)
+    assert all((len(parts) > 1) <= (first & second & 1) for (first, second), parts in homes.items()) and len(homes[5, 5] | homes[3, 3]) > 1
+
+
 def expected_runs(words):
     found = {}
     for period in range(1, len(words) // 2 + 1):
